@@ -238,7 +238,7 @@ def build_language(language: DataFrame, members: DataFrame, language_xwalk: Data
     )
     picked = R.keep_first(staged, ["member_identifier", "language_use", "language_code"], [
         F.col("priority").asc_nulls_first(), F.col("language_oid").desc()])
-    return _in_members(picked.drop("language_oid"), members)
+    return picked.drop("language_oid")
 
 
 def build_ethnicity(ethnicity: DataFrame, members: DataFrame) -> DataFrame:
@@ -254,7 +254,7 @@ def build_ethnicity(ethnicity: DataFrame, members: DataFrame) -> DataFrame:
     )
     picked = R.keep_first(staged, ["member_identifier", "ethnicity_code"], [
         F.col("priority").asc_nulls_first(), F.col("ethnicity_oid").desc()])
-    return _in_members(picked.drop("ethnicity_oid"), members)
+    return picked.drop("ethnicity_oid")
 
 
 def build_identifier(other_id: DataFrame, members: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def build_identifier(other_id: DataFrame, members: DataFrame) -> DataFrame:
     )
     picked = R.keep_first(staged, ["member_identifier", "id_type_code", "effective_start_date"],
                           [F.col("member_other_id_oid").desc()])
-    return _in_members(picked.drop("member_other_id_oid"), members)
+    return picked.drop("member_other_id_oid")
 
 
 def build_contact(contact: DataFrame, members: DataFrame) -> DataFrame:
@@ -298,7 +298,7 @@ def build_contact(contact: DataFrame, members: DataFrame) -> DataFrame:
     )
     picked = R.keep_first(staged, ["member_identifier", "phone_type_name"],
                           [F.col("contact_info_oid").desc()])
-    return _in_members(picked.drop("contact_info_oid"), members)
+    return picked.drop("contact_info_oid")
 
 
 def practice_candidates(address: DataFrame) -> DataFrame:
@@ -385,7 +385,7 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
         F.col("member_provider_oid"),
     )
     picked = R.keep_first(staged, PROVIDER_KEY, [F.col("member_provider_oid").desc()])
-    picked = _in_members(picked.drop("member_provider_oid"), members)
+    picked = picked.drop("member_provider_oid")
 
     suppliers = live_suppliers(supplier, as_of).withColumnRenamed("supplier_hcc_id", "__supplier")
     out = picked.join(suppliers, "__supplier", "left")
@@ -416,7 +416,7 @@ def build_attribute(udt: DataFrame, members: DataFrame) -> DataFrame:
         F.col("udt_oid"),
     )
     picked = R.keep_first(staged, ["member_identifier", "attribute_name"], [F.col("udt_oid").desc()])
-    return _in_members(picked.drop("udt_oid"), members)
+    return picked.drop("udt_oid")
 
 
 def build_compliance(program: DataFrame, members: DataFrame) -> DataFrame:
@@ -438,7 +438,7 @@ def build_compliance(program: DataFrame, members: DataFrame) -> DataFrame:
     )
     picked = R.keep_first(staged, ["member_identifier", "compliance_program_name", "effective_date"],
                           [F.col("compliance_program_oid").desc()])
-    return _in_members(picked.drop("compliance_program_oid"), members)
+    return picked.drop("compliance_program_oid")
 
 
 def build_other_insurance(insurance: DataFrame, members: DataFrame, as_of: dt.date) -> DataFrame:
