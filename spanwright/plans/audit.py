@@ -14,13 +14,12 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spanwright import settings
 from spanwright.functions import columns as C
 from spanwright.sources import sinks
 
-RUN_EVENT_SCHEMA = StructType.fromDDL(
+RUN_EVENT_SCHEMA = (
     "run_identifier int, entity_name string, reference_date date, feed_code string, "
     "status_code string, halt_reason string, started_at timestamp_ntz, "
     "finished_at timestamp_ntz, rows_loaded_count bigint, event_at timestamp_ntz, "

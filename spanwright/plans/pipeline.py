@@ -43,7 +43,7 @@ REPORTED_SATELLITES = ("enrollment_address", "enrollment_language", "enrollment_
                        "enrollment_provider", "enrollment_member_attribute",
                        "enrollment_compliance_program", "enrollment_other_insurance")
 
-FEED_SCHEMA = StructType.fromDDL(
+FEED_SCHEMA = (
     "feed_code string, active_flag string, span_policy string, eligibility_date_source string, "
     "eligibility_timeframe_count int, eligibility_timeframe_qualifier string, "
     "member_status_filter string, county_filter string, benefit_plan_filter string, "
