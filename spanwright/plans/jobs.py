@@ -26,9 +26,11 @@ REFERENCE_DATE = DEFAULT_DATE
 TRIAL_ROW_LIMIT = 10000
 
 
-def model_at(spark: SparkSession, location: str, row_limit: int = 0) -> EnrollmentModel:
-    return EnrollmentModel.at(spark, location, as_of=REFERENCE_DATE, now=REFERENCE_DATE,
-                              row_limit=row_limit)
+def model_at(spark: SparkSession, location: str, row_limit: int = 0,
+             materialize: tuple[str, ...] = ()) -> EnrollmentModel:
+    model = EnrollmentModel.at(spark, location, as_of=REFERENCE_DATE, now=REFERENCE_DATE,
+                               row_limit=row_limit)
+    return model.materialize(*materialize) if materialize else model
 
 
 # --- conformed tables ---------------------------------------------------------
@@ -271,7 +273,7 @@ def covered_span_carrier_count(spark: SparkSession, location: str) -> DataFrame:
 
 def publish_spans(spark: SparkSession, location: str) -> DataFrame:
     """The published 53-column span record of the permissive feed (not written)."""
-    model = model_at(spark, location)
+    model = model_at(spark, location, materialize=("member", "provider"))
     feed = _feed("ALL")
     pop = EL.select_population(model, feed, REFERENCE_DATE)
     return PB.publish_spans(pop, model, feed, REFERENCE_DATE)
@@ -306,7 +308,7 @@ def practice_locations_multi_address(spark: SparkSession, location: str) -> Data
 
 def layer_counts(spark: SparkSession, location: str) -> DataFrame:
     """Row count of every conformed table."""
-    return Q.layer_counts(model_at(spark, location))
+    return Q.layer_counts(model_at(spark, location, materialize=("member",)))
 
 
 def source_row_counts(spark: SparkSession, location: str) -> DataFrame:

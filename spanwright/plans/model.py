@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from spanwright.plans import entities as E
+from spanwright.session import checkpoint_dir
 from spanwright.sources.tables import Sources
 
 DEFAULT_DATE = dt.date(2026, 9, 1)
@@ -101,6 +102,18 @@ class EnrollmentModel:
     def other_insurance(self) -> DataFrame:
         return E.build_other_insurance(self.sources.member_other_insurance, self.member, self.as_of)
 
+    def materialize(self, *names: str) -> "EnrollmentModel":
+        """Checkpoint the named tables so every later plan reads them instead of rebuilding.
+
+        The member snapshot feeds every satellite and report; checkpointing it
+        once (into the session's shared checkpoint folder) replaces a dozen
+        re-computations of the version pick with scans of one member-sized table.
+        """
+        checkpoint_dir(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def satellites(self) -> dict[str, DataFrame]:
         """The member satellite tables by conformed table name."""
         return {
