@@ -249,13 +249,17 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
     tie = [F.col("__src_start").desc_nulls_last(), F.col("__src_end").desc_nulls_last()]
     rk = Window.partitionBy("member_identifier", "benefit_plan_identifier", "pub_start_date").orderBy(
         F.col("member_benefit_plan_start_date").desc(), *tie)
-    pop = pop.withColumn("__rk", F.row_number().over(rk))
+    # Each rank is filtered right after it is computed, so Spark limits each
+    # group to its first row before the shuffle.  Filtering rk first does not
+    # change the rn pick: the member's first row under rn is also first in its
+    # own rk group, because both orders start with the plan start and share
+    # the tie-breakers.
+    pop = pop.withColumn("__rk", F.row_number().over(rk)).filter(F.col("__rk") == 1)
     if feed.span_policy == settings.SPAN_POLICY_MOST_RECENT:
         rn = Window.partitionBy("member_identifier").orderBy(
             F.col("member_benefit_plan_start_date").desc(), F.col("benefit_plan_identifier").asc(),
             *tie)
         pop = pop.withColumn("__rn", F.row_number().over(rn)).filter(F.col("__rn") == 1)
-    pop = pop.filter(F.col("__rk") == 1)
 
     return pop.select(
         "member_identifier", "benefit_plan_identifier", "member_benefit_plan_start_date",

@@ -105,3 +105,45 @@ def test_risk_model_beats_chance_on_held_out_members(spark, small_dir):
     scores = AN.disenrollment_risk_model(spark, small_dir)
     assert scores.filter("risk_score < 0 or risk_score > 1").count() == 0
     assert scores.count() > 0
+
+
+def brute_force_periods(spans):
+    out = []
+    by_member = {}
+    for m, s, e in spans:
+        by_member.setdefault(m, []).append((s, e))
+    for m, items in by_member.items():
+        items.sort(key=lambda t: (t[0], t[1] is None, t[1]))
+        current = None
+        for s, e in items:
+            if current and (current[2] is None or s <= current[2]):
+                current[3] += 1
+                current[2] = None if (current[2] is None or e is None) else max(current[2], e)
+            else:
+                if current:
+                    out.append(tuple(current))
+                current = [m, s, e, 1]
+        out.append(tuple(current))
+    return sorted(out, key=lambda t: (t[0], t[1]))
+
+
+def test_periods_split_a_hot_member_across_chunks(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    base = dt.date(2000, 1, 1)
+    spans = []
+    # One member holds most intervals; others hold a few.  Made-up rows for the test.
+    for member, count in (("hot", 400), ("a", 5), ("b", 3)):
+        for _ in range(count):
+            start = base + dt.timedelta(days=rng.randrange(0, 3000))
+            length = rng.choice([0, 1, 5, 20, 60, None]) if rng.random() < 0.97 else None
+            end = None if length is None else start + dt.timedelta(days=length)
+            spans.append((member, start, end))
+    df = spark.createDataFrame(spans, "m string, s date, e date")
+    expected = brute_force_periods(spans)
+    for chunks in (1, 3, 16):
+        got = sorted((tuple(r) for r in merge_periods(df, "m", "s", "e", chunks=chunks).collect()),
+                     key=lambda t: (t[0], t[1]))
+        assert got == expected, chunks
