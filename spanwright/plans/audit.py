@@ -9,6 +9,7 @@ log and a lost task only re-runs its own append.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -96,26 +97,32 @@ class RunLog:
     first_run: int | None = None
     _next_id: int | None = None
     _seq: int = 0
+    # Loads may run concurrently from several threads; ids, sequence numbers
+    # and appends to the log folder are serialised.
+    _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def _append(self, rows: list[tuple]) -> None:
         if not rows:
             return
-        df = self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(log_location(self.root))
+        with self._lock:
+            df = self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA)
+            df.coalesce(1).write.mode("append").parquet(log_location(self.root))
 
     def _new_id(self) -> int:
-        if self._next_id is None:
-            top = read_events(self.spark, self.root).agg(F.max("run_identifier")).first()[0]
-            self._next_id = (top or 0) + 1
-        run_id = self._next_id
-        self._next_id += 1
-        if self.first_run is None:
-            self.first_run = run_id
-        return run_id
+        with self._lock:
+            if self._next_id is None:
+                top = read_events(self.spark, self.root).agg(F.max("run_identifier")).first()[0]
+                self._next_id = (top or 0) + 1
+            run_id = self._next_id
+            self._next_id += 1
+            if self.first_run is None:
+                self.first_run = run_id
+            return run_id
 
     def _event_seq(self) -> int:
-        self._seq += 1
-        return int(self.clock().timestamp() * 1_000_000) * 1000 + self._seq
+        with self._lock:
+            self._seq += 1
+            return int(self.clock().timestamp() * 1_000_000) * 1000 + self._seq
 
     def start(self, entity: str, reference_date: dt.date | None, feed_code: str | None) -> "Run":
         run = Run(self, self._new_id(), entity, reference_date, feed_code, self.clock())

@@ -14,6 +14,8 @@ executor re-runs work from the last written table, never from the sources.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,6 +123,20 @@ def warehouse_model(wh: Warehouse, location: str, as_of: dt.date, now: dt.date,
 
 # --- stages -----------------------------------------------------------------------
 
+def run_concurrently(tasks: dict[str, Callable[[], object]],
+                     workers: int = settings.CONCURRENT_WRITES) -> dict[str, object]:
+    """Submit independent Spark jobs from a few threads; the first error is re-raised.
+
+    Independent table writes are small jobs that leave most cores idle when
+    run one after another; the scheduler interleaves concurrent jobs.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: dt.date) -> None:
     """Empty every satellite and the reference date's published partitions of every feed."""
     for table, df in model.satellites().items():
@@ -172,17 +188,18 @@ def load_satellites_into(wh: Warehouse, location: str, reference_date: dt.date =
     log.expire_stale(stale_hours)
     model = warehouse_model(wh, location, as_of, now or as_of,
                             ("enrollment_hcp", "enrollment_member"))
-    counts: dict[str, int] = {}
+    def write(table: str, df: DataFrame) -> Callable[[], int]:
+        return lambda: A.audited_write(log, f"odm.{table}", reference_date, None, df,
+                                       lambda d: sinks.replace_table(d, wh.conformed(table)))
+
     with log.batch():
-        for table, df in model.satellites().items():
-            counts[table] = A.audited_write(log, f"odm.{table}", reference_date, None, df,
-                                            lambda d, t=table: sinks.replace_table(d, wh.conformed(t)))
-    return counts
+        return run_concurrently({t: write(t, df) for t, df in model.satellites().items()})
 
 
 def publish_into(wh: Warehouse, location: str, feed_code: str,
                  reference_date: dt.date = DEFAULT_DATE, now: dt.date | None = None,
-                 stale_hours: int = settings.STALE_HOURS, clock=dt.datetime.now) -> dict[str, int]:
+                 stale_hours: int = settings.STALE_HOURS, clock=dt.datetime.now,
+                 log: A.RunLog | None = None) -> dict[str, int]:
     """Publish one feed for a date: population, span record, then both child tables.
 
     The children are built from the written span partition, so the population
@@ -193,8 +210,9 @@ def publish_into(wh: Warehouse, location: str, feed_code: str,
               or wh.read("enrollment_benefit_plan_span").isEmpty(), 50021)
     Q.require(not wh.has("enrollment_provider") or wh.read("enrollment_provider").isEmpty(), 50022)
     Q.require(not Q.reference_date_ok(reference_date), 50002)
-    log = wh.log(clock)
-    log.expire_stale(stale_hours)
+    if log is None:
+        log = wh.log(clock)
+        log.expire_stale(stale_hours)
     model = warehouse_model(wh, location, reference_date, now or reference_date,
                             CORE_TABLES + SATELLITE_TABLES)
     counts: dict[str, int] = {}
@@ -221,10 +239,14 @@ def publish_into(wh: Warehouse, location: str, feed_code: str,
 
 def publish_all_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAULT_DATE,
                      now: dt.date | None = None, clock=dt.datetime.now) -> dict[str, dict[str, int]]:
-    """Publish every active feed for a date, one partition per feed."""
-    return {feed.feed_code: publish_into(wh, location, feed.feed_code, reference_date, now,
-                                         clock=clock)
-            for feed in active_feeds(wh.feeds())}
+    """Publish every active feed for a date, one partition per feed, feeds side by side."""
+    log = wh.log(clock)
+    log.expire_stale()
+    tasks = {feed.feed_code: (lambda code=feed.feed_code: publish_into(
+        wh, location, code, reference_date, now, clock=clock, log=log))
+        for feed in active_feeds(wh.feeds())}
+    with log.batch():
+        return run_concurrently(tasks)
 
 
 # --- reports over the warehouse --------------------------------------------------------

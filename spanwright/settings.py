@@ -23,6 +23,9 @@ REFERENCE_DATE_TO = dt.date(2028, 1, 1)
 # Hours after which a run still marked RUNNING is taken as abandoned.
 STALE_HOURS = 4
 
+# Independent table writes (satellites, feeds) submitted at the same time.
+CONCURRENT_WRITES = 4
+
 # Plan codes used by the scope rules.
 FULL_SCOPE_PLAN = "MCAL001"
 UNMET_SHARE_OF_COST_PLANS = ("MCAL011", "WR002")
