@@ -176,6 +176,20 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
     return counts
 
 
+def core_diagnostics(wh: Warehouse, location: str, as_of: dt.date = DEFAULT_DATE) -> DataFrame:
+    """Load report of the core load: members that had several current versions before the
+    pick, and written spans that are zero days long (loaded, never published)."""
+    staged = EnrollmentModel(Sources(wh.spark, location), as_of, as_of).staged_members
+    several = Q.duplicate_keys_count(staged, ["member_identifier"])
+    spans = wh.read("enrollment_benefit_plan_span")
+    zero_day = spans.filter(F.col("member_benefit_plan_end_date")
+                            == F.col("member_benefit_plan_start_date"))
+    return several.select(F.lit("members_with_several_current_versions").alias("check_name"),
+                          F.col("rows")).unionByName(
+        zero_day.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("zero_day_spans").alias("check_name"), "rows"))
+
+
 def load_satellites_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAULT_DATE,
                          feed_code: str = "ALL", as_of: dt.date | None = None,
                          now: dt.date | None = None, stale_hours: int = settings.STALE_HOURS,

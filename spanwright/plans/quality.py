@@ -128,6 +128,11 @@ def duplicate_current_versions(model: EnrollmentModel) -> DataFrame:
     return R.duplicate_keys(model.staged_members, ["member_identifier"], "versions")
 
 
+def duplicate_keys_count(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of keys held by more than one row, as one ``rows`` value."""
+    return R.duplicate_keys(df, keys).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def zero_day_spans(model: EnrollmentModel) -> DataFrame:
     """Conformed spans whose end equals their start: loaded, never published."""
     return model.plan_span.filter(
