@@ -217,48 +217,47 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
         pop = pop.join(pcp_presence(model.provider), "member_identifier", "left")
         conditions.append(direct_members_rule(feed.include_direct_members_flag))
 
+    pop = pop.filter(P.all_of(*conditions))
+
     # Date-source provider: publishes its dates and carries the capitation scope.
+    # Only its rows depend on the scope rules, so the passing (span, provider)
+    # pairs are all passing spans times all passing provider rows of a member.
+    # Per member, plan and published start only the latest span and the provider
+    # row with the latest end survive, so both sides are reduced first and the
+    # join emits at most (plans of the member) rows per provider start.
     date_source = feed.eligibility_date_source
     uses_plan_dates = date_source == settings.DATE_SOURCE_PLAN
     scoped = feed.capitation_network_scope is not None or feed.capitation_supplier_scope is not None
+    src_start, src_end = F.col("__src_start"), F.col("__src_end")
     if not uses_plan_dates or scoped:
-        source_rows = model.provider.filter(
-            C.fold("provider_relationship") == F.lit((date_source or "").upper())).select(
+        sources = model.provider.filter(
+            C.fold("provider_relationship") == F.lit((date_source or "").upper())).filter(
+            P.all_of(P.in_list("supplier_network_identifier", feed.capitation_network_scope),
+                     P.in_list("supplier_identifier", feed.capitation_supplier_scope))).select(
             "member_identifier",
             F.col("effective_date").alias("__src_start"),
-            F.col("expiration_date").alias("__src_end"),
-            F.col("supplier_network_identifier").alias("__src_network"),
-            F.col("supplier_identifier").alias("__src_supplier"))
-        pop = pop.join(source_rows, "member_identifier", "left")
-        conditions.append(P.in_list("__src_network", feed.capitation_network_scope))
-        conditions.append(P.in_list("__src_supplier", feed.capitation_supplier_scope))
-    else:
-        pop = pop.withColumns({"__src_start": F.lit(None).cast("date"),
-                               "__src_end": F.lit(None).cast("date")})
-
-    pop = pop.filter(P.all_of(*conditions))
+            F.col("expiration_date").alias("__src_end"))
     if uses_plan_dates:
+        if scoped:
+            pop = pop.join(sources.select("member_identifier"), "member_identifier", "left_semi")
+        # Spans are unique per member, plan and start, so each is its own group.
         pop = pop.withColumns({"pub_start_date": F.col("member_benefit_plan_start_date"),
-                               "pub_end_date": F.col("member_benefit_plan_end_date")})
+                               "pub_end_date": F.col("member_benefit_plan_end_date"),
+                               "__src_start": F.lit(None).cast("date"),
+                               "__src_end": F.lit(None).cast("date")})
     else:
-        pop = pop.withColumns({"pub_start_date": F.col("__src_start"),
-                               "pub_end_date": F.col("__src_end")})
-
-    # Span policy: one row per member, plan and published start (always), and
-    # one row per member for MOST_RECENT_SPAN.  Both ranks share tie-breakers.
-    tie = [F.col("__src_start").desc_nulls_last(), F.col("__src_end").desc_nulls_last()]
-    rk = Window.partitionBy("member_identifier", "benefit_plan_identifier", "pub_start_date").orderBy(
-        F.col("member_benefit_plan_start_date").desc(), *tie)
-    # Each rank is filtered right after it is computed, so Spark limits each
-    # group to its first row before the shuffle.  Filtering rk first does not
-    # change the rn pick: the member's first row under rn is also first in its
-    # own rk group, because both orders start with the plan start and share
-    # the tie-breakers.
-    pop = pop.withColumn("__rk", F.row_number().over(rk)).filter(F.col("__rk") == 1)
+        latest = R.keep_first(pop, ["member_identifier", "benefit_plan_identifier"],
+                              [F.col("member_benefit_plan_start_date").desc()])
+        dated = R.keep_first(sources, ["member_identifier", "__src_start"],
+                             [src_end.desc_nulls_last()])
+        # Without scope rules a member with no such provider keeps its spans, undated.
+        pop = latest.join(dated, "member_identifier", "inner" if scoped else "left")
+        pop = pop.withColumns({"pub_start_date": src_start, "pub_end_date": src_end})
+
     if feed.span_policy == settings.SPAN_POLICY_MOST_RECENT:
         rn = Window.partitionBy("member_identifier").orderBy(
             F.col("member_benefit_plan_start_date").desc(), F.col("benefit_plan_identifier").asc(),
-            *tie)
+            src_start.desc_nulls_last(), src_end.desc_nulls_last())
         pop = pop.withColumn("__rn", F.row_number().over(rn)).filter(F.col("__rn") == 1)
 
     return pop.select(

@@ -28,6 +28,7 @@ REFERENCE_SQL: dict[str, str] = {
     "population_strict": O.POPULATION_STRICT,
     "population_null_flags": O.POPULATION_STRICT,
     "population_direct_only": O.POPULATION_DIRECT_ONLY,
+    "population_capitation": O.POPULATION_CAPITATION,
     "direct_member_flag": O.DIRECT_MEMBER_FLAGS,
     "wellrec_scope": O.WELLREC_SCOPES,
     "member_published_cin": O.PUBLISHED_CIN,

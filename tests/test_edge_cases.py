@@ -209,3 +209,71 @@ def test_phone_needs_area_code(spark):
 @pytest.mark.parametrize("flag,expected", [("Y", True), (None, True), ("N", False)])
 def test_null_flag_switches_rule_on(flag, expected):
     assert P.flag_on(flag) is expected
+
+
+def brute_force_provider_dated(spans, providers, most_recent, scoped_networks=None):
+    """All (span, provider) pairs, one per member, plan and provider start, then the span policy."""
+    pairs = []
+    for m, plan, start, end in spans:
+        rows = [p for p in providers if p[0] == m]
+        if scoped_networks is not None:
+            rows = [p for p in rows if p[3] in scoped_networks]
+        if not rows and scoped_networks is None:
+            rows = [(m, None, None, None)]
+        pairs += [(m, plan, start, end, p[1], p[2]) for p in rows]
+
+    def later(a, b):
+        # Order: plan start desc, then provider end desc with NULL last.
+        return (a[2], a[5] is not None, a[5] or dt.date.min) > (b[2], b[5] is not None, b[5] or dt.date.min)
+
+    best = {}
+    for row in pairs:
+        key = (row[0], row[1], row[4])
+        if key not in best or later(row, best[key]):
+            best[key] = row
+    out = list(best.values())
+    if most_recent:
+        top = {}
+        for row in out:
+            rank = (row[2], [-ord(c) for c in row[1]], row[4] is not None, row[4] or dt.date.min,
+                    row[5] is not None, row[5] or dt.date.min)
+            if row[0] not in top or rank > top[row[0]][0]:
+                top[row[0]] = (rank, row)
+        out = [r for _, r in top.values()]
+    return sorted((r[0], r[1], r[2], r[4]) for r in out)
+
+
+@pytest.mark.parametrize("most_recent", [False, True])
+@pytest.mark.parametrize("scoped", [False, True])
+def test_provider_dated_population_matches_all_pairs(spark, most_recent, scoped):
+    from spanwright.plans.model import EnrollmentModel
+    from spanwright.settings import FeedConfig
+    from spanwright.sources.tables import Sources
+
+    d = dt.date
+    spans = [("m1", "A", d(2026, 1, 1), None), ("m1", "A", d(2025, 1, 1), d(2027, 1, 1)),
+             ("m1", "B", d(2026, 3, 1), None), ("m2", "A", d(2026, 2, 1), None),
+             ("m3", "B", d(2024, 1, 1), None)]
+    providers = [("m1", d(2026, 1, 5), d(2026, 12, 1), "N1"), ("m1", d(2026, 1, 5), None, "N1"),
+                 ("m1", d(2025, 6, 1), d(2026, 10, 1), "N2"), ("m2", d(2026, 2, 2), None, "N2")]
+    model = EnrollmentModel(Sources(spark, "/nonexistent"))
+    model.__dict__["plan_span"] = spark.createDataFrame(
+        [(m, p, s, e, None, "Y", "N", 1) for m, p, s, e in spans],
+        "member_identifier string, benefit_plan_identifier string, "
+        "member_benefit_plan_start_date date, member_benefit_plan_end_date date, aid_code string, "
+        "full_scope_flag string, share_of_cost_flag string, source_member_version_key long")
+    model.__dict__["member"] = spark.createDataFrame(
+        [(m, "A", None, None) for m in ("m1", "m2", "m3")],
+        "member_identifier string, member_status_code string, death_date date, hcp_number string")
+    model.__dict__["provider"] = spark.createDataFrame(
+        [(m, "CAP", s, e, n, "S1") for m, s, e, n in providers],
+        "member_identifier string, provider_relationship string, effective_date date, "
+        "expiration_date date, supplier_network_identifier string, supplier_identifier string")
+    feed = FeedConfig(feed_code="T", eligibility_date_source="CAP",
+                      span_policy="MOST_RECENT_SPAN" if most_recent else "ALL_SPANS",
+                      capitation_network_scope="N1" if scoped else None)
+    got = sorted(tuple(r) for r in EL.select_population(model, feed, REF).select(
+        "member_identifier", "benefit_plan_identifier", "member_benefit_plan_start_date",
+        "pub_start_date").collect())
+    assert got == brute_force_provider_dated(spans, providers, most_recent,
+                                             {"N1"} if scoped else None)
