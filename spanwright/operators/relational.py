@@ -48,13 +48,16 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "count") -> D
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
 
 
-def null_orphans(df: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
+def null_orphans(df: DataFrame, column: str, dim: DataFrame, dim_key: str,
+                 broadcast: bool = False) -> DataFrame:
     """Keep every row, but NULL a key that the dimension does not hold.
 
     The dimension is de-duplicated on its key first, so the join cannot
-    multiply rows.
+    multiply rows.  ``broadcast`` is for dimensions of a fixed, small size.
     """
     known = dim.select(F.col(dim_key).alias("__known")).distinct()
+    if broadcast:
+        known = F.broadcast(known)
     joined = df.join(known, df[column] == known["__known"], "left")
     return joined.withColumn(column, F.when(F.col("__known").isNotNull(), F.col(column))).drop("__known")
 

@@ -90,25 +90,23 @@ def published_cin(identifier: DataFrame) -> DataFrame:
 
 def residential_mailing(members: DataFrame, address: DataFrame) -> DataFrame:
     """Residential and mailing street addresses per member (PO boxes never used)."""
-    street = address.filter(F.col("address_type") == "")
-    res = street.filter(F.col("address_type_name") == settings.RESIDENTIAL_TYPE_NAME).select(
-        "member_identifier",
-        C.clip("address_line_1_text", 55).alias("address_line_1_text"),
-        C.clip("address_line_2_text", 55).alias("address_line_2_text"),
-        C.clip("city_name", 30).alias("city_name"),
-        F.col("state_code"),
-        C.clip("zip_code", 5).alias("zip_code"),
-        F.col("county_2char_code").alias("county_code"))
-    mail = street.filter(F.col("address_type_name") == settings.MAILING_TYPE_NAME).select(
-        "member_identifier",
-        C.clip("address_line_1_text", 55).alias("mailing_address_line_1_text"),
-        C.clip("address_line_2_text", 55).alias("mailing_address_line_2_text"),
-        C.clip("city_name", 30).alias("mailing_city_name"),
-        F.col("state_code").alias("mailing_state_code"),
-        C.clip("zip_code", 5).alias("mailing_zip_code"))
-    return (members.select("member_identifier")
-            .join(res, "member_identifier", "left")
-            .join(mail, "member_identifier", "left"))
+    street = F.col("address_type") == ""
+    residential = street & (F.col("address_type_name") == settings.RESIDENTIAL_TYPE_NAME)
+    mailing = street & (F.col("address_type_name") == settings.MAILING_TYPE_NAME)
+    out = R.attach_role(members.select("member_identifier"), address, "member_identifier",
+                        residential, {
+                            "address_line_1_text": C.clip("address_line_1_text", 55),
+                            "address_line_2_text": C.clip("address_line_2_text", 55),
+                            "city_name": C.clip("city_name", 30),
+                            "state_code": "state_code",
+                            "zip_code": C.clip("zip_code", 5),
+                            "county_code": "county_2char_code"})
+    return R.attach_role(out, address, "member_identifier", mailing, {
+        "mailing_address_line_1_text": C.clip("address_line_1_text", 55),
+        "mailing_address_line_2_text": C.clip("address_line_2_text", 55),
+        "mailing_city_name": C.clip("city_name", 30),
+        "mailing_state_code": "state_code",
+        "mailing_zip_code": C.clip("zip_code", 5)})
 
 
 def attribute_true(attribute: DataFrame, name: str, flag: str) -> DataFrame:
@@ -197,10 +195,9 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
             pop = pop.join(attribute_true(model.attribute, name, column), "member_identifier",
                            "left_anti")
     if P.flag_on(feed.require_cin_extended_flag):
-        extended = model.identifier.filter(
-            P.equals_folded("id_type_code", settings.CIN_EXTENDED_ID_TYPE)
-            & C.clean("identification_number").isNotNull()).select("member_identifier")
-        pop = pop.join(extended, "member_identifier", "left_semi")
+        pop = R.has_child(pop, model.identifier, "member_identifier",
+                          P.equals_folded("id_type_code", settings.CIN_EXTENDED_ID_TYPE)
+                          & C.clean("identification_number").isNotNull())
     if P.flag_on(feed.exclude_non_full_scope_flag):
         conditions.append(P.equals_folded("benefit_plan_identifier", settings.FULL_SCOPE_PLAN))
     if P.flag_on(feed.exclude_unmet_soc_flag):

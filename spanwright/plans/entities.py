@@ -97,10 +97,8 @@ def build_member(member_version: DataFrame, hcp: DataFrame, as_of: dt.date,
                  row_limit: int = 0) -> DataFrame:
     """Point-in-time member snapshot with HCP numbers the dimension does not know nulled."""
     picked = pick_member_versions(limit_staged(stage_members(member_version, as_of), row_limit))
-    known = F.broadcast(hcp.select(F.col("hcp_number").alias("__known")))
-    out = picked.join(known, picked["hcp_number"] == known["__known"], "left")
-    out = out.withColumn("hcp_number", F.when(F.col("__known").isNotNull(), F.col("hcp_number")))
-    return out.drop("__known").withColumns({
+    out = R.null_orphans(picked, "hcp_number", hcp, "hcp_number", broadcast=True)
+    return out.withColumns({
         "medicare_status_code": F.lit(None).cast("string"),
         "ccs_flag": F.lit("N"),
         "afs_format_code": F.lit(None).cast("string"),

@@ -1,9 +1,10 @@
 """Runnable jobs over one folder of source extracts.
 
 Each function takes a session and the folder holding the extracts, and
-returns a DataFrame (lazy unless the job writes tables).  The snapshot date,
-reference date and clock default to 2026-09-01; jobs that write use the
-warehouse folder of the session (see ``spanwright.session.warehouse_dir``).
+returns a lazy DataFrame.  The snapshot date, reference date and clock are
+2026-09-01.  Jobs that read a shared table many times checkpoint it first
+(``EnrollmentModel.materialize``).  Loads and publishes that write tables are
+in ``spanwright.plans.pipeline``.
 """
 
 from __future__ import annotations

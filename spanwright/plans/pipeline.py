@@ -64,6 +64,11 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def for_session(cls, spark: SparkSession) -> "Warehouse":
+        """The session's warehouse: ``spanwright.warehouse.dir``, else beside the checkpoints."""
+        return cls(spark, S.warehouse_dir(spark))
+
     def conformed(self, table: str) -> str:
         return sinks.table_location(self.root, sinks.CONFORMED, table)
 

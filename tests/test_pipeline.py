@@ -12,6 +12,7 @@ from spanwright.plans import audit as A
 from spanwright.plans import jobs
 from spanwright.plans import oracle as O
 from spanwright.plans import pipeline as PL
+from spanwright.plans import publish as PB
 from spanwright.plans import quality as Q
 from spanwright.sources import sinks
 
@@ -71,7 +72,7 @@ def test_published_spans_equal_population_with_inclusive_end(spark, small_dir, l
     got = published.select("member_identifier", "benefit_plan_identifier",
                            "member_benefit_plan_start_date", "member_benefit_plan_end_date")
     assert diff(spark_rows(got), spark_rows(expected)) is None
-    assert len(published.columns) == 54
+    assert published.columns == PB.SPAN_COLUMNS
 
 
 def test_children_follow_published_spans(spark, loaded):
