@@ -31,7 +31,7 @@ from spanwright.plans import quality as Q
 from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.settings import FeedConfig
 from spanwright.sources import sinks
-from spanwright.sources.tables import Sources
+from spanwright.sources.tables import SOURCE_SCHEMAS, Sources, table_path
 
 CORE_TABLES = ("enrollment_hcp", "enrollment_member", "enrollment_benefit_plan_span")
 SATELLITE_TABLES = ("enrollment_address", "enrollment_language", "enrollment_ethnicity",
@@ -156,6 +156,12 @@ def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: d
                 sinks.clear_table(wh.spark, schema, path)
 
 
+def size_for_extracts(spark: SparkSession, location: str) -> int:
+    """Size shuffle partitions to the extracts when the session left the default."""
+    paths = [table_path(location, t) for t in SOURCE_SCHEMAS]
+    return S.size_shuffle_partitions(spark, S.input_bytes(spark, paths))
+
+
 def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAULT_DATE,
                    feed_code: str = "ALL", as_of: dt.date | None = None,
                    stale_hours: int = settings.STALE_HOURS, row_limit: int = 0,
@@ -164,6 +170,7 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
     as_of = as_of or reference_date
     Q.require(not Q.reference_date_ok(reference_date), 50002)
     read_feed(wh.feeds(), feed_code, active_only=False)
+    size_for_extracts(wh.spark, location)
     log = wh.log(clock)
     log.expire_stale(stale_hours)
     model = EnrollmentModel(Sources(wh.spark, location), as_of, as_of, row_limit)

@@ -78,3 +78,18 @@ def test_whole_number_reads(spark):
     df = spark.createDataFrame([("12",), (" 7 ",), ("",), ("x",), ("1.5",), ("99999",)], "t string")
     got = [r[0] for r in df.select(C.whole_number("t", "smallint")).collect()]
     assert got == [12, 7, 0, None, None, None]
+
+
+def test_shuffle_partitions_follow_input_only_when_unset(spark):
+    from spanwright import session as S
+
+    chosen = spark.conf.get("spark.sql.shuffle.partitions")
+    assert S.size_shuffle_partitions(spark, 100 * 1024 ** 4) == int(chosen)
+    spark.conf.set("spark.sql.shuffle.partitions", S.SPARK_DEFAULT_SHUFFLE_PARTITIONS)
+    try:
+        assert S.size_shuffle_partitions(spark, 100 * 1024 ** 4) == S.MAX_SHUFFLE_PARTITIONS
+        spark.conf.set("spark.sql.shuffle.partitions", S.SPARK_DEFAULT_SHUFFLE_PARTITIONS)
+        assert S.size_shuffle_partitions(spark, 50 * 1024 ** 3) == 200
+        assert S.size_shuffle_partitions(spark, 400 * 1024 ** 3) == 400
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", chosen)
