@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from spanwright import settings
 from spanwright.functions import columns as C
 from spanwright.sources import sinks
+from spanwright.sources.literal import empty_frame, literal_frame
 
 RUN_EVENT_SCHEMA = (
     "run_identifier int, entity_name string, reference_date date, feed_code string, "
@@ -38,7 +39,7 @@ def log_location(root: str) -> str:
 def read_events(spark: SparkSession, root: str) -> DataFrame:
     path = log_location(root)
     if not sinks.exists(spark, path):
-        return spark.createDataFrame([], RUN_EVENT_SCHEMA)
+        return empty_frame(spark, RUN_EVENT_SCHEMA)
     return spark.read.schema(RUN_EVENT_SCHEMA).parquet(path)
 
 
@@ -105,7 +106,7 @@ class RunLog:
         if not rows:
             return
         with self._lock:
-            df = self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA)
+            df = literal_frame(self.spark, rows, RUN_EVENT_SCHEMA)
             df.coalesce(1).write.mode("append").parquet(log_location(self.root))
 
     def _new_id(self) -> int:
@@ -138,7 +139,7 @@ class RunLog:
                  ABANDON_REASON, r.started_at, now, r.rows_loaded_count, now, self._event_seq())
                 for r in stale]
         self._append(rows)
-        return self.spark.createDataFrame(rows, RUN_EVENT_SCHEMA).drop("event_at", "event_seq")
+        return literal_frame(self.spark, rows, RUN_EVENT_SCHEMA).drop("event_at", "event_seq")
 
     def fail_open(self, reason: str) -> None:
         """Mark this batch's still-running runs FAILED with a clipped reason."""

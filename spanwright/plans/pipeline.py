@@ -31,6 +31,7 @@ from spanwright.plans import quality as Q
 from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.settings import FeedConfig
 from spanwright.sources import sinks
+from spanwright.sources.literal import empty_frame, literal_frame
 from spanwright.sources.tables import SOURCE_SCHEMAS, Sources, table_path
 
 CORE_TABLES = ("enrollment_hcp", "enrollment_member", "enrollment_benefit_plan_span")
@@ -87,7 +88,7 @@ class Warehouse:
         if not sinks.exists(self.spark, self.feeds_path):
             rows = [tuple(getattr(f, c) for c in FeedConfig.column_names())
                     for f in settings.standard_feeds()]
-            self.spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode(
+            literal_frame(self.spark, rows, FEED_SCHEMA).coalesce(1).write.mode(
                 "overwrite").parquet(self.feeds_path)
         return self.spark.read.schema(FEED_SCHEMA).parquet(self.feeds_path)
 
@@ -289,7 +290,7 @@ def partition_counts(wh: Warehouse, reference_date: dt.date) -> DataFrame:
         frames.append(df.groupBy("feed_code").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(table).alias("table_name"), "feed_code", "rows"))
     if not frames:
-        return wh.spark.createDataFrame([], "table_name string, feed_code string, rows bigint")
+        return empty_frame(wh.spark, "table_name string, feed_code string, rows bigint")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spanwright.sources.literal import empty_frame
+
 CONFORMED = "odm"
 PUBLISHED = "pub"
 CONTROL = "ctl"
@@ -66,7 +68,7 @@ def replace_partition(df: DataFrame, root: str, table: str, reference_date: dt.d
 
 def clear_table(spark: SparkSession, schema: StructType, path: str) -> None:
     """Empty a table folder, keeping its schema."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    empty_frame(spark, schema).write.mode("overwrite").parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spanwright.sources.literal import empty_frame
+
 SOURCE_SCHEMAS: dict[str, str] = {
     "member_version": (
         "member_history_fact_key bigint, member_hcc_id string, member_last_name string, "
@@ -117,7 +119,7 @@ def read_source(spark: SparkSession, location: str, table: str) -> DataFrame:
     schema = source_schema(table)
     path = table_path(location, table)
     if table in OPTIONAL_SOURCES and not _exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
 

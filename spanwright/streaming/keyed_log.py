@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from spanwright.operators import relational as R
 from spanwright.sources import sinks
+from spanwright.sources.literal import empty_frame
 
 BATCH = "batch_id"
 
@@ -29,7 +30,7 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def current(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The newest row per key across every written micro-batch."""
     if not sinks.list_dirs(spark, path):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     with_batch = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
     log = spark.read.schema(with_batch).option("basePath", path).parquet(path)
     latest = R.keep_first(log, list(keys), [F.col(BATCH).desc()])
