@@ -145,16 +145,17 @@ def run_concurrently(tasks: dict[str, Callable[[], object]],
 
 def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: dt.date) -> None:
     """Empty every satellite and the reference date's published partitions of every feed."""
-    for table, df in model.satellites().items():
-        sinks.clear_table(wh.spark, df.schema, wh.conformed(table))
+    targets = {wh.conformed(table): df.schema for table, df in model.satellites().items()}
     for table in PUBLISHED_TABLES:
-        base = f"{sinks.table_location(wh.root, sinks.PUBLISHED, table)}/reference_date={reference_date.isoformat()}"
+        base = (f"{sinks.table_location(wh.root, sinks.PUBLISHED, table)}"
+                f"/reference_date={reference_date.isoformat()}")
         for folder in sinks.list_dirs(wh.spark, base):
             if folder.startswith("feed_code="):
                 feed_code = folder[len("feed_code="):]
                 path = sinks.partition_location(wh.root, table, reference_date, feed_code)
-                schema = wh.spark.read.parquet(path).schema
-                sinks.clear_table(wh.spark, schema, path)
+                targets[path] = wh.spark.read.parquet(path).schema
+    run_concurrently({path: (lambda p=path, s=schema: sinks.clear_table(wh.spark, s, p))
+                      for path, schema in targets.items()})
 
 
 def size_for_extracts(spark: SparkSession, location: str) -> int:
