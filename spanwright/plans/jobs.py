@@ -47,8 +47,10 @@ MEMBER_COLUMNS = ["member_identifier", "source_member_version_key", "last_name",
 
 
 def build_member(spark: SparkSession, location: str) -> DataFrame:
-    """Point-in-time member snapshot at the reference date."""
-    return model_at(spark, location).member.select(*MEMBER_COLUMNS)
+    """Point-in-time member snapshot at the reference date; fails (50003) when no member is staged."""
+    model = model_at(spark, location)
+    Q.require(model.staged_members.isEmpty(), 50003)
+    return model.member.select(*MEMBER_COLUMNS)
 
 
 def build_plan_span(spark: SparkSession, location: str) -> DataFrame:

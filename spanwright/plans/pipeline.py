@@ -187,9 +187,22 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
                 model.__dict__["hcp"] = wh.read(table)
             elif table == "enrollment_member":
                 model.__dict__["member"] = wh.read(table)
+    write_core_report(wh, location, reference_date, as_of)
     return counts
 
 
+def core_report_location(wh: Warehouse, reference_date: dt.date) -> str:
+    return (f"{sinks.table_location(wh.root, sinks.CONTROL, 'core_load_report')}"
+            f"/reference_date={reference_date.isoformat()}")
+
+
+def write_core_report(wh: Warehouse, location: str, reference_date: dt.date,
+                      as_of: dt.date) -> None:
+    """Keep the core load's diagnostics beside the run log, one folder per reference date."""
+    core_diagnostics(wh, location, as_of).coalesce(1).write.mode("overwrite").parquet(
+        core_report_location(wh, reference_date))
+
+
 def core_diagnostics(wh: Warehouse, location: str, as_of: dt.date = DEFAULT_DATE) -> DataFrame:
     """Load report of the core load: members that had several current versions before the
     pick, and written spans that are zero days long (loaded, never published)."""

@@ -277,3 +277,16 @@ def test_provider_dated_population_matches_all_pairs(spark, most_recent, scoped)
         "pub_start_date").collect())
     assert got == brute_force_provider_dated(spans, providers, most_recent,
                                              {"N1"} if scoped else None)
+
+
+def test_member_snapshot_refuses_an_empty_stage(spark, tmp_path):
+    from spanwright.plans import jobs
+    from spanwright.plans.quality import InputCheckError
+
+    # Every version is deleted, so nothing is staged.
+    members(spark, [{"member_history_fact_key": 1, "member_hcc_id": "M1", "deleted_flag": "Y"}]) \
+        .write.parquet(str(tmp_path / "member_version.parquet"))
+    county(spark).write.parquet(str(tmp_path / "county_xwalk.parquet"))
+    with pytest.raises(InputCheckError) as err:
+        jobs.build_member(spark, str(tmp_path))
+    assert err.value.code == 50003

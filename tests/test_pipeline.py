@@ -50,6 +50,9 @@ def test_satellite_counts_match_reference(spark, small_dir, loaded):
 def test_core_diagnostics_count_duplicates_and_zero_day_spans(spark, small_dir, loaded):
     wh, _, _ = loaded
     got = {r.check_name: r.rows for r in PL.core_diagnostics(wh, small_dir).collect()}
+    kept = {r.check_name: r.rows for r in spark.read.parquet(
+        PL.core_report_location(wh, REF)).collect()}
+    assert got == kept
     assert got == {
         "members_with_several_current_versions": jobs.duplicate_current_versions(spark, small_dir).count(),
         "zero_day_spans": jobs.zero_day_spans(spark, small_dir).count()}
