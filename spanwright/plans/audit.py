@@ -191,10 +191,17 @@ def write_counted(df: DataFrame, write) -> int:
     return int(obs.get["rows"])
 
 
+def with_lineage(df: DataFrame, batch_id: int) -> DataFrame:
+    """Stamp the load's run id, and a NULL source version where a table has none."""
+    if "source_member_version_key" not in df.columns:
+        df = df.withColumn("source_member_version_key", F.lit(None).cast("bigint"))
+    return df.withColumn("insert_batch_id", F.lit(batch_id).cast("int"))
+
+
 def audited_write(log: RunLog, entity: str, reference_date: dt.date | None,
                   feed_code: str | None, df: DataFrame, write) -> int:
-    """Open a run, write ``df``, close the run with the rows written."""
+    """Open a run, write ``df`` stamped with the run id, close the run with the rows written."""
     run = log.start(entity, reference_date, feed_code)
-    rows = write_counted(df, write)
+    rows = write_counted(with_lineage(df, run.run_identifier), write)
     run.finish(rows)
     return rows

@@ -123,7 +123,7 @@ def warehouse_model(wh: Warehouse, location: str, as_of: dt.date, now: dt.date,
              "enrollment_compliance_program": "compliance",
              "enrollment_other_insurance": "other_insurance"}
     for table in tables:
-        model.__dict__[names[table]] = wh.read(table)
+        model.__dict__[names[table]] = wh.read(table).drop("insert_batch_id")
     return model
 
 
@@ -184,9 +184,9 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
             counts[table] = A.audited_write(log, f"odm.{table}", reference_date, None, df,
                                             lambda d, t=table: sinks.replace_table(d, wh.conformed(t)))
             if table == "enrollment_hcp":
-                model.__dict__["hcp"] = wh.read(table)
+                model.__dict__["hcp"] = wh.read(table).drop("insert_batch_id")
             elif table == "enrollment_member":
-                model.__dict__["member"] = wh.read(table)
+                model.__dict__["member"] = wh.read(table).drop("insert_batch_id")
     write_core_report(wh, location, reference_date, as_of)
     return counts
 
@@ -313,7 +313,7 @@ def partition_counts(wh: Warehouse, reference_date: dt.date) -> DataFrame:
 
 def table_counts(wh: Warehouse, tables: tuple[str, ...]) -> DataFrame:
     """Rows of written conformed tables, read back from the files."""
-    return Q.count_rows({t: wh.read(t) for t in tables})
+    return Q.count_rows({t: wh.read(t).select("insert_batch_id") for t in tables})
 
 
 def feed_reconciliation(wh: Warehouse, reference_date: dt.date) -> DataFrame:

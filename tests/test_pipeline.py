@@ -58,6 +58,18 @@ def test_core_diagnostics_count_duplicates_and_zero_day_spans(spark, small_dir,
         "zero_day_spans": jobs.zero_day_spans(spark, small_dir).count()}
 
 
+def test_conformed_rows_carry_their_load_run(spark, loaded):
+    wh, _, _ = loaded
+    runs = {r.entity_name: r.run_identifier for r in wh.log().runs().collect()}
+    for table in PL.CORE_TABLES + PL.SATELLITE_TABLES:
+        df = wh.read(table)
+        assert {"source_member_version_key", "insert_batch_id"} <= set(df.columns)
+        ids = {r[0] for r in df.select("insert_batch_id").distinct().collect()}
+        assert ids <= {runs[f"odm.{table}"]}
+    hcp = wh.read("enrollment_hcp")
+    assert hcp.filter("source_member_version_key is not null").count() == 0
+
+
 def test_every_write_is_audited(spark, loaded):
     wh, core, sats = loaded
     runs = wh.log().runs().collect()
