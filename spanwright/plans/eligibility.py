@@ -42,15 +42,20 @@ def _is_pseudo(location: Column) -> Column:
     return P.starts_with(location, settings.PSEUDO_LOCATION_PREFIX)
 
 
+def direct_flag(has_pcp: Column, location: Column) -> Column:
+    """``Y`` without a PCP or with a placeholder location, else ``N`` (a NULL location is ``N``)."""
+    direct = ~has_pcp | F.coalesce(_is_pseudo(location), F.lit(False))
+    return F.when(direct, F.lit("Y")).otherwise(F.lit("N"))
+
+
 def direct_member_flags(members: DataFrame, provider: DataFrame) -> DataFrame:
     """``Y`` when a member has no PCP or its primary PCP's location is a placeholder, else ``N``."""
     pcp = primary_pcp(provider).select(
         "member_identifier", F.col("supplier_location_identifier").alias("__loc"),
         F.lit(True).alias("__has"))
     out = members.select("member_identifier").join(pcp, "member_identifier", "left")
-    direct = F.col("__has").isNull() | F.coalesce(_is_pseudo(F.col("__loc")), F.lit(False))
-    return out.select("member_identifier",
-                      F.when(direct, F.lit("Y")).otherwise(F.lit("N")).alias("direct_member_flag"))
+    flag = direct_flag(F.col("__has").isNotNull(), F.col("__loc"))
+    return out.select("member_identifier", flag.alias("direct_member_flag"))
 
 
 def pcp_presence(provider: DataFrame) -> DataFrame:

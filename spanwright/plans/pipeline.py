@@ -40,6 +40,8 @@ SATELLITE_TABLES = ("enrollment_address", "enrollment_language", "enrollment_eth
                     "enrollment_member_attribute", "enrollment_compliance_program",
                     "enrollment_other_insurance")
 PUBLISHED_TABLES = ("member_benefit_plan_span", "member_language", "member_other_insurance")
+# Feed-independent published details per member, written by the satellite load.
+PROFILE_TABLE = "enrollment_member_profile"
 
 # Satellites reported by the satellite load (optional extracts are written but not reported).
 REPORTED_SATELLITES = ("enrollment_address", "enrollment_language", "enrollment_identifier",
@@ -146,6 +148,8 @@ def run_concurrently(tasks: dict[str, Callable[[], object]],
 def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: dt.date) -> None:
     """Empty every satellite and the reference date's published partitions of every feed."""
     targets = {wh.conformed(table): df.schema for table, df in model.satellites().items()}
+    if wh.has(PROFILE_TABLE):
+        targets[wh.conformed(PROFILE_TABLE)] = wh.read(PROFILE_TABLE).schema
     for table in PUBLISHED_TABLES:
         base = (f"{sinks.table_location(wh.root, sinks.PUBLISHED, table)}"
                 f"/reference_date={reference_date.isoformat()}")
@@ -234,7 +238,14 @@ def load_satellites_into(wh: Warehouse, location: str, reference_date: dt.date =
                                        lambda d: sinks.replace_table(d, wh.conformed(table)))
 
     with log.batch():
-        return run_concurrently({t: write(t, df) for t, df in model.satellites().items()})
+        counts = run_concurrently({t: write(t, df) for t, df in model.satellites().items()})
+        # The feed-independent publish details, built once from the written satellites.
+        written = warehouse_model(wh, location, as_of, now or as_of,
+                                  CORE_TABLES + SATELLITE_TABLES)
+        counts[PROFILE_TABLE] = A.audited_write(
+            log, f"odm.{PROFILE_TABLE}", reference_date, None, PB.member_profile(written),
+            lambda d: sinks.replace_table(d, wh.conformed(PROFILE_TABLE)))
+    return counts
 
 
 def publish_into(wh: Warehouse, location: str, feed_code: str,
@@ -260,7 +271,10 @@ def publish_into(wh: Warehouse, location: str, feed_code: str,
     with log.batch():
         run = log.start("pub.member_benefit_plan_span", reference_date, feed.feed_code)
         population = EL.select_population(model, feed, reference_date)
-        spans = PB.publish_spans(population, model, feed, reference_date, run.run_identifier)
+        profile = (wh.read(PROFILE_TABLE).drop("insert_batch_id", "source_member_version_key")
+                   if wh.has(PROFILE_TABLE) else None)
+        spans = PB.publish_spans(population, model, feed, reference_date, run.run_identifier,
+                                 profile)
         rows = A.write_counted(spans, lambda d: sinks.replace_partition(
             d, wh.root, "member_benefit_plan_span", reference_date, feed.feed_code))
         run.finish(rows)

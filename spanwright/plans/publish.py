@@ -56,10 +56,16 @@ INSURANCE_COLUMNS = SPAN_KEY[:] + [
 
 # --- member-level details ----------------------------------------------------
 
-def primary_pcp_details(provider: DataFrame) -> DataFrame:
-    """The published PCP columns of each member's primary PCP."""
+def primary_pcp_details(provider: DataFrame, keep_location: bool = False) -> DataFrame:
+    """The published PCP columns of each member's primary PCP.
+
+    ``keep_location`` adds the PCP's location and a presence marker for the
+    direct-member flag.
+    """
+    extra = ([F.col("supplier_location_identifier").alias("__pcp_location"),
+              F.lit(True).alias("__has_pcp")] if keep_location else [])
     return EL.primary_pcp(provider).select(
-        "member_identifier",
+        "member_identifier", *extra,
         C.clip("provider_organisation_name", 60).alias("pcp_organisation_name"),
         F.col("provider_npi").alias("pcp_npi"),
         C.clip("provider_address_line_1_text", 55).alias("pcp_address_line_1_text"),
@@ -140,24 +146,51 @@ def carrier_counts(top5: DataFrame) -> DataFrame:
 
 # --- published tables --------------------------------------------------------
 
-def publish_spans(population: DataFrame, model: EnrollmentModel, feed: FeedConfig,
-                  reference_date: dt.date, batch_id: int | None = None) -> DataFrame:
-    """The 53-column span record for a population, plus its carrier count."""
+MEMBER_DETAIL_COLUMNS = [
+    "medicare_status_code", "afs_format_code", "last_name", "first_name", "middle_name",
+    "name_prefix", "name_suffix", "birth_date", "death_date", "gender_code",
+    "native_american_alaskan_flag", "hcp_number", "ccs_flag", "ccs_start_date", "ccs_end_date",
+    "employment_status_code"]
+
+
+def member_profile(model: EnrollmentModel) -> DataFrame:
+    """Every published detail that depends on the member alone, one row per snapshot member.
+
+    Identifiers, ethnicity, addresses, phone, primary care provider, direct and
+    wellness flags and the carrier count do not depend on the feed or the date,
+    so a load can write this once and every feed's publish joins it once.
+    """
     m = model.member
     members = m.select("member_identifier")
-    maintenance = (settings.FULL_FILE_MAINTENANCE_TYPE if feed.file_type == "FULL" else None)
-    details = (
-        m.join(EL.published_cin(model.identifier), "member_identifier", "left")
+    pcp = primary_pcp_details(model.provider, keep_location=True)
+    direct = EL.direct_flag(F.col("__has_pcp").isNotNull(), F.col("__pcp_location"))
+    return (
+        m.select("member_identifier", *MEMBER_DETAIL_COLUMNS)
+        .join(EL.published_cin(model.identifier), "member_identifier", "left")
         .join(primary_ethnicity(model.ethnicity), "member_identifier", "left")
         .join(EL.residential_mailing(members, model.address), "member_identifier", "left")
         .join(preferred_phone(model.contact), "member_identifier", "left")
-        .join(primary_pcp_details(model.provider), "member_identifier", "left")
-        .join(EL.direct_member_flags(members, model.provider), "member_identifier", "left")
+        .join(pcp, "member_identifier", "left")
         .join(EL.wellrec_scopes(m, model.hcp, model.compliance), "member_identifier", "left")
         .join(carrier_counts(member_other_insurance_top5(model.other_insurance)),
               "member_identifier", "left")
-        .drop("source_member_version_key")
+        .withColumn("direct_member_flag", direct)
+        .withColumn("cob_carrier_count",
+                    F.coalesce(F.col("cob_carrier_count"), F.lit(0).cast("smallint")))
+        .drop("__has_pcp", "__pcp_location")
     )
+
+
+def publish_spans(population: DataFrame, model: EnrollmentModel, feed: FeedConfig,
+                  reference_date: dt.date, batch_id: int | None = None,
+                  profile: DataFrame | None = None) -> DataFrame:
+    """The 53-column span record for a population, plus its carrier count.
+
+    ``profile`` is a written ``member_profile``; without it the profile is built
+    from the model.
+    """
+    maintenance = (settings.FULL_FILE_MAINTENANCE_TYPE if feed.file_type == "FULL" else None)
+    details = profile if profile is not None else member_profile(model)
     out = population.join(details, "member_identifier", "inner")
     return out.select(
         F.lit(reference_date).cast("date").alias("reference_date"),

@@ -90,6 +90,14 @@ def test_published_spans_equal_population_with_inclusive_end(spark, small_dir, l
     assert published.columns == PB.SPAN_COLUMNS
 
 
+def test_published_record_equals_the_direct_build(spark, small_dir, loaded):
+    wh, _, _ = loaded
+    published = sinks.read_partition(spark, wh.root, "member_benefit_plan_span", REF, "ALL")
+    direct = jobs.publish_spans(spark, small_dir)
+    assert diff(spark_rows(published.drop("insert_batch_id")),
+                spark_rows(direct.drop("insert_batch_id"))) is None
+
+
 def test_children_follow_published_spans(spark, loaded):
     wh, _, _ = loaded
     spans = sinks.read_partition(spark, wh.root, "member_benefit_plan_span", REF, "ALL")
