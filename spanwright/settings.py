@@ -7,7 +7,7 @@ them changes which rows are loaded and published.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, fields, replace
 
 # Placeholder dates the core load turns into NULL (end and termination dates).
 LISTED_SENTINEL_DATES = (dt.date(3000, 1, 1), dt.date(1800, 1, 1))
