@@ -6,9 +6,10 @@ alternating two grouped minimums: each value takes the smallest label of its
 entities, then each entity takes the smallest label of its values.  Both
 steps are aggregations with map-side partial minimums, so a value shared by a
 third of all rows shrinks to one row per map task before its shuffle; no
-pairs within a value are ever emitted.  Every round's labels are
-checkpointed to cut the lineage; the loop stops when no label changes, after
-at most the component diameter rounds.
+pairs within a value are ever emitted.  Each round also replaces a label by
+that label's own label (pointer jumping), so long chains settle in about
+log2 of their length rounds.  Every round's labels are checkpointed to cut the
+lineage; the loop stops when no label changes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,11 @@ def connected_components(edges: DataFrame, entity: str, value: str,
         proposed = links.join(by_value, "v").groupBy("e").agg(F.min("vlabel").alias("new"))
         updated = labels.join(proposed, "e", "left").select(
             "e", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"))
+        # Pointer jumping: a label is itself an entity of the component, so taking
+        # its own label shortcuts chains and halves the rounds a long path needs.
+        jumped = updated.select(F.col("e").alias("label"), F.col("label").alias("__jump"))
+        updated = updated.join(jumped, "label", "left").select(
+            "e", F.least(F.col("label"), F.coalesce(F.col("__jump"), F.col("label"))).alias("label"))
         # A reliable checkpoint per round keeps the plan short and survives lost executors.
         updated = updated.checkpoint()
         changed = updated.join(labels.withColumnRenamed("label", "old"), "e").filter(

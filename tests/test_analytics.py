@@ -74,12 +74,13 @@ def test_duplicate_groups_match_union_find(spark, odd_dir):
 
 
 def test_components_of_a_chain(spark):
-    # A path m1 - m2 - ... - m6 through shared numbers needs several rounds.
-    edges = spark.createDataFrame([(f"m{i}", f"n{i}") for i in range(1, 7)]
-                                  + [(f"m{i + 1}", f"n{i}") for i in range(1, 6)]
+    # A path m01 - m02 - ... - m40 through shared numbers, listed from its far end.
+    nodes = [f"m{i:02d}" for i in range(1, 41)]
+    edges = spark.createDataFrame([(nodes[i], f"n{i}") for i in range(40)]
+                                  + [(nodes[i + 1], f"n{i}") for i in range(39)]
                                   + [("x1", "solo")], "e string, v string")
-    got = {r.e: r.component for r in connected_components(edges, "e", "v").collect()}
-    assert {got[f"m{i}"] for i in range(1, 7)} == {"m1"} and got["x1"] == "x1"
+    got = {r.e: r.component for r in connected_components(edges, "e", "v", max_rounds=12).collect()}
+    assert {got[n] for n in nodes} == {"m01"} and got["x1"] == "x1"
 
 
 def test_periods_match_reference_sql(spark, odd_dir):
