@@ -34,6 +34,16 @@ MEMBER_STREAM_COLUMNS = ["member_identifier", "source_member_version_key", "memb
                          "hcp_number"]
 SPAN_STREAM_COLUMNS = E.SPAN_KEY + ["member_benefit_plan_end_date", "source_member_version_key"]
 
+MEMBER_TABLE = ("member_identifier string, source_member_version_key bigint, "
+                "member_status_code string, hcp_number string")
+SPAN_TABLE = ("member_identifier string, benefit_plan_identifier string, "
+              "member_benefit_plan_start_date date, member_benefit_plan_end_date date, "
+              "source_member_version_key bigint")
+SENTINEL_TABLE = "sentinel_value date, rows bigint"
+
+# Micro-batches between snapshots of a stream's table.
+COMPACT_EVERY = 20
+
 
 def read_stream(spark: SparkSession, location: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -69,7 +79,7 @@ def member_snapshot_updates(stream: DataFrame, as_of: dt.date) -> DataFrame:
                          "best.member_status_code", F.col("best.hcp_number").alias("raw_hcp"))
 
 
-def member_snapshot_writer(log_path: str, hcp: DataFrame):
+def member_snapshot_writer(log_path: str, hcp: DataFrame, compact_every: int = COMPACT_EVERY):
     """Appends changed members, with HCP numbers the dimension does not know nulled."""
     known = F.broadcast(hcp.select(F.col("hcp_number").alias("__known")))
 
@@ -78,23 +88,24 @@ def member_snapshot_writer(log_path: str, hcp: DataFrame):
         return out.select("member_identifier", "source_member_version_key", "member_status_code",
                           F.when(F.col("__known").isNotNull(), F.col("raw_hcp")).alias("hcp_number"))
 
-    return keyed_log.upsert_writer(log_path, transform)
+    return keyed_log.upsert_writer(log_path, transform, ["member_identifier"],
+                                   StructType.fromDDL(MEMBER_TABLE), compact_every)
 
 
 def run_member_snapshot(spark: SparkSession, source_dir: str, hcp: DataFrame, log_path: str,
-                        checkpoint: str, as_of: dt.date,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        checkpoint: str, as_of: dt.date, files_per_batch: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Process every member-version file that has arrived; return the current snapshot."""
     updates = member_snapshot_updates(read_stream(spark, source_dir, "member_version",
                                                   files_per_batch), as_of)
-    _run(updates, member_snapshot_writer(log_path, hcp), checkpoint, "member_snapshot")
+    _run(updates, member_snapshot_writer(log_path, hcp, compact_every), checkpoint,
+         "member_snapshot")
     return current_member_snapshot(spark, log_path)
 
 
 def current_member_snapshot(spark: SparkSession, log_path: str) -> DataFrame:
-    schema = StructType.fromDDL("member_identifier string, source_member_version_key bigint, "
-                                "member_status_code string, hcp_number string")
-    return keyed_log.current(spark, log_path, ["member_identifier"], schema)
+    return keyed_log.current(spark, log_path, ["member_identifier"],
+                             StructType.fromDDL(MEMBER_TABLE))
 
 
 # --- span upsert ---------------------------------------------------------------------------
@@ -109,20 +120,19 @@ def plan_span_updates(stream: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def run_plan_span_upsert(spark: SparkSession, source_dir: str, members: DataFrame, log_path: str,
-                         checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+                         checkpoint: str, files_per_batch: int | None = None,
+                         compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge every plan-selection file that has arrived into the span table; return it."""
     updates = plan_span_updates(read_stream(spark, source_dir, "plan_selection", files_per_batch),
                                 members)
-    _run(updates, keyed_log.upsert_writer(log_path), checkpoint, "plan_span_upsert")
+    writer = keyed_log.upsert_writer(log_path, None, E.SPAN_KEY, StructType.fromDDL(SPAN_TABLE),
+                                     compact_every)
+    _run(updates, writer, checkpoint, "plan_span_upsert")
     return current_plan_spans(spark, log_path)
 
 
 def current_plan_spans(spark: SparkSession, log_path: str) -> DataFrame:
-    schema = StructType.fromDDL(
-        "member_identifier string, benefit_plan_identifier string, "
-        "member_benefit_plan_start_date date, member_benefit_plan_end_date date, "
-        "source_member_version_key bigint")
-    return keyed_log.current(spark, log_path, E.SPAN_KEY, schema)
+    return keyed_log.current(spark, log_path, E.SPAN_KEY, StructType.fromDDL(SPAN_TABLE))
 
 
 # --- placeholder counts -----------------------------------------------------------------------
@@ -136,13 +146,16 @@ def sentinel_count_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_sentinel_counts(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     updates = sentinel_count_updates(read_stream(spark, source_dir, "plan_selection",
                                                  files_per_batch))
-    _run(updates, keyed_log.upsert_writer(log_path), checkpoint, "sentinel_counts")
+    writer = keyed_log.upsert_writer(log_path, None, ["sentinel_value"],
+                                     StructType.fromDDL(SENTINEL_TABLE), compact_every)
+    _run(updates, writer, checkpoint, "sentinel_counts")
     return current_sentinel_counts(spark, log_path)
 
 
 def current_sentinel_counts(spark: SparkSession, log_path: str) -> DataFrame:
     return keyed_log.current(spark, log_path, ["sentinel_value"],
-                             StructType.fromDDL("sentinel_value date, rows bigint"))
+                             StructType.fromDDL(SENTINEL_TABLE))

@@ -50,14 +50,17 @@ def test_member_snapshot_survives_restart(spark, small_dir):
     hcp = EnrollmentModel.at(spark, small_dir).hcp
     log, checkpoint = os.path.join(work, "table"), os.path.join(work, "checkpoint")
     stage_folder(names, incoming, 2)
-    ST.run_member_snapshot(spark, incoming, hcp, log, checkpoint, DEFAULT_DATE, files_per_batch=1)
+    ST.run_member_snapshot(spark, incoming, hcp, log, checkpoint, DEFAULT_DATE, files_per_batch=1,
+                           compact_every=2)
     stage_folder(names, incoming, len(names))
     result = ST.run_member_snapshot(spark, incoming, hcp, log, checkpoint, DEFAULT_DATE,
-                                    files_per_batch=1)
+                                    files_per_batch=1, compact_every=2)
     expected = jobs.build_member(spark, small_dir).select(*ST.MEMBER_STREAM_COLUMNS)
     assert diff(spark_rows(result.select(*ST.MEMBER_STREAM_COLUMNS)), spark_rows(expected)) is None
     batches = [d for d in os.listdir(log) if d.startswith("batch_id=")]
     assert len(batches) == len(names)
+    # Snapshots after every second batch; the read starts from the newest one.
+    assert sorted(os.listdir(os.path.join(log, "_base"))) == ["base_id=1", "base_id=3"]
 
 
 def test_plan_span_upsert_matches_batch(spark, small_dir):
