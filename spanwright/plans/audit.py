@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -185,7 +186,8 @@ class Run:
 
 def write_counted(df: DataFrame, write) -> int:
     """Write ``df`` with ``write(df)`` and return the rows written, counted during the write."""
-    obs = Observation("rows_written")
+    # A unique name per write: concurrent writes must not share observed metrics.
+    obs = Observation(f"rows_written_{uuid.uuid4().hex}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     write(observed)
     return int(obs.get["rows"])
