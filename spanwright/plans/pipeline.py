@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spanwright import session as S
 from spanwright import settings
+from spanwright.functions import columns as C
 from spanwright.plans import audit as A
 from spanwright.plans import eligibility as EL
 from spanwright.plans import oracle as O
@@ -345,6 +346,45 @@ def feed_reconciliation(wh: Warehouse, reference_date: dt.date) -> DataFrame:
                       "earliest_start", "latest_end")
 
 
+def spans_held_per_feed(wh: Warehouse, reference_date: dt.date) -> DataFrame:
+    """Per published feed, how many members hold exactly n spans."""
+    spans = sinks.read_published(wh.spark, wh.root, "member_benefit_plan_span").filter(
+        F.col("reference_date") == F.lit(reference_date))
+    per_member = spans.groupBy("feed_code", "member_identifier").agg(
+        F.count(F.lit(1)).alias("spans_held"))
+    return per_member.groupBy("feed_code", "spans_held").agg(F.count(F.lit(1)).alias("members"))
+
+
+def cycle_dates(reference_date: dt.date | None = None, as_of: dt.date | None = None,
+                today: dt.date | None = None) -> tuple[dt.date, dt.date]:
+    """The dates of a cycle: the reference date defaults to the first of the current month,
+    the snapshot date to today."""
+    today = today or dt.date.today()
+    return reference_date or C.month_start(today), as_of or today
+
+
+def run_cycle_into(wh: Warehouse, location: str, reference_date: dt.date | None = None,
+                   as_of: dt.date | None = None, feed_code: str = "ALL",
+                   clock=dt.datetime.now) -> dict[str, DataFrame]:
+    """Core load, satellite load and every active feed's publish with one set of dates.
+
+    Returns the reconciliation reports: per-feed summary, spans held per member,
+    and the run report of the cycle's own runs.
+    """
+    reference_date, as_of = cycle_dates(reference_date, as_of)
+    first = (A.current_runs(A.read_events(wh.spark, wh.root))
+             .agg(F.max("run_identifier")).first()[0] or 0)
+    load_core_into(wh, location, reference_date, feed_code, as_of, clock=clock)
+    load_satellites_into(wh, location, reference_date, feed_code, as_of, clock=clock)
+    publish_all_into(wh, location, reference_date, as_of, clock=clock)
+    runs = wh.log(clock).runs().filter(F.col("run_identifier") > F.lit(first))
+    return {
+        "feed_summary": feed_reconciliation(wh, reference_date),
+        "spans_per_member": spans_held_per_feed(wh, reference_date),
+        "run_report": A.run_report(runs),
+    }
+
+
 # --- jobs over a fresh warehouse ------------------------------------------------------------
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
@@ -418,10 +458,7 @@ def clear_dependents(spark: SparkSession, location: str) -> DataFrame:
 def run_cycle(spark: SparkSession, location: str) -> DataFrame:
     """Full cycle for the reference date, then reconciliation per published feed."""
     wh = fresh_warehouse(spark)
-    load_core_into(wh, location)
-    load_satellites_into(wh, location)
-    publish_all_into(wh, location)
-    return feed_reconciliation(wh, DEFAULT_DATE)
+    return run_cycle_into(wh, location, DEFAULT_DATE, DEFAULT_DATE)["feed_summary"]
 
 
 def audit_load(spark: SparkSession, location: str) -> DataFrame:

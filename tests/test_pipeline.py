@@ -197,3 +197,24 @@ def test_volume_drift_and_report(spark):
     assert report[3].rows_previous_run_count == 1000
     assert str(report[3].pct_change) == "148589.0000"
     assert [r for r in A.run_report(log.runs(), last_n=1).collect()][0].run_identifier == 3
+
+
+def test_cycle_dates_default_to_month_start_and_today():
+    today = dt.date(2026, 9, 17)
+    assert PL.cycle_dates(today=today) == (dt.date(2026, 9, 1), today)
+    assert PL.cycle_dates(REF, REF, today) == (REF, REF)
+
+
+def test_run_cycle_reports(spark, small_dir):
+    wh = PL.fresh_warehouse(spark)
+    reports = PL.run_cycle_into(wh, small_dir, REF, REF)
+    summary = {r.feed_code: r for r in reports["feed_summary"].collect()}
+    assert set(summary) == {"ALL", "RECENT", "STRICT", "CAP", "DIRECT", "NULLS"}
+    assert summary["ALL"].rows_published == jobs.population_all_spans(spark, small_dir).count()
+    held = reports["spans_per_member"].filter("feed_code = 'ALL'").agg(
+        F.sum(F.col("spans_held") * F.col("members"))).first()[0]
+    assert held == summary["ALL"].rows_published
+    assert {r.spans_held for r in reports["spans_per_member"].filter("feed_code = 'RECENT'")
+            .collect()} == {1}
+    statuses = {r.status_code for r in reports["run_report"].collect()}
+    assert statuses == {A.SUCCEEDED}
