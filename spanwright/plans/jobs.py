@@ -158,7 +158,9 @@ def eligible_spans_lookback(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _population(spark: SparkSession, location: str, feed: FeedConfig) -> DataFrame:
-    return EL.select_population(model_at(spark, location), feed, REFERENCE_DATE)
+    # Rule checks read the member snapshot several times; build it once.
+    return EL.select_population(model_at(spark, location, materialize=("member",)), feed,
+                                REFERENCE_DATE)
 
 
 def _feed(code: str) -> FeedConfig:
