@@ -323,12 +323,12 @@ def source_row_counts(spark: SparkSession, location: str) -> DataFrame:
 
 def probe_date_sentinels(spark: SparkSession, location: str) -> DataFrame:
     """Out-of-range date values per source table and column."""
-    return Q.probe_date_sentinels(model_at(spark, location))
+    return Q.probe_date_sentinels(model_at(spark, location, materialize=("member",)))
 
 
 def profile_placeholder_dates(spark: SparkSession, location: str) -> DataFrame:
     """Profile of plan end and member termination dates."""
-    return Q.profile_placeholder_dates(model_at(spark, location))
+    return Q.profile_placeholder_dates(model_at(spark, location, materialize=("member",)))
 
 
 def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
