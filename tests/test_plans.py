@@ -37,7 +37,9 @@ def test_only_fixed_lists_are_broadcast_explicitly(spark, small_dir):
 
     text = jobs.build_member(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("strategy=broadcast") == 1
-    assert "state_hcp_num" in text  # the county list is the broadcast side
+    hinted = text[text.index("strategy=broadcast"):]
+    assert "Relation [state_hcp_num" in hinted
+    assert "member_history_fact_key" not in hinted
 
 
 def test_provider_dated_population_joins_reduced_sides(spark, small_dir):
