@@ -35,11 +35,15 @@ def test_member_scan_pushes_bounds_and_prunes_columns(spark, small_dir):
 def test_only_fixed_lists_are_broadcast_explicitly(spark, small_dir):
     from spanwright.plans import jobs
 
-    text = jobs.build_member(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("strategy=broadcast") == 1
-    hinted = text[text.index("strategy=broadcast"):]
-    assert "Relation [state_hcp_num" in hinted
-    assert "member_history_fact_key" not in hinted
+    df = jobs.build_member(spark, small_dir)
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 1
+    df.count()
+    physical = plan_text(df)
+    # The broadcast side is the join's last child, so its subtree ends the plan text.
+    assert physical.count("BroadcastExchange") == 1
+    broadcast_side = physical[physical.index("BroadcastExchange"):]
+    assert "county_xwalk.parquet" in broadcast_side
+    assert "member_version.parquet" not in broadcast_side
 
 
 def test_provider_dated_population_joins_reduced_sides(spark, small_dir):
