@@ -33,7 +33,7 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
-def main(argv: list[str] | None = None) -> int:
+def main(argv: list[str] | None = None, stop: bool = True) -> int:
     from spanwright.plans import audit as A
     from spanwright.plans import pipeline as PL
 
@@ -56,7 +56,8 @@ def main(argv: list[str] | None = None) -> int:
             report.show(100, truncate=False)
     elif args.command == "runs":
         A.run_report(wh.log().runs()).show(100, truncate=False)
-    spark.stop()
+    if stop:
+        spark.stop()
     return 0
 
 

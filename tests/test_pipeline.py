@@ -218,3 +218,18 @@ def test_run_cycle_reports(spark, small_dir):
             .collect()} == {1}
     statuses = {r.status_code for r in reports["run_report"].collect()}
     assert statuses == {A.SUCCEEDED}
+
+
+def test_command_line_runs_a_publish(spark, small_dir, tmp_path, capsys):
+    from spanwright.__main__ import main
+
+    root = str(tmp_path / "warehouse")
+    common = ["--extracts", small_dir, "--warehouse", root,
+              "--reference-date", "2026-09-01", "--as-of", "2026-09-01"]
+    assert main(["load-core", *common], stop=False) == 0
+    assert main(["load-satellites", *common], stop=False) == 0
+    assert main(["publish", "--feed", "DIRECT", *common], stop=False) == 0
+    printed = capsys.readouterr().out
+    assert "member_benefit_plan_span" in printed
+    spans = sinks.read_partition(spark, root, "member_benefit_plan_span", REF, "DIRECT")
+    assert spans.count() == jobs.population_direct_only(spark, small_dir).count()
