@@ -147,7 +147,9 @@ def run_concurrently(tasks: dict[str, Callable[[], object]],
 
 def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: dt.date) -> None:
     """Empty every satellite and the reference date's published partitions of every feed."""
-    targets = {wh.conformed(table): df.schema for table, df in model.satellites().items()}
+    # A written table keeps its own schema (with lineage); an unwritten one gets the builder's.
+    targets = {wh.conformed(table): (wh.read(table).schema if wh.has(table) else df.schema)
+               for table, df in model.satellites().items()}
     if wh.has(PROFILE_TABLE):
         targets[wh.conformed(PROFILE_TABLE)] = wh.read(PROFILE_TABLE).schema
     for table in PUBLISHED_TABLES:
@@ -327,7 +329,7 @@ def partition_counts(wh: Warehouse, reference_date: dt.date) -> DataFrame:
 
 def table_counts(wh: Warehouse, tables: tuple[str, ...]) -> DataFrame:
     """Rows of written conformed tables, read back from the files."""
-    return Q.count_rows({t: wh.read(t).select("insert_batch_id") for t in tables})
+    return Q.count_rows({t: wh.read(t) for t in tables})
 
 
 def feed_reconciliation(wh: Warehouse, reference_date: dt.date) -> DataFrame:

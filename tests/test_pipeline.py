@@ -233,3 +233,16 @@ def test_command_line_runs_a_publish(spark, small_dir, tmp_path, capsys):
     assert "member_benefit_plan_span" in printed
     spans = sinks.read_partition(spark, root, "member_benefit_plan_span", REF, "DIRECT")
     assert spans.count() == jobs.population_direct_only(spark, small_dir).count()
+
+
+def test_core_reload_clears_dependents(spark, small_dir):
+    wh = PL.fresh_warehouse(spark)
+    PL.load_core_into(wh, small_dir)
+    PL.load_satellites_into(wh, small_dir)
+    PL.publish_into(wh, small_dir, "ALL")
+    PL.load_core_into(wh, small_dir)
+    counts = {r.table_name: r.rows for r in PL.table_counts(wh, PL.SATELLITE_TABLES).collect()}
+    assert set(counts.values()) == {0}
+    assert "insert_batch_id" in wh.read("enrollment_address").columns
+    assert PL.partition_counts(wh, REF).count() == 0
+    assert wh.read(PL.PROFILE_TABLE).count() == 0
