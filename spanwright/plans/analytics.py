@@ -144,6 +144,15 @@ def fit_risk_model(model: EnrollmentModel, reference_date: dt.date) -> PipelineM
     return risk_pipeline().fit(training_set(model.plan_span, model.member, reference_date))
 
 
+def save_risk_model(fitted: PipelineModel, path: str) -> None:
+    """Keep a fitted model so later runs can score without training."""
+    fitted.write().overwrite().save(path)
+
+
+def load_risk_model(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
 def held_out_auc(model: EnrollmentModel, reference_date: dt.date, folds: int = 5) -> float:
     """Area under the ROC curve on members held out of training (by hash of member id)."""
     data = training_set(model.plan_span, model.member, reference_date)

@@ -148,3 +148,14 @@ def test_periods_split_a_hot_member_across_chunks(spark):
         got = sorted((tuple(r) for r in merge_periods(df, "m", "s", "e", chunks=chunks).collect()),
                      key=lambda t: (t[0], t[1]))
         assert got == expected, chunks
+
+
+def test_risk_model_round_trip(spark, small_dir, tmp_path):
+    model = jobs.model_at(spark, small_dir)
+    fitted = AN.fit_risk_model(model, AN.DEFAULT_DATE)
+    path = str(tmp_path / "risk-model")
+    AN.save_risk_model(fitted, path)
+    loaded = AN.load_risk_model(path)
+    first = AN.score_open_spans(model, fitted, AN.DEFAULT_DATE)
+    again = AN.score_open_spans(model, loaded, AN.DEFAULT_DATE)
+    assert diff(spark_rows(first), spark_rows(again)) is None
