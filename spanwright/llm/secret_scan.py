@@ -62,7 +62,8 @@ def shape(token: str) -> int:
 
 
 def neighbour(token: str) -> int:
-    """What a token says about the one next to it."""
+    """What a token says about the one next to it, whatever signs trail it."""
+    token = token.rstrip("!?#$%&*\"'") or token
     if _KEYWORD.search(token):
         return 1 + (token[-1] in ":=")
     return 3 if token in ("=", ":", ":=", "=>") else 4 if not _CORE.search(token) else 5
