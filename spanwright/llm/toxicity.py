@@ -31,8 +31,8 @@ SAMPLE = 1500
 BUCKETS = 1 << 17
 SIZE = 8
 NGRAMS = (4, 5)
-EPOCHS = 6
-BATCH = 64
+EPOCHS = 5
+BATCH = 16
 RATE = 1.0
 # N-grams of fewer sampled documents carry no weight: they would only learn label noise.
 SEEN = 8
