@@ -80,8 +80,8 @@ def not_in_list(c: ColumnOrName, csv: str | None) -> Column | None:
 
 
 def flag_on(flag: str | None) -> bool:
-    """An exclusion flag is on when ``Y`` or NULL (a NULL flag never lets a row through)."""
-    return flag is None or flag == "Y"
+    """An exclusion flag is on when ``Y`` in either case or NULL (a NULL flag never lets a row through)."""
+    return flag is None or flag.upper() == "Y"
 
 
 def starts_with(c: ColumnOrName, prefix: str) -> Column:

@@ -18,16 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, entity: str, value: str,
-                         max_rounds: int = 200) -> DataFrame:
+# Parts into which the entities of one value are split.
+PARTS = 64
+
+
+def connected_components(edges: DataFrame, entity: str, value: str) -> DataFrame:
     """``(entity, component)`` where ``component`` is the smallest entity of its component.
 
     ``edges`` holds one row per (entity, value) link; repeated links are harmless.
     """
     links = edges.select(F.col(entity).alias("e"), F.col(value).alias("v")).distinct()
-    links = links.checkpoint()
+    # A value that many entities share is split into parts by entity, which are linked
+    # to each other through one entity each: no value keeps more than a part's rows.
+    part = F.pmod(F.xxhash64("e"), F.lit(PARTS))
+    parts = links.withColumn("part", part)
+    bridges = parts.groupBy("v", "part").agg(F.min("e").alias("e")).select(
+        "e", F.struct(F.lit(PARTS).alias("part"), F.col("v").alias("v")).alias("v"))
+    links = parts.select("e", F.struct(F.col("part").cast("int").alias("part"), "v").alias("v")).unionByName(
+        bridges).checkpoint()
     labels = links.select("e").distinct().withColumn("label", F.col("e"))
-    for _ in range(max_rounds):
+    while True:
         by_value = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
         proposed = links.join(by_value, "v").groupBy("e").agg(F.min("vlabel").alias("new"))
         updated = labels.join(proposed, "e", "left").select(
@@ -44,6 +54,4 @@ def connected_components(edges: DataFrame, entity: str, value: str,
         labels = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))

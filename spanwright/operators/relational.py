@@ -132,3 +132,15 @@ def stack_columns(df: DataFrame, table: str, columns: Sequence[str],
     """Turn date columns into ``(source_table, column_name, value)`` rows, keeping NULLs."""
     out = df.select(*columns).unpivot([], list(columns), "column_name", value)
     return out.select(F.lit(table).alias("source_table"), "column_name", value)
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str,
+                  parts: int = 16) -> DataFrame:
+    """Left join on ``key`` that splits the rows of every key into ``parts`` by a hash.
+
+    For lookups with few rows per key under keys that a large share of ``rows``
+    may hold; each lookup row is repeated once per part.
+    """
+    split = rows.withColumn("__part", F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    repeated = lookup.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return split.join(repeated, [key, "__part"], "left").drop("__part")

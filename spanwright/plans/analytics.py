@@ -140,8 +140,18 @@ def risk_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def past_examples(model: EnrollmentModel, reference_date: dt.date) -> DataFrame:
+    """The training set with members as they were known on the training date.
+
+    Written once to the checkpoint folder, since fitting reads it many times.
+    """
+    at = C.lookback_from(reference_date, TRAINING_OFFSET_MONTHS, "MONTH")
+    then = EnrollmentModel(model.sources, at, at)
+    return training_set(then.plan_span, then.member, reference_date).checkpoint()
+
+
 def fit_risk_model(model: EnrollmentModel, reference_date: dt.date) -> PipelineModel:
-    return risk_pipeline().fit(training_set(model.plan_span, model.member, reference_date))
+    return risk_pipeline().fit(past_examples(model, reference_date))
 
 
 def save_risk_model(fitted: PipelineModel, path: str) -> None:
@@ -155,7 +165,7 @@ def load_risk_model(path: str) -> PipelineModel:
 
 def held_out_auc(model: EnrollmentModel, reference_date: dt.date, folds: int = 5) -> float:
     """Area under the ROC curve on members held out of training (by hash of member id)."""
-    data = training_set(model.plan_span, model.member, reference_date)
+    data = past_examples(model, reference_date)
     fold = F.pmod(F.xxhash64("member_identifier"), F.lit(folds))
     train, test = data.filter(fold != 0), data.filter(fold == 0)
     fitted = risk_pipeline().fit(train)
@@ -169,7 +179,7 @@ def score_open_spans(model: EnrollmentModel, fitted: PipelineModel,
         (F.col("member_benefit_plan_start_date") <= C.date_lit(reference_date))
         & (F.col("member_benefit_plan_end_date").isNull()
            | (F.col("member_benefit_plan_end_date") > C.date_lit(reference_date))))
-    features = span_features(spans, model.member, reference_date)
+    features = span_features(spans, model.member, reference_date).checkpoint()
     scored = fitted.transform(features)
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(*E.SPAN_KEY, "tenure_days", prob.alias("risk_score"))

@@ -29,7 +29,7 @@ RUN_EVENT_SCHEMA = (
     "event_seq bigint")
 
 RUNNING, SUCCEEDED, FAILED, ABANDONED = "RUNNING", "SUCCEEDED", "FAILED", "ABANDONED"
-ABANDON_REASON = "No completion recorded. Session terminated."
+ABANDON_REASON = "Still running past the stale limit; taken as interrupted."
 REASON_WIDTH = 400
 
 

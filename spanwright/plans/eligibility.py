@@ -147,6 +147,7 @@ def direct_members_rule(setting: str | None) -> Column:
     has_pcp = F.col("has_real_pcp").isNotNull()
     real = F.coalesce(F.col("has_real_pcp"), F.lit(False))
     pseudo = F.coalesce(F.col("has_pseudo_pcp"), F.lit(False))
+    setting = (setting or "").upper()
     if setting == "Y":
         return F.lit(True)
     if setting == "N":
@@ -215,7 +216,7 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
             not_wellrec = not_wellrec | P.in_list("county_2char", feed.wellrec_county_exception)
         conditions.append(F.coalesce(not_wellrec, F.lit(False)))
 
-    if feed.include_direct_members_flag != "Y":
+    if (feed.include_direct_members_flag or "").upper() != "Y":
         pop = pop.join(pcp_presence(model.provider), "member_identifier", "left")
         conditions.append(direct_members_rule(feed.include_direct_members_flag))
 
@@ -227,13 +228,13 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
     # Per member, plan and published start only the latest span and the provider
     # row with the latest end survive, so both sides are reduced first and the
     # join emits at most (plans of the member) rows per provider start.
-    date_source = feed.eligibility_date_source
+    date_source = None if feed.eligibility_date_source is None else feed.eligibility_date_source.upper()
     uses_plan_dates = date_source == settings.DATE_SOURCE_PLAN
     scoped = feed.capitation_network_scope is not None or feed.capitation_supplier_scope is not None
     src_start, src_end = F.col("__src_start"), F.col("__src_end")
     if not uses_plan_dates or scoped:
         sources = model.provider.filter(
-            C.fold("provider_relationship") == F.lit((date_source or "").upper())).filter(
+            C.fold("provider_relationship") == F.lit(date_source)).filter(
             P.all_of(P.in_list("supplier_network_identifier", feed.capitation_network_scope),
                      P.in_list("supplier_identifier", feed.capitation_supplier_scope))).select(
             "member_identifier",
@@ -256,7 +257,7 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
         pop = latest.join(dated, "member_identifier", "inner" if scoped else "left")
         pop = pop.withColumns({"pub_start_date": src_start, "pub_end_date": src_end})
 
-    if feed.span_policy == settings.SPAN_POLICY_MOST_RECENT:
+    if (feed.span_policy or "").upper() == settings.SPAN_POLICY_MOST_RECENT:
         rn = Window.partitionBy("member_identifier").orderBy(
             F.col("member_benefit_plan_start_date").desc(), F.col("benefit_plan_identifier").asc(),
             src_start.desc_nulls_last(), src_end.desc_nulls_last())

@@ -359,13 +359,12 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
                    location: DataFrame, practice: DataFrame, as_of: dt.date) -> DataFrame:
     """Current provider assignments with supplier details and the practice address.
 
-    The pick happens before the supplier lookup, so the placeholder supplier
-    that many assignments share is joined once per surviving assignment; the
-    supplier side is unique per key, and adaptive execution splits a skewed
-    supplier partition.
+    Many assignments share one placeholder supplier or location.  Both lookups
+    spread the assignments of a key over several tasks and repeat the small side
+    in each, so no such key ends up in one task.
     """
     rows = _scoped(provider, members).filter(
-        P.is_current("member_provider_current_flag")
+        (F.upper("member_provider_current_flag") == "Y")
         & F.col("member_provider_effective_date").isNotNull())
     staged = rows.select(
         member_id().alias("member_identifier"),
@@ -386,7 +385,7 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
     picked = picked.drop("member_provider_oid")
 
     suppliers = live_suppliers(supplier, as_of).withColumnRenamed("supplier_hcc_id", "__supplier")
-    out = picked.join(suppliers, "__supplier", "left")
+    out = R.spread_lookup(picked, suppliers, "__supplier", "member_identifier")
 
     addresses = live_locations(location, as_of).join(practice, "supplier_loc_hist_fact_key", "inner")
     addresses = addresses.select(
@@ -397,7 +396,7 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
         F.col("state_code").alias("provider_state_code"),
         F.col("zip_code").alias("provider_zip_code"),
     )
-    out = out.join(addresses, "__location", "left")
+    out = R.spread_lookup(out, addresses, "__location", "member_identifier")
     return out.drop("__supplier", "__location")
 
 

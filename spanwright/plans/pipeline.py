@@ -32,7 +32,7 @@ from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.settings import FeedConfig
 from spanwright.sources import sinks
 from spanwright.sources.literal import empty_frame, literal_frame
-from spanwright.sources.tables import SOURCE_SCHEMAS, Sources, table_path
+from spanwright.sources.tables import Sources
 
 CORE_TABLES = ("enrollment_hcp", "enrollment_member", "enrollment_benefit_plan_span")
 SATELLITE_TABLES = ("enrollment_address", "enrollment_language", "enrollment_ethnicity",
@@ -48,6 +48,9 @@ REPORTED_SATELLITES = ("enrollment_address", "enrollment_language", "enrollment_
                        "enrollment_provider", "enrollment_member_attribute",
                        "enrollment_compliance_program", "enrollment_other_insurance")
 
+# The month before the default reference date.
+PREVIOUS_DATE = dt.date(2026, 8, 1)
+
 FEED_SCHEMA = (
     "feed_code string, active_flag string, span_policy string, eligibility_date_source string, "
     "eligibility_timeframe_count int, eligibility_timeframe_qualifier string, "
@@ -86,13 +89,17 @@ class Warehouse:
         return sinks.table_location(self.root, sinks.CONFIG, "publication_feed")
 
     def feeds(self) -> DataFrame:
-        """The feed configuration table; seeded with the standard feeds when absent."""
+        """The feed configuration table, or the standard feeds while there is none."""
+        if sinks.exists(self.spark, self.feeds_path):
+            return self.spark.read.schema(FEED_SCHEMA).parquet(self.feeds_path)
+        rows = [tuple(getattr(f, c) for c in FeedConfig.column_names())
+                for f in settings.standard_feeds()]
+        return literal_frame(self.spark, rows, FEED_SCHEMA)
+
+    def seed_feeds(self) -> None:
+        """Write the standard feeds as the configuration table where there is none."""
         if not sinks.exists(self.spark, self.feeds_path):
-            rows = [tuple(getattr(f, c) for c in FeedConfig.column_names())
-                    for f in settings.standard_feeds()]
-            literal_frame(self.spark, rows, FEED_SCHEMA).coalesce(1).write.mode(
-                "overwrite").parquet(self.feeds_path)
-        return self.spark.read.schema(FEED_SCHEMA).parquet(self.feeds_path)
+            self.feeds().coalesce(1).write.parquet(self.feeds_path)
 
     def log(self, clock=dt.datetime.now) -> A.RunLog:
         return A.RunLog(self.spark, self.root, clock)
@@ -103,13 +110,13 @@ def read_feed(feeds: DataFrame, feed_code: str, active_only: bool = True) -> Fee
     rows = feeds.filter(F.col("feed_code") == feed_code).limit(2).collect()
     Q.require(not rows, 50001)
     row = rows[0]
-    Q.require(active_only and row.active_flag != "Y", 50020)
+    Q.require(active_only and (row.active_flag or "").upper() != "Y", 50020)
     return FeedConfig.from_row(row)
 
 
 def active_feeds(feeds: DataFrame) -> list[FeedConfig]:
     """Settings of every active feed (the configuration table is small)."""
-    return [FeedConfig.from_row(r) for r in feeds.filter(F.col("active_flag") == "Y")
+    return [FeedConfig.from_row(r) for r in feeds.filter(F.upper("active_flag") == "Y")
             .orderBy("feed_code").collect()]
 
 
@@ -164,12 +171,6 @@ def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: d
                       for path, schema in targets.items()})
 
 
-def size_for_extracts(spark: SparkSession, location: str) -> int:
-    """Size shuffle partitions to the extracts when the session left the default."""
-    paths = [table_path(location, t) for t in SOURCE_SCHEMAS]
-    return S.size_shuffle_partitions(spark, S.input_bytes(spark, paths))
-
-
 def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAULT_DATE,
                    feed_code: str = "ALL", as_of: dt.date | None = None,
                    stale_hours: int = settings.STALE_HOURS, row_limit: int = 0,
@@ -178,11 +179,12 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
     as_of = as_of or reference_date
     Q.require(not Q.reference_date_ok(reference_date), 50002)
     read_feed(wh.feeds(), feed_code, active_only=False)
-    size_for_extracts(wh.spark, location)
-    log = wh.log(clock)
-    log.expire_stale(stale_hours)
     model = EnrollmentModel(Sources(wh.spark, location), as_of, as_of, row_limit)
     Q.require(model.staged_members.isEmpty(), 50003)
+    # Every check has passed: from here on the load writes.
+    wh.seed_feeds()
+    log = wh.log(clock)
+    log.expire_stale(stale_hours)
     clear_dependents_of(wh, model, reference_date)
     counts: dict[str, int] = {}
     with log.batch():
@@ -472,11 +474,11 @@ def audit_load(spark: SparkSession, location: str) -> DataFrame:
 
 
 def volume_drift(spark: SparkSession, location: str) -> DataFrame:
-    """A trial core load, then a full one; each run with its previous success and change."""
+    """Loads of two successive months; each run with its previous success and change."""
     wh = fresh_warehouse(spark)
-    load_core_into(wh, location, row_limit=1000)
-    load_satellites_into(wh, location)
-    load_core_into(wh, location)
+    for month in (PREVIOUS_DATE, DEFAULT_DATE):
+        load_core_into(wh, location, month)
+        load_satellites_into(wh, location, month)
     runs = A.with_volume_drift(wh.log().runs())
     return runs.select("run_identifier", "entity_name", "status_code", "rows_loaded_count",
                        "rows_previous_run_count", "pct_change").orderBy("run_identifier")

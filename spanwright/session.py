@@ -11,7 +11,6 @@ setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 
@@ -37,7 +36,9 @@ def build_session(master: str | None = None, app_name: str = "spanwright",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings the jobs expect.
 
-    On a cluster leave ``master`` as None so the launcher decides.
+    On a cluster leave ``master`` as None so the launcher decides.  Every stage
+    uses the same ``shuffle_partitions``: choose about one for each GiB of
+    extracts; adaptive execution merges those that stay small.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -97,43 +98,3 @@ def warehouse_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint folder for one run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-# Bytes of input per shuffle partition when a session has not chosen a count, and a ceiling:
-# jobs project a few columns and filter early, so shuffled data is far below the input, and
-# map tasks times reduce partitions bounds the number of shuffle blocks.
-TARGET_PARTITION_BYTES = 1024 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 32768
-SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
-
-
-def input_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """On-disk size of the given files or folders (a metadata call, no data is read)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        if fs.exists(hpath):
-            total += fs.getContentSummary(hpath).getLength()
-    return total
-
-
-def size_shuffle_partitions(spark: SparkSession, total_bytes: int) -> int:
-    """Size shuffle partitions to the input when the session still has Spark's default.
-
-    One partition per ``TARGET_PARTITION_BYTES`` of input keeps shuffle blocks
-    within executor memory at any scale; adaptive execution coalesces the small
-    ones.  A count the session chose itself is left alone.
-    """
-    current = spark.conf.get("spark.sql.shuffle.partitions")
-    if current != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
-        return int(current)
-    wanted = min(MAX_SHUFFLE_PARTITIONS,
-                 max(spark.sparkContext.defaultParallelism,
-                     math.ceil(total_bytes / TARGET_PARTITION_BYTES)))
-    if wanted > int(current):
-        spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
-        return wanted
-    return int(current)

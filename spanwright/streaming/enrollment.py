@@ -47,12 +47,11 @@ COMPACT_EVERY = 20
 
 def read_stream(spark: SparkSession, location: str, table: str,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one extract (``<table>*.parquet``) from a folder."""
-    reader = (spark.readStream.schema(source_schema(table))
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    """Stream one extract from a folder: ``<table>*.parquet``, each a file or a folder of files."""
+    reader = spark.readStream.schema(source_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)
+    return reader.parquet(f"{location}/{table}*.parquet")
 
 
 def _run(df: DataFrame, writer, checkpoint: str, name: str, mode: str = "update") -> StreamingQuery:

@@ -80,16 +80,15 @@ def test_whole_number_reads(spark):
     assert got == [12, 7, 0, None, None, None]
 
 
-def test_shuffle_partitions_follow_input_only_when_unset(spark):
-    from spanwright import session as S
-
-    chosen = spark.conf.get("spark.sql.shuffle.partitions")
-    assert S.size_shuffle_partitions(spark, 100 * 1024 ** 4) == int(chosen)
-    spark.conf.set("spark.sql.shuffle.partitions", S.SPARK_DEFAULT_SHUFFLE_PARTITIONS)
-    try:
-        assert S.size_shuffle_partitions(spark, 100 * 1024 ** 4) == S.MAX_SHUFFLE_PARTITIONS
-        spark.conf.set("spark.sql.shuffle.partitions", S.SPARK_DEFAULT_SHUFFLE_PARTITIONS)
-        assert S.size_shuffle_partitions(spark, 50 * 1024 ** 3) == 200
-        assert S.size_shuffle_partitions(spark, 400 * 1024 ** 3) == 400
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", chosen)
+def test_spread_lookup_equals_left_join_and_splits_a_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from spanwright.operators import relational as R
+
+    rows = spark.range(3000).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    lookup = spark.createDataFrame([("hot", 1), ("1", 2)], "k string, v int")
+    got = R.spread_lookup(rows, lookup, "k", "id")
+    assert sorted(got.select("id", "v").collect()) == sorted(rows.join(lookup, "k", "left").select("id", "v").collect())
+    parts = rows.filter("k = 'hot'").groupBy(F.pmod(F.xxhash64("id"), F.lit(16))).count()
+    assert parts.agg(F.max("count")).first()[0] < 150

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 
 from compare import diff, duck_rows, spark_rows
 from spanwright.plans import oracle as O
-from spanwright.plans import jobs
+from spanwright.plans import jobs, streams
 from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.streaming import enrollment as ST
 
@@ -86,3 +86,14 @@ def test_sentinel_counts_count_repeated_rows(spark, small_dir):
     con.execute(f"CREATE VIEW plan_selection AS SELECT * FROM read_parquet('{files}/*.parquet')")
     expected = duck_rows(con, O.STREAM_SENTINEL_COUNTS)
     assert diff(spark_rows(result), expected) is None
+
+
+def test_streams_read_extracts_that_are_folders(spark, small_dir, tmp_path):
+    """An extract written by Spark is a folder of files; every stream equals its batch result."""
+    for table in ("member_version", "plan_selection", "county_xwalk"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(
+            str(tmp_path / f"{table}.parquet"))
+    for job in (streams.stream_member_snapshot, streams.stream_plan_span_upsert, streams.stream_sentinel_counts):
+        folder, files = job(spark, str(tmp_path)), job(spark, small_dir)
+        assert folder.count() > 0
+        assert sorted(map(str, folder.collect())) == sorted(map(str, files.collect()))
