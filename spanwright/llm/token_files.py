@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -44,11 +45,19 @@ class ByteEncoder:
     def __init__(self, file: str) -> None:
         self.library = Tokenizer.from_str(file)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.words = Memo(self._whole)
+        self.pieces = Memo(self._piece)
+        self.words = Memo(self._word)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.library.model.tokenize(piece)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word from its pieces, which words with other signs around them share."""
+        return b"".join([self.pieces[p] for p, _ in self.library.pre_tokenizer.pre_tokenize_str(word)])
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as packed 32-bit little-endian integers."""
         if "\0" in text or _UNUSUAL.search(text) or any(s in text for s in self.special):
