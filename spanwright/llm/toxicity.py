@@ -31,7 +31,8 @@ SAMPLE = 1500
 BUCKETS = 1 << 17
 SIZE = 8
 NGRAMS = (4, 5)
-EPOCHS = 5
+# Small samples are read more often, so that every fit makes as many steps.
+STEPS = 1000
 BATCH = 16
 RATE = 1.0
 # N-grams of fewer sampled documents carry no weight: they would only learn label noise.
@@ -70,8 +71,9 @@ def fit(samples: list[tuple[int, str]], seed: int = 7) -> tuple[np.ndarray, floa
     vectors = rng.normal(0, 0.1, (BUCKETS, SIZE)) * (seen >= SEEN)[:, None]
     top, bias = rng.normal(0, 0.1, (SIZE, 2)), np.zeros(2)
     squares, top_squares, bias_squares = np.full(BUCKETS, 1e-8), np.full(top.shape, 1e-8), np.full(2, 1e-8)
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(len(bags)), max(1, len(bags) // BATCH)):
+    batches = max(1, len(bags) // BATCH)
+    for _ in range(STEPS // batches + 1):
+        for batch in np.array_split(rng.permutation(len(bags)), batches):
             rows = [bags[i] for i in batch]
             sizes = [len(b) for (b, _), _ in rows]
             if not sum(sizes):

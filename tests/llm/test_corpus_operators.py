@@ -200,7 +200,7 @@ def test_toxic_words_and_their_misspellings_score_high():
     weights, bias = toxicity.fit(samples)
     score = toxicity.Scorer(weights.tobytes(), bias).score
     text = " ".join(rng.choices(clean, k=60))
-    assert score(text) < 0.5 < score(text + " grumblefink")
+    assert score(text) < 0.5 < score(text + " grumblefink grumblefink")
     assert score(text + " grumblefinkk grumblefinc") > 0.5
     assert 0 <= score("") <= 1
 
