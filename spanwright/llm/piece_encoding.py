@@ -22,12 +22,13 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
+from string import punctuation
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class PieceEncoder:
                 library.piece_to_id("<0x0A>")):
             raise ValueError("the model needs a leading space and byte pieces")
         self.text: list[str] = []
+        self.size: list[int] = []
         self.score: dict[str, tuple[float, int]] = {}
         self.bytes_of: list[bytes] = []
         self.byte_ids = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -60,6 +62,7 @@ class PieceEncoder:
         for i in range(library.get_piece_size()):
             piece = library.id_to_piece(i)
             self.text.append(piece)
+            self.size.append(len(piece))
             if library.is_byte(i):
                 self.bytes_of.append(bytes([int(piece[3:5], 16)]))
             elif library.is_control(i):
@@ -69,10 +72,15 @@ class PieceEncoder:
             else:
                 self.bytes_of.append(piece.replace(SPACE, " ").encode())
                 self.score[piece] = (library.get_score(i), i)
-                automaton.add_word(piece, (i, len(piece)))
+                automaton.add_word(piece, (i, len(piece) - 1))
+        # Per piece, the next shorter piece it starts with; -1 for none.
+        self.shorter = [next((self.score[start][1] for n in range(len(piece) - 1, 0, -1)
+                              if (start := piece[:n]) in self.score), -1) for piece in self.text]
         automaton.make_automaton()
         self.automaton = automaton
         self.letters = {p for p in self.score if len(p) == 1}
+        # Neighbouring characters inside a piece; no token spans the gap between any others.
+        self.joined = {piece[i:i + 2] for piece in self.score for i in range(len(piece) - 1)}
         self.compatible = Memo(self._compatible, 1_000_000)
         self.words = Memo(self._encode_segment)
 
@@ -90,42 +98,45 @@ class PieceEncoder:
 
     def _compatible(self, pair: tuple[int, int]) -> bool:
         left, right = self.text[pair[0]], self.text[pair[1]]
+        if left + right in self.score:
+            return False  # merging would go on
         return self.merged(left + right) == [left, right]
 
     def _encode_known(self, text: str) -> list[int]:
         """Token ids of a text whose characters are all in the vocabulary."""
-        found: list[list[tuple[int, int]]] = [[] for _ in text]
-        for end, (piece, size) in self.automaton.iter(text):
-            found[end - size + 1].append((size, piece))  # by ascending end: longest last
-        size = len(text)
+        longest = [-1] * len(text)
+        for end, (piece, before) in self.automaton.iter(text):
+            longest[end - before] = piece  # by ascending end: the longest comes last
+        sizes, shorter, compatible = self.size, self.shorter, self.compatible
         tokens: list[int] = []
-        tried: list[int] = []  # per token, how many of its position's pieces are left to try
-        failed = 0
-        at, left = 0, len(found[0])
-        while at < size:
-            before = tokens[-1] if tokens else -1
-            while left:
-                left -= 1
-                length, piece = found[at][left]
-                if not failed >> (at + length) & 1 and (
-                        before < 0 or self.compatible[before, piece]):
-                    tokens.append(piece)
-                    tried.append(left)
-                    at += length
-                    left = len(found[at]) if at < size else 0
-                    break
-            else:
+        failed = at = 0
+        piece = longest[0]
+        while True:
+            after = at + sizes[piece]
+            if not failed >> after & 1 and (not tokens or compatible[tokens[-1], piece]):
+                tokens.append(piece)
+                if after == len(text):
+                    return tokens
+                at, piece = after, longest[after]
+                continue
+            piece = shorter[piece]
+            while piece < 0:
                 failed |= 1 << at
-                at -= len(self.text[tokens.pop()])
-                left = tried.pop()
-        return tokens
+                last = tokens.pop()
+                at -= sizes[last]
+                piece = shorter[last]
 
     def _encode_segment(self, segment: str) -> bytes:
+        word = segment.rstrip(punctuation)
+        if word and word != segment and segment[len(word) - 1:len(word) + 1] not in self.joined:
+            return self.words[word] + self.words[segment[len(word):]]
+        if self.letters.issuperset(segment):
+            return array("i", self._encode_known(segment)).tobytes()
         ids: list[int] = []
         for known, group in groupby(segment, self.letters.__contains__):
             part = "".join(group)
             ids += self._encode_known(part) if known else [self.byte_ids[b] for b in part.encode()]
-        return np.array(ids, "<i4").tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as packed 32-bit little-endian integers."""
@@ -167,7 +178,9 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = encoder(model).decode
         for batch in batches:
-            texts = [make(row or ()) for row in batch.column(ids).to_pylist()]
+            lists = batch.column(ids)
+            at, values = lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False).tolist()
+            texts = [make(values[a:b]) for a, b in pairwise(at)]
             yield batch.append_column(text, pa.array(texts, pa.string()))
 
     schema = T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())])
