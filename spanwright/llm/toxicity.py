@@ -14,6 +14,7 @@ A null or empty text scores what the classifier gives an empty average.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from functools import lru_cache
@@ -40,11 +41,11 @@ SEEN = 8
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def subwords(word: str) -> np.ndarray:
+def subwords(word: str) -> set[int]:
     """Buckets of a word and of its character n-grams."""
     marked = f"<{word}>"
     grams = {marked} | {marked[i:i + n] for n in NGRAMS for i in range(len(marked) - n + 1)}
-    return np.array(sorted({xxhash.xxh3_64_intdigest(g) % BUCKETS for g in grams}), np.int64)
+    return {xxhash.xxh3_64_intdigest(g) % BUCKETS for g in grams}
 
 
 def _bag(text: str, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +62,7 @@ def _bag(text: str, memo: Memo) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(samples: list[tuple[int, str]], seed: int = 7) -> tuple[np.ndarray, float]:
     """Score weight of every bucket and the bias, learned from (label, text) pairs."""
-    memo = Memo(subwords)
+    memo = Memo(lambda word: np.array(sorted(subwords(word)), np.int64))
     bags = [(_bag(text, memo), int(label)) for label, text in samples]
     seen = np.zeros(BUCKETS, np.int64)
     for (buckets, _), _ in bags:
@@ -104,8 +105,12 @@ class Scorer:
     """Scores texts with a fitted model; a word's share is looked up once known."""
 
     def __init__(self, weights: bytes, bias: float) -> None:
-        self.weights, self.bias = np.frombuffer(weights, np.float32), bias
-        self.words = Memo(lambda w: float(self.weights[subwords(w.lower())].mean()))
+        self.weights, self.bias = np.frombuffer(weights, np.float32).tolist(), bias
+        self.words = Memo(self._word)
+
+    def _word(self, word: str) -> float:
+        buckets = subwords(word.lower())
+        return math.fsum(map(self.weights.__getitem__, buckets)) / len(buckets)
 
     def score(self, text: str) -> float:
         words = _WORD.findall(text)
