@@ -165,9 +165,9 @@ def decode(c: ColumnOrName, mapping: Mapping[str, str], default=None) -> Column:
 
 
 def preference_rank(c: ColumnOrName, preference: Iterable[str]) -> Column:
-    """Position of a value in a preference list (1-based); unlisted values last."""
-    c = col(c)
-    items = list(preference)
+    """Position of a value in a preference list (1-based, case-blind); unlisted values last."""
+    c = F.lower(col(c))
+    items = [value.lower() for value in preference]
     out = None
     for i, value in enumerate(items, start=1):
         out = F.when(c == value, F.lit(i)) if out is None else out.when(c == value, F.lit(i))

@@ -31,11 +31,12 @@ def pcp_rows(provider: DataFrame) -> DataFrame:
 
 
 def primary_pcp(provider: DataFrame) -> DataFrame:
-    """One PCP row per member: latest effective date, highest version key, smallest supplier."""
+    """One PCP row per member: latest effective date, highest version key, smallest supplier and location."""
     return R.keep_first(pcp_rows(provider), ["member_identifier"], [
         F.col("effective_date").desc_nulls_last(),
         F.col("source_member_version_key").desc_nulls_last(),
-        F.col("supplier_identifier").asc_nulls_first()])
+        F.col("supplier_identifier").asc_nulls_first(),
+        F.col("supplier_location_identifier").asc_nulls_first()])
 
 
 def _is_pseudo(location: Column) -> Column:

@@ -345,7 +345,9 @@ def live_suppliers(supplier: DataFrame, as_of: dt.date) -> DataFrame:
 
 def live_locations(location: DataFrame, as_of: dt.date) -> DataFrame:
     """One live, unexpired location version per location id: earliest expiry (NULL last), smallest key."""
-    rows = location.filter(P.not_deleted() & P.unexpired("version_exp_date", as_of, null_is_open=True))
+    rows = location.filter(P.not_deleted() & P.unexpired(
+        "version_exp_date", as_of, null_is_open=True)).withColumn(
+        "supplier_location_hcc_id", F.trim("supplier_location_hcc_id"))
     return R.keep_first(rows, ["supplier_location_hcc_id"], [
         F.col("version_exp_date").asc_nulls_last(),
         F.col("supplier_loc_hist_fact_key").asc_nulls_first(),

@@ -229,6 +229,23 @@ def member_primary_pcp(spark: SparkSession, location: str) -> DataFrame:
     return pcp.select("member_identifier", "pcp_organisation_name", "pcp_npi", "pcp_phone_number")
 
 
+def member_pcp_practice_address(spark: SparkSession, location: str) -> DataFrame:
+    """Practice address of each member's primary care provider; NULL columns without one."""
+    pcp = PB.primary_pcp_details(model_at(spark, location).provider)
+    return pcp.select("member_identifier", "pcp_address_line_1_text", "pcp_address_line_2_text",
+                      "pcp_city_name", "pcp_state_code", "pcp_zip_code")
+
+
+def member_primary_ethnicity(spark: SparkSession, location: str) -> DataFrame:
+    """The published ethnicity of each member that has one."""
+    return PB.primary_ethnicity(model_at(spark, location).ethnicity)
+
+
+def member_published_phone(spark: SparkSession, location: str) -> DataFrame:
+    """The published phone number of each member, by preference of phone type."""
+    return PB.preferred_phone(model_at(spark, location).contact)
+
+
 def member_residential_mailing(spark: SparkSession, location: str) -> DataFrame:
     """Residential and mailing street address per snapshot member."""
     model = model_at(spark, location)

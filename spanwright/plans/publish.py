@@ -82,7 +82,7 @@ def primary_ethnicity(ethnicity: DataFrame) -> DataFrame:
     picked = R.keep_first(ethnicity, ["member_identifier"], [
         F.col("priority").asc_nulls_first(), F.col("ethnicity_code").asc()])
     return picked.select("member_identifier",
-                         C.clip("ethnicity_code", 10).alias("primary_ethnicity_code"))
+                         C.clip("ethnicity_code", 10).alias("primary_ethnicity_code"), "ethnicity_name")
 
 
 def preferred_phone(contact: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def preferred_phone(contact: DataFrame) -> DataFrame:
         C.preference_rank("phone_type_name", settings.PHONE_PREFERENCE),
         F.col("phone_type_name").asc()])
     return picked.select(
-        "member_identifier",
+        "member_identifier", "phone_type_name",
         C.clip(C.concat_strict("phone_area_code", "phone_number"), 20).alias("phone_number"))
 
 
@@ -167,9 +167,9 @@ def member_profile(model: EnrollmentModel) -> DataFrame:
     return (
         m.select("member_identifier", *MEMBER_DETAIL_COLUMNS)
         .join(EL.published_cin(model.identifier), "member_identifier", "left")
-        .join(primary_ethnicity(model.ethnicity), "member_identifier", "left")
+        .join(primary_ethnicity(model.ethnicity).drop("ethnicity_name"), "member_identifier", "left")
         .join(EL.residential_mailing(members, model.address), "member_identifier", "left")
-        .join(preferred_phone(model.contact), "member_identifier", "left")
+        .join(preferred_phone(model.contact).drop("phone_type_name"), "member_identifier", "left")
         .join(pcp, "member_identifier", "left")
         .join(EL.wellrec_scopes(m, model.hcp, model.compliance), "member_identifier", "left")
         .join(carrier_counts(member_other_insurance_top5(model.other_insurance)),

@@ -33,6 +33,9 @@ REFERENCE_SQL: dict[str, str] = {
     "wellrec_scope": O.WELLREC_SCOPES,
     "member_published_cin": O.PUBLISHED_CIN,
     "member_primary_pcp": O.PRIMARY_PCP,
+    "member_pcp_practice_address": O.PCP_PRACTICE_ADDRESS,
+    "member_primary_ethnicity": O.PRIMARY_ETHNICITY,
+    "member_published_phone": O.PUBLISHED_PHONE,
     "member_residential_mailing": O.RESIDENTIAL_MAILING,
     "language_x12_mapping": O.LANGUAGE_X12_MAPPING,
     "member_language_codes": O.MEMBER_LANGUAGE_CODES,
