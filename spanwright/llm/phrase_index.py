@@ -8,8 +8,8 @@ An item is searched by its windows of ``WINDOW`` (13) consecutive words, or as a
 whole when it is shorter.  In each shard a window starts from the position list
 of its rarest word; every further word's list, moved by the word's offset, is
 intersected with what is left, so most windows end at a word the shard lacks.
-What remains are exact phrases.  A window also counts as near when all its words
-stand within ``REACH`` words of an occurrence of the rarest one.
+What remains are exact phrases.  A document without the exact window is near it
+when all the window's words stand within ``REACH`` words of one of them.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters; A to
 Z are lower-cased.  Words are compared by 64-bit hashes.  Null texts have no
@@ -90,6 +90,8 @@ class _Shard:
         self.words = np.frombuffer(row["words"], "<u8")
         self.starts = np.append(np.frombuffer(row["starts"], "<i4"), len(row["positions"]) // 4)
         self.positions = np.frombuffer(row["positions"], "<i4")
+        self.sizes = np.frombuffer(row["sizes"], "<i4").astype(np.int64)
+        self.begins = np.cumsum(self.sizes + GAP) - self.sizes - GAP
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's place in the shard's dictionary and how often it occurs."""
@@ -112,17 +114,37 @@ class _Shard:
                 break
         return begins
 
-    def near(self, at: np.ndarray, rare_first: np.ndarray) -> bool:
-        """Whether all words stand close to an occurrence of the rarest."""
-        anchors = self.of(at[rare_first[0]])
-        for k in rare_first[1:]:
-            listed = self.of(at[k])
-            place = np.searchsorted(listed, anchors - REACH)
-            anchors = anchors[listed[np.minimum(place, len(listed) - 1)].astype(np.int64)
-                              - anchors <= REACH * np.where(place < len(listed), 1, -2)]
+    def _surrounded(self, anchors: np.ndarray, at: np.ndarray, reach: int) -> np.ndarray:
+        """The anchors that have every word within ``reach`` words."""
+        for k in at:
+            listed = self.of(k)
+            place = np.searchsorted(listed, anchors - reach)
+            anchors = anchors[(place < len(listed))
+                              & (listed[np.minimum(place, len(listed) - 1)] - anchors <= reach)]
             if not len(anchors):
-                return False
-        return True
+                break
+        return anchors
+
+    def documents(self, positions: np.ndarray) -> np.ndarray:
+        """The documents in which positions lie."""
+        return np.searchsorted(self.begins, positions, "right") - 1
+
+    def near(self, at: np.ndarray, rare_first: np.ndarray, known: set[int]) -> set[int]:
+        """Documents besides ``known`` in which one of the words has all others close to it."""
+        at, rarest = at[rare_first], self.of(at[rare_first[0]])
+        if known:
+            rarest = rarest[~np.isin(self.documents(rarest), list(known))]
+        # Around such a place the rarest word has all others within twice the reach.
+        rarest = self._surrounded(rarest, at[1:], 2 * REACH)
+        if not len(rarest):
+            return set()
+        around = []
+        for k in np.unique(at):
+            listed = self.of(k)
+            place = np.searchsorted(rarest, listed - REACH)
+            around.append(listed[(place < len(rarest))
+                                 & (rarest[np.minimum(place, len(rarest) - 1)] - listed <= REACH)])
+        return set(self.documents(self._surrounded(np.concatenate(around), at, REACH)).tolist())
 
 
 def _compiled(items: list) -> list[tuple[str | None, np.ndarray]]:
@@ -146,12 +168,13 @@ def _search_pass(index: DataFrame, items: list) -> DataFrame:
             for i in range(batch.num_rows):
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names if c != "keys"}
                 keys = batch.column("keys")[i].values
-                shard, sizes = _Shard(row), np.frombuffer(row["sizes"], "<i4").astype(np.int64)
-                begins = np.cumsum(sizes + GAP) - sizes - GAP
+                shard = _Shard(row)
+                sizes, begins = shard.sizes, shard.begins
                 change = np.zeros(int((sizes + GAP).sum()) + 1, np.int32)
                 exact: list[set] = [set() for _ in range(len(sizes))]
                 close: list[set] = [set() for _ in range(len(sizes))]
                 for item, windows in compiled:
+                    beside: set[int] = set()
                     at, counts = shard.find(windows.ravel())
                     at, counts = at.reshape(windows.shape), counts.reshape(windows.shape)
                     for w in np.flatnonzero(counts.min(axis=1) > 0):
@@ -159,11 +182,12 @@ def _search_pass(index: DataFrame, items: list) -> DataFrame:
                         found = shard.phrase(at[w], rare_first)
                         np.add.at(change, found, 1)
                         np.add.at(change, found + windows.shape[1], -1)
-                        for d in np.unique(np.searchsorted(begins, found, "right") - 1):
+                        holders = set(shard.documents(found).tolist())
+                        for d in holders:
                             exact[d].add(item)
-                        if not len(found) and shard.near(at[w], rare_first):
-                            anchor = shard.of(at[w][rare_first[0]])[:1]
-                            close[int(np.searchsorted(begins, anchor, "right")[0]) - 1].add(item)
+                        beside |= shard.near(at[w], rare_first, holders | beside)
+                    for d in beside:
+                        close[d].add(item)
                 inside = np.cumsum(change) > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
                 spans: list[list] = [[] for _ in range(len(sizes))]

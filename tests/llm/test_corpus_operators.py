@@ -124,6 +124,20 @@ def test_near_phrases_are_found(spark):
     assert (got[0]["items"], got[0].near_items, got[1].near_items) == ([], ["5"], [])
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_near_phrases_are_found_in_every_document(spark, partitions):
+    far = " q" * 30 + " "
+    texts = ["alpha" + " q" * 90 + " beta gamma", "x alpha y gamma z beta", "alpha beta gamma", "gamma beta alpha",
+             f"beta{far}alpha{far}gamma", f"alpha{far}beta{far}gamma", f"alpha{far}gamma{far}beta",
+             "alpha beta", "gamma", "beta beta gamma gamma alpha alpha alpha", "alpha beta gamma x gamma beta alpha"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(5, "alpha beta gamma")], "item_id long, text string")
+    index = phrase_index.build_index(rows.repartitionByRange(partitions, "doc_id"))
+    got = {r.key: r for r in phrase_index.search(index, items).collect()}
+    assert [d for d in got if got[d]["items"]] == [2, 10]
+    assert sorted(d for d in got if got[d].near_items) == [1, 3, 4, 5, 6, 9]
+
+
 def test_repeats_equal_brute_force(documents, texts, empty):
     seen, want = set(), {}
     for doc, text in texts.items():
