@@ -5,7 +5,9 @@ hexadecimal strings.  A conditional random field adds what they miss: it tags
 every white-space token as the beginning, inside or outside of a secret from
 the token's shape, the words next to it and a feature of the whole text, and
 the best tag sequence is decoded by Viterbi.  It learns from sampled texts in
-which the patterns found something; pattern findings always stay.
+which the patterns found something, and from the same findings wrapped at white
+space, so that a key broken over lines is one secret.  Pattern findings always
+stay; a tagged secret that reaches beyond them is listed as well.
 
 Most tokens are ordinary words whose score for "outside" no neighbour can
 outweigh.  Such a token is outside on every best path, so the sequence splits
@@ -95,9 +97,16 @@ class Field:
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best tag sequence."""
-        # Changing one tag changes two moves, each by at most their range.
-        reach = 2 * (self.moves.max() - self.moves.min())
-        open_ = np.flatnonzero(scores[:, OUTSIDE] - scores[:, 1:].max(axis=1) <= reach)
+        over = scores[:, 1:] - scores[:, :1]
+        # What the moves to and from a tag add at most over those of "outside"; at the ends one is missing.
+        enter, leave = (self.moves - self.moves[:, :1])[:, 1:], (self.moves - self.moves[:1])[1:].T
+        most_in, most_out = np.maximum(0, enter.max(axis=0)), np.maximum(0, leave.max(axis=0))
+        may = np.pad((over + (most_in + most_out)).max(axis=1) >= 0, 1, constant_values=True)
+        open_ = np.flatnonzero(may[1:-1])
+        # Next to a token that is outside for certain, only the moves from or to "outside" count.
+        gain = (np.where(may[open_, None], most_in, enter[OUTSIDE])
+                + np.where(may[open_ + 2, None], most_out, leave[OUTSIDE]))
+        open_ = open_[(over[open_] + gain).max(axis=1) >= 0]
         tags = np.zeros(len(scores), np.int8)
         if len(open_):
             for run in np.split(open_, np.flatnonzero(np.diff(open_) > 1) + 1):
@@ -107,16 +116,23 @@ class Field:
 
     def _viterbi(self, scores: np.ndarray, fixed_first: bool, fixed_last: bool) -> np.ndarray:
         """Best tags of a stretch; a fixed end is known to be outside."""
-        best, back = scores[0].copy(), []
+        best, back = scores[0].tolist(), []
         if fixed_first:
-            best[1:] = -np.inf
-        for row in scores[1:]:
-            ways = best[:, None] + self.moves
-            back.append(ways.argmax(axis=0))
-            best = ways.max(axis=0) + row
-        tags = [OUTSIDE if fixed_last else int(best.argmax())]
+            best[1:] = [-np.inf] * 2
+        into = self.moves.T.tolist()
+        # Plain numbers: arrays of three values cost far more than they save.
+        for row in scores[1:].tolist():
+            o, b, i = best
+            way = []
+            for tag, (from_o, from_b, from_i) in enumerate(into):
+                x, y, z = o + from_o, b + from_b, i + from_i
+                last = (OUTSIDE if x >= z else INSIDE) if x >= y else BEGIN if y >= z else INSIDE
+                way.append(last)
+                best[tag] = (x, y, z)[last] + row[tag]
+            back.append(way)
+        tags = [OUTSIDE if fixed_last else best.index(max(best))]
         for way in reversed(back):
-            tags.append(int(way[tags[-1]]))
+            tags.append(way[tags[-1]])
         return np.array(tags[::-1], np.int8)
 
     def spans(self, text: str) -> list[tuple[int, int]]:
@@ -128,19 +144,21 @@ class Field:
         if not tags.any():
             return []
         out: list[tuple[int, int]] = []
-        at = 0
+        at, joins = 0, False
         for i, token in enumerate(tokens):
             at = text.index(token, at)
+            joins = joins and tags[i] == INSIDE
             if tags[i]:
                 value = re.search(r"[:=]\S", token)
                 core = max(_CORE.finditer(token, value.end() - 1 if value else 0),
                            key=lambda m: len(m[0]), default=None)
                 if core:
                     begin, end = at + core.start(), at + core.end()
-                    if tags[i] == INSIDE and out:
+                    if joins:
                         out[-1] = (out[-1][0], end)
                     else:
                         out.append((begin, end))
+                    joins = True
             at += len(token)
         return out
 
@@ -150,6 +168,24 @@ def file_feature(text: str) -> int:
     return 2 if "{" in text or ";" in text else 1 if "=" in text else 0
 
 
+def _wrapped(token: str, way: int) -> list[str]:
+    """A token's secret as a key wrapped over lines: cut in half, or longer with a short last line."""
+    core = max(_CORE.finditer(token), key=lambda m: len(m[0]))
+    value = re.split(r"[:=](?=[^:=])", core[0])[-1]
+    if len(value) < 16:
+        return [token]
+    before, after = token[:core.end() - len(value)], token[core.end():]
+    if way % 4 > 1:
+        # Keys in base 64 mix upper and lower case.
+        value = "".join(c.upper() if i % 2 else c.lower() for i, c in enumerate(value))
+    half = len(value) // 2
+    lines = [value[:half], value[half:]] if way % 2 else [value] * (1 + way // 4 % 3) + [value[:half]]
+    if not all(re.search("[0-9]", line) for line in lines):
+        # Lines of letters alone would teach that long words are secrets.
+        return [token]
+    return [before + lines[0], *lines[1:-1], lines[-1] + after]
+
+
 def _examples(texts: list[str], field: Field) -> tuple[np.ndarray, np.ndarray]:
     """Features and tags of the tokens around each finding, in rows of equal length."""
     features, tags = [], []
@@ -172,6 +208,16 @@ def _examples(texts: list[str], field: Field) -> tuple[np.ndarray, np.ndarray]:
             if first + 2 * CONTEXT <= len(tokens):
                 features.append(own[first:first + 2 * CONTEXT])
                 tags.append(tag[first:first + 2 * CONTEXT])
+        for middle in middles[:-1]:
+            lines = _wrapped(tokens[middle], len(features) // 2)
+            first = max(0, min(middle - CONTEXT, len(tokens) + len(lines) - 1 - 2 * CONTEXT))
+            if len(lines) > 1 and first + 2 * CONTEXT < len(tokens) + len(lines):
+                near = slice(max(0, first - 2), first + 2 * CONTEXT + 1)
+                broken = [*tokens[near.start:middle], *lines, *tokens[middle + 1:near.stop]]
+                marks = [*tag[near.start:middle], BEGIN, *[INSIDE] * (len(lines) - 1), *tag[middle + 1:near.stop]]
+                kept = slice(first - near.start, first - near.start + 2 * CONTEXT)
+                features.append(field.features(broken, file_feature(text))[kept])
+                tags.append(np.array(marks[kept], np.int8))
     return np.array(features), np.array(tags)
 
 
@@ -198,8 +244,8 @@ def fit(texts: list[str]) -> Field:
         pairs = np.exp(ahead[:, :-1, :, None] + moves + (scores + behind)[:, 1:, None] - total[:, None, None, None])
         steps = []
         for i, table in enumerate(field.tables):
-            step = np.zeros_like(table)
-            np.add.at(step, features[..., i].ravel(), error.reshape(-1, 3))
+            step = np.stack([np.bincount(features[..., i].ravel(), error[..., tag].ravel(), len(table))
+                             for tag in range(3)], axis=1)
             steps.append(step / rows - 0.001 * table)
         seen = np.zeros((3, 3))
         np.add.at(seen, (tags[:, :-1].ravel(), tags[:, 1:].ravel()), 1)
@@ -226,10 +272,10 @@ def learn(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Fiel
 
 
 def secrets_of(text: str, field: Field) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of all findings: those of the patterns and what only the field found."""
+    """(start, end, kind) of all findings: those of the patterns and what the field found beyond them."""
     found = base_spans(text)
     found += [(a, b, "tagged") for a, b in field.spans(text)
-              if not any(a < end and start < b for start, end, _ in found)]
+              if not any(start <= a and b <= end for start, end, _ in found)]
     return sorted(found, key=lambda s: (s[0], (*KINDS, "tagged").index(s[2])))
 
 
@@ -241,7 +287,7 @@ def scan(documents: DataFrame, field: Field, text: str = "text") -> DataFrame:
     """``documents`` with ``secrets``: (start, end, kind) of every finding in the whole text.
 
     ``kind`` is ``assign``, ``access``, ``hex`` or, for what only the field
-    found, ``tagged``.
+    found as a whole, ``tagged``.
     """
     packed = _packed(field)
     span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))

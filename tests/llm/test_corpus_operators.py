@@ -238,6 +238,21 @@ def test_secrets_keep_pattern_findings_and_add_tagged_ones(spark, empty):
     assert secret_scan.scan(empty, field).count() == 0
 
 
+def test_keys_wrapped_over_lines_are_one_secret(spark):
+    # Made-up credentials.
+    keys = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(90)]
+    filler = "plain words stand here before and after it in every text of the sample " * 2
+    field = secret_scan.fit([f'{filler}token = "{k}" {filler}' for k in keys[:80]])
+    texts = []
+    for value in keys[80:] + [k.upper() for k in keys[80:]]:
+        wrapped = f"{value[:32]}\n{value[32:]}"
+        texts.append(f'{filler}token = "{wrapped}" {filler}')
+        at = texts[-1].index(wrapped)
+        assert (at, at + len(wrapped), "tagged") in secret_scan.secrets_of(texts[-1], field)
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text for r in secret_scan.redact(rows, field).collect()} == {f'{filler}[SECRET]" {filler}'}
+
+
 def test_decoding_in_stretches_equals_decoding_the_whole():
     import numpy as np
 
