@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 # Independent 64-bit hashes of a paragraph, each giving two 32-bit words.
 EQUALITY_HASHES = 4
 WORD_MODULUS = 1 << 32
-# A run is up to six words; unbroken strings are cut so that one cannot be the whole text.
-WORD_RUN = r"\S{1,64}(?:\s{1,16}\S{1,64}){0,5}"
+# A run of up to six words starts at every word, so an inserted word changes only the runs around it.
+# Unbroken strings are cut so that one cannot be the whole text.
+WORD_RUN = r"(?=(\S{1,64}(?:\s{1,16}\S{1,64}){0,5}))\S{1,64}"
 # Bit 0 and bit 32: one shift of a hash yields two counters in a single sum.
 TWO_LANES = 0x0000000100000001
 LANES = 32
@@ -51,7 +52,7 @@ def fingerprints(documents: DataFrame, keys: list[str], text: str = "text") -> D
     lines = documents.select(
         *named, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)).alias("line"))
     runs = lines.select(
-        *own, "line", F.posexplode_outer(F.regexp_extract_all("line", F.lit(WORD_RUN), F.lit(0))).alias(
+        *own, "line", F.posexplode_outer(F.regexp_extract_all("line", F.lit(WORD_RUN), F.lit(1))).alias(
             "pos", "run"))
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
     hashed = F.coalesce(F.when(F.col("run").isNotNull(), F.xxhash64("run")), F.lit(0))

@@ -68,6 +68,14 @@ def test_likeness_follows_shared_text(spark, texts):
     assert 0.3 < got[0].near_edited < 0.95 and got[0].near_next < 0.4
 
 
+def test_likeness_survives_a_word_inserted_early(spark, texts):
+    long = texts[77]
+    rows = [(0, long, "inserted " + long, 1), (1, texts[56], texts[56], 0)]
+    got = {r.doc_id: r for r in fingerprints.revision_report(spark.createDataFrame(
+        rows, "doc_id long, text string, edited_text string, next_id long")).collect()}
+    assert got[0].near_edited > 0.95 and got[0].near_next < 0.4
+
+
 def test_pieces_equal_the_library(texts):
     from sentencepiece import SentencePieceProcessor
 
