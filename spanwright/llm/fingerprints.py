@@ -34,7 +34,8 @@ def _words(line: Column, first: Column) -> list[Column]:
     """Sums of the 32-bit words hashed from whole paragraphs."""
     out = []
     for i in range(EQUALITY_HASHES):
-        h = F.xxhash64(line, F.lit(i))
+        # The number comes first: it seeds the hash of the whole line.
+        h = F.xxhash64(F.lit(i), line)
         for word in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(WORD_MODULUS - 1))):
             out.append(F.sum(F.when(first, word).otherwise(F.lit(0))))
     return out

@@ -59,6 +59,14 @@ def test_fingerprints_ignore_order_and_follow_insertions(spark):
     assert added == got[0].words and left == got[2].words
 
 
+def test_lines_that_collide_in_one_hash_differ_in_the_others(spark):
+    # Made up so that both lines have the same hash with the default seed.
+    rows = spark.createDataFrame([(0, "one line and mor"), (1, "koubcvpcRUKirAm@")], "doc_id long, text string")
+    assert rows.selectExpr("xxhash64(text)").distinct().count() == 1
+    a, b = (r.words for r in fingerprints.fingerprints(rows, ["doc_id"]).collect())
+    assert all(x != y for x, y in zip(a, b))
+
+
 def test_likeness_follows_shared_text(spark, texts):
     long = texts[35]
     rows = [(0, long, long[:700] + texts[56][:300], 1), (1, texts[56], texts[56], 0)]
