@@ -14,7 +14,8 @@ when all the window's words stand within ``REACH`` words of one of them.
 Words are runs of ASCII letters and digits and of all non-ASCII characters; A to
 Z are lower-cased.  Words are compared by 64-bit hashes.  Null texts have no
 words; an item without an id marks words but is not listed.  Repeated items and
-documents give the same result each time.
+documents give the same result each time.  Every document keeps its own row,
+also when its id is null or repeated.
 """
 
 from __future__ import annotations
@@ -48,16 +49,19 @@ def words(text: str | None) -> list[bytes]:
 
 def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per shard: its documents and their word counts, words and position lists."""
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # Numbers run on within a partition: a shard needs only that of its first document.
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                            F.monotonically_increasing_id().alias("number"))
     kind = rows.schema["key"].dataType.simpleString()
 
-    def shard(keys: list, held: list[np.ndarray], key_type: pa.DataType) -> pa.RecordBatch:
+    def shard(first: int, keys: list, held: list[np.ndarray], key_type: pa.DataType) -> pa.RecordBatch:
         sizes = np.array([len(h) for h in held], np.int64)
         hashes = np.concatenate(held)
         at = np.arange(len(hashes)) + np.repeat(np.arange(len(held)) * GAP, sizes)
         order = np.argsort(hashes, kind="stable")
         known, starts = np.unique(hashes[order], return_index=True)
         return pa.RecordBatch.from_pydict({
+            "first": pa.array([first], pa.int64()),
             "keys": pa.array([keys], pa.list_(key_type)),
             "sizes": pa.array([sizes.astype("<i4").tobytes()]),
             "words": pa.array([known.tobytes()]),
@@ -65,22 +69,23 @@ def build_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -
             "positions": pa.array([at[order].astype("<i4").tobytes()])})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, held, size, key_type = [], [], 0, pa.int64()
+        first, keys, held, size, key_type = 0, [], [], 0, pa.int64()
         for batch in batches:
             key_type = batch.schema.field("key").type
-            for k, t in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            for k, t, number in zip(*(batch.column(c).to_pylist() for c in ("key", "text", "number"))):
                 hashes = word_hashes(words(t))
+                first = first if keys else number
                 keys.append(k)
                 held.append(hashes)
                 size += len(hashes)
                 if size >= SHARD_WORDS:
-                    yield shard(keys, held, key_type)
+                    yield shard(first, keys, held, key_type)
                     keys, held, size = [], [], 0
         if keys:
-            yield shard(keys, held, key_type)
+            yield shard(first, keys, held, key_type)
 
     return rows.mapInArrow(
-        run, f"keys array<{kind}>, sizes binary, words binary, starts binary, positions binary")
+        run, f"first long, keys array<{kind}>, sizes binary, words binary, starts binary, positions binary")
 
 
 class _Shard:
@@ -196,13 +201,14 @@ def _search_pass(index: DataFrame, items: list) -> DataFrame:
                     spans[d].append({"from": a - int(begins[d]), "to": b - int(begins[d])})
                 span = pa.struct([("from", pa.int32()), ("to", pa.int32())])
                 yield pa.RecordBatch.from_pydict({
+                    "document": pa.array(row["first"] + np.arange(len(sizes))),
                     "key": keys, "n_words": pa.array(sizes),
                     "hits": pa.array(spans, pa.list_(span)),
                     "items": pa.array([sorted(e - {None}) for e in exact], pa.list_(pa.string())),
                     "near_items": pa.array([sorted(c - {None}) for c in close],
                                            pa.list_(pa.string()))})
 
-    return index.mapInArrow(run, f"key {kind}, n_words long, hits array<struct<from:int,to:int>>, "
+    return index.mapInArrow(run, f"document long, key {kind}, n_words long, hits array<struct<from:int,to:int>>, "
                                  "items array<string>, near_items array<string>")
 
 
@@ -217,10 +223,24 @@ def covered(hits: Column) -> Column:
     return F.aggregate(F.array_sort(hits), start, add, lambda done: done["n"])
 
 
+def _joined(hits: Column) -> Column:
+    """Sorted hits with those that touch or overlap made one."""
+    def add(done: Column, hit: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["from"].alias("from"), F.greatest(last["to"], hit["to"]).alias("to"))
+        return F.when(last["to"] >= hit["from"], F.concat(
+            F.slice(done, 1, F.greatest(F.lit(0), F.size(done) - 1)), F.array(longer))).otherwise(
+            F.concat(done, F.array(hit)))
+
+    return F.aggregate(F.array_sort(hits), F.array().cast("array<struct<from:int,to:int>>"), add)
+
+
 def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``hits`` (word spans), ``items`` and ``near_items`` per document.
 
-    A benchmark of any size is searched in passes of bounded text over the index.
+    A benchmark of any size is searched in passes of bounded text over the index,
+    which has to be stored when there are several: they are merged by the
+    documents' places in it.
     """
     wanted = items.select(F.col(item).cast("string").alias("item"), F.col(text).alias("text"))
     chars = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -231,10 +251,12 @@ def search(index: DataFrame, items: DataFrame, item: str = "item_id", text: str
         part = _search_pass(index, [tuple(r) for r in rows])
         found = part if found is None else found.union(part)
     if passes == 1:
-        return found
-    return found.groupBy("key").agg(
-        F.max("n_words").alias("n_words"),
-        *[F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items", "near_items")])
+        return found.drop("document")
+    return found.groupBy("document").agg(
+        F.first("key").alias("key"), F.first("n_words").alias("n_words"),
+        _joined(F.flatten(F.collect_list("hits"))).alias("hits"),
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "near_items")],
+    ).drop("document")
 
 
 def contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -154,6 +154,22 @@ def test_near_phrases_are_found_in_every_document(spark, partitions):
     assert sorted(d for d in got if got[d].near_items) == [1, 3, 4, 5, 6, 9]
 
 
+def test_passes_do_not_change_matches(spark, monkeypatch):
+    texts = ["one two three four", "three four", "x one y two", None, "five six one two three", "none"]
+    rows = spark.createDataFrame(list(zip([None, None, 4, 4, 4, 5], texts)), "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame(
+        [(i, t) for i, t in enumerate(["one two", "two three", "three four", "five", "four three", "six one"])],
+        "item_id long, text string")
+    index = phrase_index.build_index(rows)
+
+    def found():
+        return sorted(map(repr, phrase_index.search(index, items).collect()))
+
+    whole = found()
+    monkeypatch.setattr(phrase_index, "PASS_CHARS", 10)
+    assert found() == whole and len(whole) == len(texts)
+
+
 def test_repeats_equal_brute_force(documents, texts, empty):
     seen, want = set(), {}
     for doc, text in texts.items():
