@@ -31,12 +31,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is benchmark text."""
-    index = stored(phrase_index.build_index(docs), "phrase-index")
+    """Drop documents of which a twentieth or more is benchmark text.
+
+    Every row is judged by its own text, also when its id is null or repeated.
+    """
+    row = F.struct("doc_id", F.sha2("text", 256).alias("sha256"))
+    index = stored(phrase_index.build_index(docs.withColumn("row", row), "row"), "phrase-index")
     found = phrase_index.search(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     dirty = phrase_index.contaminated(phrase_index.covered(F.col("hits")), F.col("n_words"))
-    return docs.join(found.filter(dirty).select(F.col("key").alias("doc_id")), "doc_id", "left_anti").select(
-        docs.columns)
+    return docs.withColumn("row", row).join(
+        found.filter(dirty).select(F.col("key").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from spanwright.llm import (chat, fingerprints, language, phrase_index, piece_encoding, repeats,
                             secret_scan, set_join, token_files, toxicity)
 
@@ -170,6 +171,15 @@ def test_passes_do_not_change_matches(spark, monkeypatch):
     assert found() == whole and len(whole) == len(texts)
 
 
+def test_benchmark_text_is_dropped_row_by_row(spark, tmp_path):
+    passage = "these few words are the benchmark"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, passage), (None, "clean"), (3, passage), (3, "clean too"), (3, None), (None, None), (4, passage)]
+    kept = corpus_pipeline.drop_benchmark_text(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [r for r in rows if r[1] != passage]))
+
+
 def test_repeats_equal_brute_force(documents, texts, empty):
     seen, want = set(), {}
     for doc, text in texts.items():
