@@ -115,16 +115,20 @@ def _climb(nodes: DataFrame, carried: list[str]) -> tuple[list[DataFrame], DataF
 def _descend(blocks: list[DataFrame], tops: DataFrame, carried: list[str]) -> DataFrame:
     """The lowest nodes with their ``path``, which ends in that of their tree in ``tops``."""
     above = tops.withColumn("block", F.lit(0).cast("long"))
-    passed = [c for c in tops.columns if c not in ("tree", "path")]
+    above = above.withColumnRenamed("hash", "subroot")
+    passed = [c for c in above.columns if c in ("subroot", "root")]
     for level, table in reversed(list(enumerate(blocks))):
         slots = F.array(*[F.struct(
             F.lit(s).alias("slot"), F.col(f"slot{s}").alias("node"), _beside(s).alias("beside"))
             for s in range(SLOTS)])
-        below = _levels(table).select("tree", "block", F.inline(F.filter(slots, lambda x: x.node.isNotNull())))
-        above = below.join(above, ["tree", "block"]).select(
+        # Whole blocks meet the paths above them; the nodes are spread out afterwards.
+        below = _levels(table.join(above, ["tree", "block"])).select(
+            "tree", "block", F.col("path").alias("onward"), *passed,
+            F.inline(F.filter(slots, lambda x: x.node.isNotNull())))
+        above = below.select(
             "tree", (F.col("block") * SLOTS + F.col("slot")).alias("block"), "node.hash",
             *[f"node.{c}" for c in carried if level == 0],
-            F.concat("beside", "path").alias("path"), *[c for c in passed if c != "hash"])
+            F.concat("beside", "onward").alias("path"), *passed)
     return above.drop("block")
 
 
@@ -139,7 +143,7 @@ def proofs(nodes: DataFrame, order: str, carried: list[str]) -> DataFrame:
     upper, root = _climb(trees, ["name"])
     none = F.array().cast("array<struct<left:string,right:string>>")
     tops = _descend(upper, root.select("tree", none.alias("path"), F.col("hash").alias("root")), ["name"]).select(
-        F.col("name").alias("tree"), "path", F.col("hash").alias("subroot"), "root")
+        F.col("name").alias("tree"), "path", "hash", "root")
     return _descend(blocks, tops, carried).drop("tree")
 
 
