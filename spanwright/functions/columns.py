@@ -130,10 +130,11 @@ def inclusive_end(c: ColumnOrName) -> Column:
 def lookback_from(reference_date: dt.date, count: int | None, unit: str | None) -> dt.date | None:
     """Start of the lookback window, as in the feed settings.
 
-    ``DAY``, ``MONTH`` and ``YEAR`` step back ``count`` units (months clamp to
-    the month end); any other unit gives the reference date itself; a known
-    unit with no count gives None.
+    ``DAY``, ``MONTH`` and ``YEAR``, in any case, step back ``count`` units (months
+    clamp to the month end); any other unit gives the reference date itself; a
+    known unit with no count gives None.
     """
+    unit = (unit or "").strip().upper()
     if unit not in settings.LOOKBACK_UNITS:
         return reference_date
     if count is None:

@@ -3,9 +3,8 @@
 Picks are ``row_number`` windows filtered to the first rows: Spark plans them
 with a partial per-task group limit before the shuffle, so a key held by many
 rows still sends at most ``n`` rows per map task across the network.
-Aggregates use partial (map-side) aggregation.  Joins to small, fixed-size
-crosswalks are broadcast; everything that grows with the member count is
-joined by shuffle and left to adaptive execution.
+Aggregates use partial (map-side) aggregation.  No side is broadcast by a hint:
+the planner broadcasts what its size limit allows and shuffles the rest.
 """
 
 from __future__ import annotations
@@ -48,16 +47,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "count") -> D
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).filter(F.col(name) > 1)
 
 
-def null_orphans(df: DataFrame, column: str, dim: DataFrame, dim_key: str,
-                 broadcast: bool = False) -> DataFrame:
+def null_orphans(df: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Keep every row, but NULL a key that the dimension does not hold.
 
     The dimension is de-duplicated on its key first, so the join cannot
-    multiply rows.  ``broadcast`` is for dimensions of a fixed, small size.
+    multiply rows.
     """
     known = dim.select(F.col(dim_key).alias("__known")).distinct()
-    if broadcast:
-        known = F.broadcast(known)
     joined = df.join(known, df[column] == known["__known"], "left")
     return joined.withColumn(column, F.when(F.col("__known").isNotNull(), F.col(column))).drop("__known")
 

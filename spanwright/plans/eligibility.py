@@ -2,15 +2,20 @@
 
 A population starts from the conformed spans of snapshot members, applies
 the eligibility window and the feed's rules, then the span policy.  Only the
-joins that the feed's switched-on rules need are added to the plan.  Member
+joins that the feeds' switched-on rules need are added to the plan.  Member
 level facts (PCP, attributes, identifiers, address, programmes) are reduced
 to one row per member before they meet the spans, so no join multiplies span
 rows except the date-source provider, whose dates are published.
+
+Each setting of a feed is one condition.  One feed filters by all of its
+conditions; for many feeds the spans are read once and every span gets a word
+per feed with one bit for each setting that turns it away.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +80,7 @@ def wellrec_scopes(members: DataFrame, hcp: DataFrame, compliance: DataFrame) ->
     """``ONLY`` for a wellness-and-recovery county programme, else ``BOTH`` with such an enrolment, else ``NONE``."""
     text = settings.WELLREC_PROGRAM_TEXT
     county = members.select("member_identifier", "hcp_number").join(
-        F.broadcast(hcp.select("hcp_number", "county_program_name")), "hcp_number", "left")
+        hcp.select("hcp_number", "county_program_name"), "hcp_number", "left")
     enrolled = compliance.filter(P.contains("compliance_program_name", text)).select(
         "member_identifier").distinct().withColumn("__enrolled", F.lit(True))
     out = county.join(enrolled, "member_identifier", "left")
@@ -115,11 +120,22 @@ def residential_mailing(members: DataFrame, address: DataFrame) -> DataFrame:
         "mailing_zip_code": C.clip("zip_code", 5)})
 
 
-def attribute_true(attribute: DataFrame, name: str, flag: str) -> DataFrame:
-    """Members whose attribute ``name`` (case-blind) is ``TRUE`` on every row that holds it."""
-    rows = attribute.filter(P.equals_folded("attribute_name", name))
-    return rows.groupBy("member_identifier").agg(
-        F.min(C.is_true("attribute_value")).alias(flag)).filter(F.col(flag))
+def attribute_flags(attribute: DataFrame) -> DataFrame:
+    """Per member with attributes: ``newborn`` and ``duplicate``, true if every such row says ``TRUE``."""
+    def always_true(name: str) -> Column:
+        named = P.equals_folded("attribute_name", name)
+        return F.coalesce(F.min(F.when(named, C.is_true("attribute_value"))), F.lit(False))
+
+    return attribute.groupBy("member_identifier").agg(
+        always_true(settings.NEWBORN_ATTRIBUTE).alias("newborn"),
+        always_true(settings.DUPLICATE_ATTRIBUTE).alias("duplicate"))
+
+
+def residential_county(address: DataFrame) -> DataFrame:
+    """County code of each member's residential street address."""
+    return address.filter((F.col("address_type_name") == settings.RESIDENTIAL_TYPE_NAME)
+                          & (F.col("address_type") == "")).select(
+        "member_identifier", F.col("county_2char_code").alias("county_2char"))
 
 
 # --- rules -------------------------------------------------------------------
@@ -158,6 +174,67 @@ def direct_members_rule(setting: str | None) -> Column:
     return F.lit(False)
 
 
+def member_facts(model: EnrollmentModel, feeds: Sequence[FeedConfig]) -> DataFrame:
+    """One row per snapshot member with the facts that the rules of ``feeds`` look at."""
+    def any_on(flag: str) -> bool:
+        return any(P.flag_on(getattr(feed, flag)) for feed in feeds)
+
+    def attach(facts: DataFrame, *flags: str) -> DataFrame:
+        joined = out.join(facts, "member_identifier", "left")
+        return joined.fillna(False, list(flags)) if flags else joined
+
+    out = model.member.select("member_identifier", "member_status_code", "death_date", "hcp_number")
+    if any_on("exclude_wellrec_only_flag"):
+        out = out.join(model.hcp.select("hcp_number", "county_program_name"), "hcp_number", "left")
+    if any(feed.county_filter is not None or feed.wellrec_county_exception is not None for feed in feeds):
+        out = attach(residential_county(model.address))
+    if any_on("exclude_newborn_flag") or any_on("exclude_duplicate_flag"):
+        out = attach(attribute_flags(model.attribute), "newborn", "duplicate")
+    if any_on("require_cin_extended_flag"):
+        extended = model.identifier.filter(
+            P.equals_folded("id_type_code", settings.CIN_EXTENDED_ID_TYPE)
+            & C.clean("identification_number").isNotNull())
+        out = attach(extended.select("member_identifier").distinct().withColumn("cin_extended", F.lit(True)),
+                     "cin_extended")
+    if any((feed.include_direct_members_flag or "").upper() != "Y" for feed in feeds):
+        out = attach(pcp_presence(model.provider))
+    return out
+
+
+def setting_rules(feed: FeedConfig) -> dict[str, Column]:
+    """For each setting of a feed that is switched on, whether a span passes it (never NULL).
+
+    Reads the columns of a span and of its ``member_facts``.
+    """
+    rules = {
+        "member_status_filter": P.in_list("member_status_code", feed.member_status_filter),
+        "county_filter": P.in_list("county_2char", feed.county_filter),
+        "benefit_plan_filter": P.in_list("benefit_plan_identifier", feed.benefit_plan_filter),
+        "exclude_hcp_list": P.not_in_list("hcp_number", feed.exclude_hcp_list),
+        "exclude_benefit_plan_list": P.not_in_list(
+            "benefit_plan_identifier", feed.exclude_benefit_plan_list),
+    }
+    if (feed.include_direct_members_flag or "").upper() != "Y":
+        rules["include_direct_members_flag"] = direct_members_rule(feed.include_direct_members_flag)
+    flagged = {
+        "exclude_deceased_flag": F.col("death_date").isNull(),
+        "exclude_newborn_flag": ~F.col("newborn"),
+        "exclude_duplicate_flag": ~F.col("duplicate"),
+        "exclude_non_full_scope_flag": P.equals_folded(
+            "benefit_plan_identifier", settings.FULL_SCOPE_PLAN),
+        "exclude_unmet_soc_flag": ~C.fold("benefit_plan_identifier").isin(
+            [p.upper() for p in settings.UNMET_SHARE_OF_COST_PLANS]),
+        "require_cin_extended_flag": F.col("cin_extended"),
+    }
+    rules |= {flag: rule for flag, rule in flagged.items() if P.flag_on(getattr(feed, flag))}
+    if P.flag_on(feed.exclude_wellrec_only_flag):
+        passes = ~F.coalesce(P.contains("county_program_name", settings.WELLREC_PROGRAM_TEXT), F.lit(False))
+        if feed.wellrec_county_exception is not None:
+            passes = passes | P.in_list("county_2char", feed.wellrec_county_exception)
+        rules["exclude_wellrec_only_flag"] = passes
+    return {name: rule for name, rule in rules.items() if rule is not None}
+
+
 def select_population(model: EnrollmentModel, feed: FeedConfig,
                       reference_date: dt.date) -> DataFrame:
     """Spans a feed publishes on ``reference_date``, after its rules and span policy.
@@ -165,64 +242,14 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
     Output: span key, plan end (exclusive), published start and end (plan
     dates, or the date-source provider's), flags and lineage.
     """
-    lookback = feed_lookback(feed, reference_date)
-    spans = eligible_spans(model, reference_date, lookback)
-    member = model.member.select("member_identifier", "member_status_code", "death_date",
-                                 "hcp_number")
-    pop = spans.join(member, "member_identifier", "inner")
-
-    conditions: list[Column | None] = [
-        P.in_list("member_status_code", feed.member_status_filter),
-        P.in_list("benefit_plan_identifier", feed.benefit_plan_filter),
-        P.not_in_list("hcp_number", feed.exclude_hcp_list),
-        P.not_in_list("benefit_plan_identifier", feed.exclude_benefit_plan_list),
-    ]
-
-    # County programme (R16) and residential county (R4, R16 exception).
-    needs_county_program = P.flag_on(feed.exclude_wellrec_only_flag)
-    if needs_county_program:
-        pop = pop.join(F.broadcast(model.hcp.select("hcp_number", "county_program_name")),
-                       "hcp_number", "left")
-    needs_county = feed.county_filter is not None or (
-        needs_county_program and feed.wellrec_county_exception is not None)
-    if needs_county:
-        residence = model.address.filter(
-            (F.col("address_type_name") == settings.RESIDENTIAL_TYPE_NAME)
-            & (F.col("address_type") == "")).select(
-            "member_identifier", F.col("county_2char_code").alias("county_2char"))
-        pop = pop.join(residence, "member_identifier", "left")
-        conditions.append(P.in_list("county_2char", feed.county_filter))
-
-    if P.flag_on(feed.exclude_deceased_flag):
-        conditions.append(F.col("death_date").isNull())
-    for flag, name, column in (
-            (feed.exclude_newborn_flag, settings.NEWBORN_ATTRIBUTE, "__newborn"),
-            (feed.exclude_duplicate_flag, settings.DUPLICATE_ATTRIBUTE, "__duplicate")):
-        if P.flag_on(flag):
-            pop = pop.join(attribute_true(model.attribute, name, column), "member_identifier",
-                           "left_anti")
-    if P.flag_on(feed.require_cin_extended_flag):
-        pop = R.has_child(pop, model.identifier, "member_identifier",
-                          P.equals_folded("id_type_code", settings.CIN_EXTENDED_ID_TYPE)
-                          & C.clean("identification_number").isNotNull())
-    if P.flag_on(feed.exclude_non_full_scope_flag):
-        conditions.append(P.equals_folded("benefit_plan_identifier", settings.FULL_SCOPE_PLAN))
-    if P.flag_on(feed.exclude_unmet_soc_flag):
-        conditions.append(~C.fold("benefit_plan_identifier").isin(
-            [p.upper() for p in settings.UNMET_SHARE_OF_COST_PLANS]))
-    if needs_county_program:
-        not_wellrec = F.col("county_program_name").isNull() | ~P.contains(
-            "county_program_name", settings.WELLREC_PROGRAM_TEXT)
-        if feed.wellrec_county_exception is not None:
-            not_wellrec = not_wellrec | P.in_list("county_2char", feed.wellrec_county_exception)
-        conditions.append(F.coalesce(not_wellrec, F.lit(False)))
-
-    if (feed.include_direct_members_flag or "").upper() != "Y":
-        pop = pop.join(pcp_presence(model.provider), "member_identifier", "left")
-        conditions.append(direct_members_rule(feed.include_direct_members_flag))
+    spans = eligible_spans(model, reference_date, feed_lookback(feed, reference_date))
+    passing = spans.join(member_facts(model, [feed]), "member_identifier").filter(
+        P.all_of(*setting_rules(feed).values()))
+    return published_spans(passing, model.provider, feed)
 
-    pop = pop.filter(P.all_of(*conditions))
 
+def published_spans(pop: DataFrame, provider: DataFrame, feed: FeedConfig) -> DataFrame:
+    """The spans that passed a feed's rules, dated by its date source and picked by its span policy."""
     # Date-source provider: publishes its dates and carries the capitation scope.
     # Only its rows depend on the scope rules, so the passing (span, provider)
     # pairs are all passing spans times all passing provider rows of a member.
@@ -234,7 +261,7 @@ def select_population(model: EnrollmentModel, feed: FeedConfig,
     scoped = feed.capitation_network_scope is not None or feed.capitation_supplier_scope is not None
     src_start, src_end = F.col("__src_start"), F.col("__src_end")
     if not uses_plan_dates or scoped:
-        sources = model.provider.filter(
+        sources = provider.filter(
             C.fold("provider_relationship") == F.lit(date_source)).filter(
             P.all_of(P.in_list("supplier_network_identifier", feed.capitation_network_scope),
                      P.in_list("supplier_identifier", feed.capitation_supplier_scope))).select(

@@ -6,8 +6,8 @@ satellites keep only rows of the member version that won the snapshot
 de-duplication key.  The key is always the *output* key (trimmed and clipped),
 so leading spaces in the extract cannot produce duplicate keys.
 
-Joins to the member snapshot shuffle on the member keys; the county
-dimension and the language crosswalk are fixed code lists and are broadcast.
+Joins to the member snapshot shuffle on the member keys; the planner broadcasts
+the county dimension and the language crosswalk, fixed code lists, by their size.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ def build_member(member_version: DataFrame, hcp: DataFrame, as_of: dt.date,
                  row_limit: int = 0) -> DataFrame:
     """Point-in-time member snapshot with HCP numbers the dimension does not know nulled."""
     picked = pick_member_versions(limit_staged(stage_members(member_version, as_of), row_limit))
-    out = R.null_orphans(picked, "hcp_number", hcp, "hcp_number", broadcast=True)
+    out = R.null_orphans(picked, "hcp_number", hcp, "hcp_number")
     return out.withColumns({
         "medicare_status_code": F.lit(None).cast("string"),
         "ccs_flag": F.lit("N"),
@@ -202,8 +202,7 @@ def build_address(address: DataFrame, members: DataFrame, hcp: DataFrame) -> Dat
     picked = R.keep_first(stage_addresses(address, members), ADDRESS_KEY, [
         F.col("priority").asc_nulls_first(), F.col("address_oid").desc()]).drop("address_oid")
     county = members.select("member_identifier", "hcp_number").join(
-        F.broadcast(hcp.select("hcp_number", F.col("county_number"),
-                               F.col("county_code").alias("county_2char_code"))),
+        hcp.select("hcp_number", "county_number", F.col("county_code").alias("county_2char_code")),
         "hcp_number", "left").drop("hcp_number")
     return picked.join(county, "member_identifier", "left")
 
@@ -222,8 +221,8 @@ def build_language(language: DataFrame, members: DataFrame, language_xwalk: Data
     """
     spoken, written = C.clean("spoken_lang"), C.clean("written_lang")
     rows = _scoped(language, members).filter(spoken.isNotNull() | written.isNotNull())
-    xwalk = F.broadcast(active_language_xwalk(language_xwalk, now).select(
-        F.col("lang_hrp_code").alias("__code"), F.col("lang_description").alias("__desc")))
+    xwalk = active_language_xwalk(language_xwalk, now).select(
+        F.col("lang_hrp_code").alias("__code"), F.col("lang_description").alias("__desc"))
     rows = rows.join(xwalk, F.trim(rows["language_domain_code"]) == xwalk["__code"], "left")
     staged = rows.select(
         member_id().alias("member_identifier"),

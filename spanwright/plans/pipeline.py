@@ -32,7 +32,7 @@ from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.settings import FeedConfig
 from spanwright.sources import sinks
 from spanwright.sources.literal import empty_frame, literal_frame
-from spanwright.sources.tables import Sources
+from spanwright.sources.tables import SOURCE_SCHEMAS, Sources
 
 CORE_TABLES = ("enrollment_hcp", "enrollment_member", "enrollment_benefit_plan_span")
 SATELLITE_TABLES = ("enrollment_address", "enrollment_language", "enrollment_ethnicity",
@@ -51,16 +51,7 @@ REPORTED_SATELLITES = ("enrollment_address", "enrollment_language", "enrollment_
 # The month before the default reference date.
 PREVIOUS_DATE = dt.date(2026, 8, 1)
 
-FEED_SCHEMA = (
-    "feed_code string, active_flag string, span_policy string, eligibility_date_source string, "
-    "eligibility_timeframe_count int, eligibility_timeframe_qualifier string, "
-    "member_status_filter string, county_filter string, benefit_plan_filter string, "
-    "capitation_network_scope string, capitation_supplier_scope string, "
-    "include_direct_members_flag string, exclude_deceased_flag string, "
-    "exclude_newborn_flag string, exclude_non_full_scope_flag string, "
-    "exclude_unmet_soc_flag string, exclude_wellrec_only_flag string, "
-    "wellrec_county_exception string, exclude_duplicate_flag string, exclude_hcp_list string, "
-    "require_cin_extended_flag string, exclude_benefit_plan_list string, file_type string")
+FEED_SCHEMA = SOURCE_SCHEMAS["publication_feed"]
 
 
 class Warehouse:

@@ -107,8 +107,8 @@ def member_language_codes(language: DataFrame, language_xwalk: DataFrame,
     """At most one spoken and one written language per member, with indicator and X12 code."""
     picked = R.keep_first(language, ["member_identifier", "language_use"], [
         F.col("priority").asc_nulls_first(), F.col("language_code").asc()])
-    mapping = F.broadcast(language_x12_mapping(language_xwalk, now).select(
-        F.col("lang_description").alias("__desc"), F.col("lang_x12_code").alias("__x12")))
+    mapping = language_x12_mapping(language_xwalk, now).select(
+        F.col("lang_description").alias("__desc"), F.col("lang_x12_code").alias("__x12"))
     out = picked.join(mapping, picked["language_code"] == mapping["__desc"], "left")
     return out.select(
         "member_identifier",

@@ -144,7 +144,7 @@ def members_unknown_hcp(model: EnrollmentModel) -> DataFrame:
     """Snapshot members whose non-blank HCP number the county dimension does not hold."""
     picked = E.pick_member_versions(model.staged_members).select(
         "member_identifier", F.col("hcp_number").alias("raw_hcp_number"))
-    known = F.broadcast(model.hcp.select(F.col("hcp_number").alias("raw_hcp_number")))
+    known = model.hcp.select(F.col("hcp_number").alias("raw_hcp_number"))
     return picked.filter(F.col("raw_hcp_number").isNotNull()).join(
         known, "raw_hcp_number", "left_anti").select("member_identifier", "raw_hcp_number")
 

@@ -37,11 +37,6 @@ REFERENCE_SQL: dict[str, str] = {
     "member_primary_ethnicity": O.PRIMARY_ETHNICITY,
     "member_published_phone": O.PUBLISHED_PHONE,
     "member_residential_mailing": O.RESIDENTIAL_MAILING,
-    "language_x12_mapping": O.LANGUAGE_X12_MAPPING,
-    "member_language_codes": O.MEMBER_LANGUAGE_CODES,
-    "covered_span_languages": O.COVERED_SPAN_LANGUAGES,
-    "member_other_insurance_top5": O.OTHER_INSURANCE_TOP5,
-    "covered_span_carrier_count": O.COVERED_SPAN_CARRIER_COUNT,
     "duplicate_current_versions": O.DUPLICATE_CURRENT_VERSIONS,
     "zero_day_spans": O.ZERO_DAY_SPANS,
     "members_unknown_hcp": O.MEMBERS_UNKNOWN_HCP,

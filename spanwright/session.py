@@ -24,8 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
-    # A side is only broadcast by the planner below this size; the jobs
-    # themselves broadcast only tables with a fixed, small size.
+    # The planner broadcasts a side below this size; the jobs give no hints.
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }
 

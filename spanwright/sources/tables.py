@@ -94,6 +94,17 @@ SOURCE_SCHEMAS: dict[str, str] = {
     "supplier_location": (
         "supplier_location_hcc_id string, supplier_loc_hist_fact_key bigint, "
         "version_exp_date timestamp_ntz, deleted_flag string"),
+    # Settings of each feed; absent where a warehouse keeps its own.
+    "publication_feed": (
+        "feed_code string, active_flag string, span_policy string, eligibility_date_source string, "
+        "eligibility_timeframe_count int, eligibility_timeframe_qualifier string, "
+        "member_status_filter string, county_filter string, benefit_plan_filter string, "
+        "capitation_network_scope string, capitation_supplier_scope string, "
+        "include_direct_members_flag string, exclude_deceased_flag string, "
+        "exclude_newborn_flag string, exclude_non_full_scope_flag string, "
+        "exclude_unmet_soc_flag string, exclude_wellrec_only_flag string, "
+        "wellrec_county_exception string, exclude_duplicate_flag string, exclude_hcp_list string, "
+        "require_cin_extended_flag string, exclude_benefit_plan_list string, file_type string"),
 }
 
 # Tables whose rows carry a deletion flag.
@@ -103,7 +114,7 @@ FLAGGED_SOURCES = (
     "member_compliance", "member_other_insurance",
 )
 
-OPTIONAL_SOURCES = ("member_ethnicity", "member_contact", "supplier_location")
+OPTIONAL_SOURCES = ("member_ethnicity", "member_contact", "supplier_location", "publication_feed")
 
 
 def source_schema(table: str) -> StructType:

@@ -80,7 +80,7 @@ def member_snapshot_updates(stream: DataFrame, as_of: dt.date) -> DataFrame:
 
 def member_snapshot_writer(log_path: str, hcp: DataFrame, compact_every: int = COMPACT_EVERY):
     """Appends changed members, with HCP numbers the dimension does not know nulled."""
-    known = F.broadcast(hcp.select(F.col("hcp_number").alias("__known")))
+    known = hcp.select(F.col("hcp_number").alias("__known"))
 
     def transform(batch: DataFrame) -> DataFrame:
         out = batch.join(known, batch["raw_hcp"] == known["__known"], "left")

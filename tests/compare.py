@@ -13,6 +13,7 @@ SOURCE_TABLES = (
     "member_version", "plan_selection", "member_address", "member_language", "language_xwalk",
     "member_other_id", "member_provider", "provider_supplier", "member_udt", "member_compliance",
     "member_other_insurance", "member_ethnicity", "member_contact", "supplier_location", "county_xwalk",
+    "publication_feed",
 )
 
 

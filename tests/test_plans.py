@@ -32,11 +32,11 @@ def test_member_scan_pushes_bounds_and_prunes_columns(spark, small_dir):
     assert "marital_status_code" not in read_schema
 
 
-def test_only_fixed_lists_are_broadcast_explicitly(spark, small_dir):
+def test_only_fixed_lists_are_broadcast_and_without_hints(spark, small_dir):
     from spanwright.plans import jobs
 
     df = jobs.build_member(spark, small_dir)
-    assert df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 1
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") == 0
     df.count()
     physical = plan_text(df)
     # The broadcast side is the join's last child, so its subtree ends the plan text.
