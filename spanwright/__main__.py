@@ -28,7 +28,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--warehouse", required=True, help="warehouse root folder")
     p.add_argument("--reference-date", type=_date)
     p.add_argument("--as-of", type=_date, help="snapshot date of the source versions")
-    p.add_argument("--feed", default="ALL", help="feed code (publish) or feed to check (loads)")
+    p.add_argument("--feed", help="feed to publish; in loads, a feed that must be configured")
     p.add_argument("--master", help="Spark master; leave unset on a cluster")
     return p
 
@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None, stop: bool = True) -> int:
     elif args.command == "load-satellites":
         print(PL.load_satellites_into(wh, args.extracts, reference_date, args.feed, as_of))
     elif args.command == "publish":
-        print(PL.publish_into(wh, args.extracts, args.feed, reference_date, as_of))
+        print(PL.publish_into(wh, args.extracts, args.feed or "ALL", reference_date, as_of))
     elif args.command == "publish-all":
         print(PL.publish_all_into(wh, args.extracts, reference_date, as_of))
     elif args.command == "cycle":

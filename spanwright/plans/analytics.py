@@ -20,12 +20,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanwright.functions import columns as C
 from spanwright.functions import predicates as P
+from spanwright.operators import relational as R
 from spanwright.operators.components import connected_components
 from spanwright.operators.periods import merge_periods
 from spanwright.plans import entities as E
@@ -71,7 +71,8 @@ def duplicate_member_groups(spark: SparkSession, location: str) -> DataFrame:
     links = identification_links(Sources(spark, location).member_other_id)
     labels = connected_components(links, "member_identifier", "number")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    out = labels.join(sizes, "component").filter(F.col("group_size") >= 2)
+    # A very large group is looked up in parts.
+    out = R.spread_lookup(labels, sizes, "component", "member_identifier").filter(F.col("group_size") >= 2)
     return out.select("member_identifier", F.col("component").alias("group_id"), "group_size")
 
 
@@ -87,6 +88,8 @@ def continuous_enrollment_periods(spark: SparkSession, location: str) -> DataFra
 
 HORIZON_MONTHS = 6
 TRAINING_OFFSET_MONTHS = 12
+NUMBERS = ("tenure_days", "age_years", "age_unknown", "full_scope", "share_of_cost", "prior_spans")
+CATEGORIES = ("plan", "status", "gender")
 
 
 def span_features(spans: DataFrame, members: DataFrame, at: dt.date) -> DataFrame:
@@ -126,15 +129,12 @@ def training_set(spans: DataFrame, members: DataFrame, reference_date: dt.date)
 
 
 def risk_pipeline() -> Pipeline:
-    categorical = ["plan", "status", "gender"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep")
-                for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in categorical],
-                            outputCols=[f"{c}_vector" for c in categorical], handleInvalid="keep")
+                for c in CATEGORIES]
+    encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORIES],
+                            outputCols=[f"{c}_vector" for c in CATEGORIES], handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=["tenure_days", "age_years", "age_unknown", "full_scope", "share_of_cost",
-                   "prior_spans"] + [f"{c}_vector" for c in categorical],
-        outputCol="features")
+        inputCols=[*NUMBERS, *[f"{c}_vector" for c in CATEGORIES]], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
                                regParam=0.01, standardization=True)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
@@ -172,6 +172,26 @@ def held_out_auc(model: EnrollmentModel, reference_date: dt.date, folds: int = 5
     return BinaryClassificationEvaluator(labelCol="label").evaluate(fitted.transform(test))
 
 
+def risk_score(fitted: PipelineModel) -> Column:
+    """The fitted model's probability as a column expression over ``span_features``.
+
+    Weights are read from the model here, so scoring sends no fitted object to the tasks.
+    """
+    regression = fitted.stages[-1]
+    weights = iter(regression.coefficients.toArray().tolist())
+    margin = F.lit(float(regression.intercept))
+    for name in NUMBERS:
+        margin = margin + F.col(name) * F.lit(next(weights))
+    for name, indexer in zip(CATEGORIES, fitted.stages):
+        known = {label: next(weights) for label in indexer.labels}
+        unseen = F.lit(next(weights))
+        if known:
+            table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+            unseen = F.coalesce(F.try_element_at(table, F.col(name)), unseen)
+        margin = margin + unseen
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def score_open_spans(model: EnrollmentModel, fitted: PipelineModel,
                      reference_date: dt.date) -> DataFrame:
     """Probability that each span open on the reference date ends within six months."""
@@ -179,10 +199,8 @@ def score_open_spans(model: EnrollmentModel, fitted: PipelineModel,
         (F.col("member_benefit_plan_start_date") <= C.date_lit(reference_date))
         & (F.col("member_benefit_plan_end_date").isNull()
            | (F.col("member_benefit_plan_end_date") > C.date_lit(reference_date))))
-    features = span_features(spans, model.member, reference_date).checkpoint()
-    scored = fitted.transform(features)
-    prob = vector_to_array(F.col("probability"))[1]
-    return scored.select(*E.SPAN_KEY, "tenure_days", prob.alias("risk_score"))
+    return span_features(spans, model.member, reference_date).select(
+        *E.SPAN_KEY, "tenure_days", risk_score(fitted).alias("risk_score"))
 
 
 def disenrollment_risk_model(spark: SparkSession, location: str) -> DataFrame:

@@ -14,7 +14,7 @@ import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwright import settings
@@ -41,7 +41,7 @@ def read_events(spark: SparkSession, root: str) -> DataFrame:
     path = log_location(root)
     if not sinks.exists(spark, path):
         return empty_frame(spark, RUN_EVENT_SCHEMA)
-    return spark.read.schema(RUN_EVENT_SCHEMA).parquet(path)
+    return spark.read.schema(RUN_EVENT_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def current_runs(events: DataFrame) -> DataFrame:
@@ -91,16 +91,21 @@ def abandoned_updates(runs: DataFrame, now: dt.datetime,
 
 @dataclass
 class RunLog:
-    """Appends run events for one batch of loads under a warehouse root."""
+    """Appends run events for one batch of loads under a warehouse root.
+
+    Loads of one batch may run in several threads, and several batches or drivers
+    may write to one log: a run's id belongs to whoever creates its id file.
+    """
 
     spark: SparkSession
     root: str
     clock: callable = field(default=dt.datetime.now)
-    first_run: int | None = None
+    # Each batch appends to a folder of its own: two writers in one would disturb each other.
+    name: str = field(default_factory=lambda: f"batch-{uuid.uuid4().hex}")
     _next_id: int | None = None
     _seq: int = 0
-    # Loads may run concurrently from several threads; ids, sequence numbers
-    # and appends to the log folder are serialised.
+    # Runs of this batch that have not ended.
+    _open: dict[int, "Run"] = field(default_factory=dict, repr=False)
     _lock: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def _append(self, rows: list[tuple]) -> None:
@@ -108,18 +113,18 @@ class RunLog:
             return
         with self._lock:
             df = literal_frame(self.spark, rows, RUN_EVENT_SCHEMA)
-            df.coalesce(1).write.mode("append").parquet(log_location(self.root))
+            df.coalesce(1).write.mode("append").parquet(f"{log_location(self.root)}/{self.name}")
 
     def _new_id(self) -> int:
         with self._lock:
             if self._next_id is None:
                 top = read_events(self.spark, self.root).agg(F.max("run_identifier")).first()[0]
                 self._next_id = (top or 0) + 1
-            run_id = self._next_id
+            ids = sinks.table_location(self.root, sinks.CONTROL, "load_run_ids")
+            while not sinks.claim(self.spark, f"{ids}/{self._next_id}"):
+                self._next_id += 1
             self._next_id += 1
-            if self.first_run is None:
-                self.first_run = run_id
-            return run_id
+            return self._next_id - 1
 
     def _event_seq(self) -> int:
         with self._lock:
@@ -128,6 +133,8 @@ class RunLog:
 
     def start(self, entity: str, reference_date: dt.date | None, feed_code: str | None) -> "Run":
         run = Run(self, self._new_id(), entity, reference_date, feed_code, self.clock())
+        with self._lock:
+            self._open[run.run_identifier] = run
         self._append([run.event(RUNNING, None, None, None)])
         return run
 
@@ -143,15 +150,11 @@ class RunLog:
         return literal_frame(self.spark, rows, RUN_EVENT_SCHEMA).drop("event_at", "event_seq")
 
     def fail_open(self, reason: str) -> None:
-        """Mark this batch's still-running runs FAILED with a clipped reason."""
-        if self.first_run is None:
-            return
+        """Mark the runs that this batch started and did not finish FAILED, with a clipped reason."""
+        with self._lock:
+            runs, self._open = list(self._open.values()), {}
         now = self.clock()
-        runs = current_runs(read_events(self.spark, self.root)).filter(
-            (F.col("run_identifier") >= self.first_run) & (F.col("status_code") == RUNNING)).collect()
-        self._append([(r.run_identifier, r.entity_name, r.reference_date, r.feed_code, FAILED,
-                       reason[:REASON_WIDTH], r.started_at, now, r.rows_loaded_count, now,
-                       self._event_seq()) for r in runs])
+        self._append([run.event(FAILED, reason[:REASON_WIDTH], now, None) for run in runs])
 
     @contextmanager
     def batch(self):
@@ -182,15 +185,16 @@ class Run:
 
     def finish(self, rows: int) -> None:
         self.log._append([self.event(SUCCEEDED, None, self.log.clock(), rows)])
+        with self.log._lock:
+            self.log._open.pop(self.run_identifier, None)
 
 
-def write_counted(df: DataFrame, write) -> int:
-    """Write ``df`` with ``write(df)`` and return the rows written, counted during the write."""
+def write_observed(df: DataFrame, write, **metrics: Column) -> dict[str, int]:
+    """Write ``df`` with ``write(df)``; the ``rows`` written and further metrics, counted during the write."""
     # A unique name per write: concurrent writes must not share observed metrics.
     obs = Observation(f"rows_written_{uuid.uuid4().hex}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    write(observed)
-    return int(obs.get["rows"])
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows"), *[m.alias(name) for name, m in metrics.items()]))
+    return {name: int(value or 0) for name, value in obs.get.items()}
 
 
 def with_lineage(df: DataFrame, batch_id: int) -> DataFrame:
@@ -201,9 +205,9 @@ def with_lineage(df: DataFrame, batch_id: int) -> DataFrame:
 
 
 def audited_write(log: RunLog, entity: str, reference_date: dt.date | None,
-                  feed_code: str | None, df: DataFrame, write) -> int:
+                  feed_code: str | None, df: DataFrame, write, **metrics: Column) -> dict[str, int]:
     """Open a run, write ``df`` stamped with the run id, close the run with the rows written."""
     run = log.start(entity, reference_date, feed_code)
-    rows = write_counted(with_lineage(df, run.run_identifier), write)
-    run.finish(rows)
-    return rows
+    counts = write_observed(with_lineage(df, run.run_identifier), write, **metrics)
+    run.finish(counts["rows"])
+    return counts

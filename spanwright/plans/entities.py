@@ -93,10 +93,27 @@ def pick_member_versions(staged: DataFrame) -> DataFrame:
         F.col("source_member_version_key").desc()])
 
 
+def count_member_versions(staged: DataFrame) -> DataFrame:
+    """The pick of ``pick_member_versions`` with how many ``current_versions`` it was made from.
+
+    One aggregate for loads that write every column; where only some are read, the
+    other form lets the scan skip the rest.
+    """
+    latest = F.struct("enrollment_start_date", "source_member_version_key")
+    picked = staged.groupBy("member_identifier").agg(
+        F.max_by(F.struct(*staged.columns), latest).alias("version"),
+        F.count(F.lit(1)).alias("current_versions"))
+    return picked.select("version.*", "current_versions")
+
+
 def build_member(member_version: DataFrame, hcp: DataFrame, as_of: dt.date,
                  row_limit: int = 0) -> DataFrame:
     """Point-in-time member snapshot with HCP numbers the dimension does not know nulled."""
-    picked = pick_member_versions(limit_staged(stage_members(member_version, as_of), row_limit))
+    return snapshot(pick_member_versions(limit_staged(stage_members(member_version, as_of), row_limit)), hcp)
+
+
+def snapshot(picked: DataFrame, hcp: DataFrame) -> DataFrame:
+    """Picked member versions as snapshot rows: unknown HCP numbers nulled, fixed columns added."""
     out = R.null_orphans(picked, "hcp_number", hcp, "hcp_number")
     return out.withColumns({
         "medicare_status_code": F.lit(None).cast("string"),
@@ -379,7 +396,7 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
         C.clip("provider_selection_reason_name", 50).alias("selection_reason_name"),
         F.col("member_history_fact_key").alias("source_member_version_key"),
         F.col("supplier_hcc_id").alias("__supplier"),
-        F.col("supplier_location_hcc_id").alias("__location"),
+        F.trim(F.col("supplier_location_hcc_id")).alias("__location"),
         F.col("member_provider_oid"),
     )
     picked = R.keep_first(staged, PROVIDER_KEY, [F.col("member_provider_oid").desc()])

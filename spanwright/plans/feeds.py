@@ -20,6 +20,7 @@ from spanwright.functions import columns as C
 from spanwright.functions import predicates as P
 from spanwright.operators import relational as R
 from spanwright.plans import eligibility as EL
+from spanwright.plans import oracle as O
 from spanwright.plans import quality as Q
 from spanwright.plans.model import DEFAULT_DATE, EnrollmentModel
 from spanwright.settings import FeedConfig
@@ -164,3 +165,9 @@ def feed_population_diff(spark: SparkSession, location: str,
     Q.require(not set(codes) <= set(active), 50020)
     model.materialize("member", "provider")
     return population_difference(model, [active[code] for code in dict.fromkeys(codes)], DEFAULT_DATE)
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "feed_exclusion_report": O.FEED_EXCLUSIONS,
+    "feed_population_diff": O.FEED_DIFFERENCE,
+}

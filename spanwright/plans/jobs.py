@@ -283,16 +283,6 @@ def member_other_insurance_top5(spark: SparkSession, location: str) -> DataFrame
     return top5.drop("source_member_version_key")
 
 
-def covered_span_carrier_count(spark: SparkSession, location: str) -> DataFrame:
-    """Reference-date coverage with the published carrier count per span."""
-    coverage = coverage_on_date(spark, location)
-    counts = PB.carrier_counts(PB.member_other_insurance_top5(
-        model_at(spark, location).other_insurance))
-    out = coverage.join(counts, "member_identifier", "left")
-    return out.select(*E.SPAN_KEY, F.coalesce(F.col("cob_carrier_count"),
-                                              F.lit(0).cast("smallint")).alias("cob_carrier_count"))
-
-
 def publish_spans(spark: SparkSession, location: str) -> DataFrame:
     """The published 53-column span record of the permissive feed (not written)."""
     model = model_at(spark, location, materialize=("member", "provider"))
@@ -353,6 +343,11 @@ def constraint_violations(spark: SparkSession, location: str) -> DataFrame:
     return Q.constraint_violations(model_at(spark, location))
 
 
+def declared_rule_violations(spark: SparkSession, location: str) -> DataFrame:
+    """Violations of every declared key and never-null rule, per extract and column."""
+    return Q.declared_rule_violations(model_at(spark, location).sources)
+
+
 def validate_inputs(spark: SparkSession, location: str,
                     reference_date: dt.date = REFERENCE_DATE) -> DataFrame:
     """Which pre-flight checks fail for the given reference date and extracts."""

@@ -189,7 +189,7 @@ def publish_spans(population: DataFrame, model: EnrollmentModel, feed: FeedConfi
     ``profile`` is a written ``member_profile``; without it the profile is built
     from the model.
     """
-    maintenance = (settings.FULL_FILE_MAINTENANCE_TYPE if feed.file_type == "FULL" else None)
+    maintenance = (settings.FULL_FILE_MAINTENANCE_TYPE if (feed.file_type or "").upper() == "FULL" else None)
     details = profile if profile is not None else member_profile(model)
     out = population.join(details, "member_identifier", "inner")
     return out.select(
@@ -242,15 +242,3 @@ def publish_other_insurance(spans: DataFrame, model: EnrollmentModel,
     out = spans.select(*SPAN_KEY).join(top5, "member_identifier", "inner")
     return out.select(*INSURANCE_COLUMNS[:-1],
                       F.lit(batch_id).cast("int").alias("insert_batch_id"))
-
-
-def publish_tables(model: EnrollmentModel, feed: FeedConfig, reference_date: dt.date,
-                   batch_id: int | None = None) -> dict[str, DataFrame]:
-    """The three published tables of one feed and date, as plans."""
-    population = EL.select_population(model, feed, reference_date)
-    spans = publish_spans(population, model, feed, reference_date, batch_id)
-    return {
-        "member_benefit_plan_span": spans,
-        "member_language": publish_languages(spans, model, batch_id),
-        "member_other_insurance": publish_other_insurance(spans, model, batch_id),
-    }

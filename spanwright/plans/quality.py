@@ -8,6 +8,7 @@ checks.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from spanwright.functions import predicates as P
 from spanwright.operators import relational as R
 from spanwright.plans import entities as E
 from spanwright.plans.model import EnrollmentModel
-from spanwright.sources.tables import FLAGGED_SOURCES
+from spanwright.sources.tables import FLAGGED_SOURCES, Sources
 
 
 class InputCheckError(RuntimeError):
@@ -219,9 +220,8 @@ def constraint_violations(model: EnrollmentModel) -> DataFrame:
     spans = s.plan_selection.select(E.member_id().alias("__id"))
     orphans = spans.join(known, spans["__id"] == known["__id"], "left_anti").agg(
         F.count(F.lit(1)).alias("violations"))
-    ohi = s.member_other_insurance.agg(
-        F.count_if(out_of_range("effective_date")).alias("eff"),
-        F.count_if(out_of_range("termination_date")).alias("term"))
+    dates = {"ohi_effective_out_of_range": "effective_date", "ohi_termination_out_of_range": "termination_date"}
+    ohi = s.member_other_insurance.agg(*[F.count_if(out_of_range(c)).alias(rule) for rule, c in dates.items()])
     address = s.member_address.agg(F.count_if(
         ~F.coalesce(F.col("rec_type") == settings.PRACTICE_REC_TYPE, F.lit(False))
         & F.col("priority").isNull()).alias("violations"))
@@ -229,14 +229,79 @@ def constraint_violations(model: EnrollmentModel) -> DataFrame:
         repeated.select(F.lit("version_key_repeated").alias("rule_name"),
                         F.col("violations").cast("bigint").alias("violations")),
         orphans.select(F.lit("span_orphan").alias("rule_name"), "violations"),
-        ohi.select(F.lit("ohi_effective_out_of_range").alias("rule_name"),
-                   F.col("eff").alias("violations")),
-        ohi.select(F.lit("ohi_termination_out_of_range").alias("rule_name"),
-                   F.col("term").alias("violations")),
+        ohi.unpivot([], list(dates), "rule_name", "violations"),
         address.select(F.lit("address_priority_null").alias("rule_name"), "violations"),
     ])
 
 
+class TableRules(NamedTuple):
+    """What an extract promises: columns that are never NULL, and one of three key rules.
+
+    ``copies``: rows with the same value there are copies of one row.  ``unique``: no value
+    occurs twice.  Without either, no whole row occurs twice.
+    """
+
+    never_null: tuple[str, ...]
+    copies: str | None = None
+    unique: str | None = None
+
+
+_CHILD = ("member_hcc_id", "member_history_fact_key")
+DECLARED_RULES = {
+    "member_version": TableRules(("member_history_fact_key",), copies="member_history_fact_key"),
+    "plan_selection": TableRules(("member_plan_sel_hist_fact_key",), copies="member_plan_sel_hist_fact_key"),
+    "member_address": TableRules(("address_oid",), copies="address_oid"),
+    "member_language": TableRules(("language_oid", *_CHILD), copies="language_oid"),
+    "language_xwalk": TableRules(("lang_description", "lang_hrp_code")),
+    "member_other_id": TableRules(("member_other_id_oid", *_CHILD), copies="member_other_id_oid"),
+    "member_provider": TableRules(("member_provider_oid", *_CHILD), copies="member_provider_oid"),
+    "provider_supplier": TableRules(("supplier_hcc_id",)),
+    "member_udt": TableRules(("udt_oid", *_CHILD), copies="udt_oid"),
+    "member_compliance": TableRules(("compliance_program_oid", *_CHILD), copies="compliance_program_oid"),
+    "member_other_insurance": TableRules(
+        ("cob_policy_key", "member_hcc_id", "member_other_insurance_oid"), copies="member_other_insurance_oid"),
+    "county_xwalk": TableRules(("county_name",)),
+    "member_ethnicity": TableRules(("ethnicity_oid", *_CHILD), copies="ethnicity_oid"),
+    "member_contact": TableRules(("contact_info_oid", *_CHILD), copies="contact_info_oid"),
+    "supplier_location": TableRules(
+        ("supplier_loc_hist_fact_key", "supplier_location_hcc_id"), copies="supplier_loc_hist_fact_key"),
+    "publication_feed": TableRules(
+        ("active_flag", "eligibility_timeframe_count", "feed_code"), unique="feed_code"),
+}
+
+
+def broken_rules(df: DataFrame, table: str, rules: TableRules) -> DataFrame:
+    """``source_table``, ``rule_name``, ``column_name`` and ``violations`` of every rule, from one scan.
+
+    NULLs are counted in rows, key rules in keys (or whole rows) that break them.
+    """
+    row = F.xxhash64(*df.columns)
+    # Without a key, a row is known by two hashes of all its columns.
+    key = [F.col(rules.copies or rules.unique)] if rules.copies or rules.unique else [
+        row, F.xxhash64(F.lit(table), *df.columns)]
+    nulls = {f"n{i}": F.count_if(F.col(c).isNull()) for i, c in enumerate(rules.never_null)}
+    keys = df.groupBy(*[k.alias(f"key{i}") for i, k in enumerate(key)]).agg(
+        F.count(F.lit(1)).alias("rows"), (F.min(row) != F.max(row)).alias("differ"),
+        *[count.alias(name) for name, count in nulls.items()])
+    broken = F.col("differ") if rules.copies else F.col("rows") > 1
+    # A NULL key is reported as such.
+    counted = keys.agg(F.count_if(broken & F.col("key0").isNotNull()).alias("keys"),
+                       *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nulls])
+    kind = "same_key_same_row" if rules.copies else "value_unique" if rules.unique else "row_unique"
+    found = F.array(
+        F.struct(F.lit(kind).alias("rule_name"), F.lit(rules.copies or rules.unique).alias("column_name"),
+                 F.col("keys").alias("violations")),
+        *[F.struct(F.lit("never_null").alias("rule_name"), F.lit(c).alias("column_name"),
+                   F.col(name).alias("violations")) for name, c in zip(nulls, rules.never_null)])
+    return counted.select(F.lit(table).alias("source_table"), F.inline(found))
+
+
+def declared_rule_violations(sources: Sources) -> DataFrame:
+    """How often each extract breaks each of its declared rules."""
+    return R.union_labelled([broken_rules(sources.table(table), table, rules)
+                             for table, rules in DECLARED_RULES.items()])
+
+
 # --- pre-flight checks -----------------------------------------------------------
 
 def reference_date_ok(reference_date: dt.date) -> bool:
@@ -277,10 +342,6 @@ def require(condition_failed: bool, code: int) -> None:
         raise InputCheckError(code, MESSAGES[code])
 
 
-def is_empty(df: DataFrame) -> bool:
-    return df.isEmpty()
-
-
 # --- reconciliation ---------------------------------------------------------------
 
 def feed_summary(population: DataFrame) -> DataFrame:

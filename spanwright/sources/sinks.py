@@ -1,16 +1,23 @@
-"""Table sinks: full refresh, one-partition republish, and clearing.
+"""Table sinks: full refresh and one-partition republish, several tables at a time.
 
 Tables are Parquet folders under a warehouse root.  Conformed tables are
 rewritten whole.  Published tables are partitioned by ``reference_date`` and
-``feed_code``; a republish overwrites exactly one partition folder, so other
+``feed_code``; a republish replaces exactly one partition folder, so other
 dates and feeds are untouched and an empty result leaves that partition empty.
+
+A load writes all its tables beside the current ones, under ``spare/``, and then
+changes places by renaming (``TableSwitch``).  A load that fails before that leaves the
+current tables as they were.  The tables before stay in ``spare/`` until the
+next load writes there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanwright.sources.literal import empty_frame
@@ -19,6 +26,7 @@ CONFORMED = "odm"
 PUBLISHED = "pub"
 CONTROL = "ctl"
 CONFIG = "cfg"
+SPARE = "spare"
 
 
 def table_location(root: str, layer: str, table: str) -> str:
@@ -49,26 +57,74 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Full refresh of a table folder."""
-    df.write.mode("overwrite").parquet(path)
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it was there already, so only one driver gets it."""
+    fs, hpath = _fs(spark, path)
+    return fs.createNewFile(hpath)
 
 
-def replace_partition(df: DataFrame, root: str, table: str, reference_date: dt.date,
-                      feed_code: str) -> str:
-    """Overwrite one date-and-feed partition of a published table with ``df``.
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, hpath = _fs(spark, source)
+    to = spark._jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(hpath, to):
+        raise OSError(f"could not rename {source} to {target}")
 
-    The partition columns are implied by the folder, so they are dropped from
-    the files.  An empty ``df`` leaves an empty partition.
-    """
-    path = partition_location(root, table, reference_date, feed_code)
-    df.drop("reference_date", "feed_code").write.mode("overwrite").parquet(path)
-    return path
 
+class TableSwitch:
+    """New versions of tables under one warehouse root, put in place together.
 
-def clear_table(spark: SparkSession, schema: StructType, path: str) -> None:
-    """Empty a table folder, keeping its schema."""
-    empty_frame(spark, schema).write.mode("overwrite").parquet(path)
+    ``write`` fills a table's spare folder, ``read`` gives what was written, and
+    ``commit`` exchanges every written table with its spare.  Writes may come from
+    several threads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._written: list[str] = []
+        self._lock = threading.Lock()
+
+    def spare(self, path: str) -> str:
+        """Where the next version of the table at ``path`` is written."""
+        return f"{self.root}/{SPARE}/{path.removeprefix(self.root).lstrip('/')}"
+
+    def write(self, df: DataFrame, path: str) -> None:
+        self._settle(path)
+        df.write.mode("overwrite").parquet(self.spare(path))
+        with self._lock:
+            self._written.append(path)
+
+    def write_partition(self, df: DataFrame, table: str, reference_date: dt.date, feed_code: str) -> None:
+        """The next version of one date-and-feed partition; the folder implies those two columns."""
+        self.write(df.drop("reference_date", "feed_code"),
+                   partition_location(self.root, table, reference_date, feed_code))
+
+    def clear(self, schema: StructType, path: str) -> None:
+        """An empty next version of a table, with its schema."""
+        self.write(empty_frame(self.spark, schema), path)
+
+    def read(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(self.spare(path))
+
+    def commit(self) -> None:
+        """Put every written table in place of the current one."""
+        for path in self._written:
+            if exists(self.spark, path):
+                _rename(self.spark, path, self._leaving(path))
+            _rename(self.spark, self.spare(path), path)
+            if exists(self.spark, self._leaving(path)):
+                _rename(self.spark, self._leaving(path), self.spare(path))
+        self._written = []
+
+    def _leaving(self, path: str) -> str:
+        return f"{self.spare(path)}.leaving"
+
+    def _settle(self, path: str) -> None:
+        """Finish an exchange that a stopped driver left half done."""
+        if exists(self.spark, self._leaving(path)):
+            missing = not exists(self.spark, path)
+            _rename(self.spark, self._leaving(path), path if missing else self.spare(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -90,8 +146,6 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
 def read_partition(spark: SparkSession, root: str, table: str, reference_date: dt.date,
                    feed_code: str) -> DataFrame:
     """One partition of a published table, with its partition columns restored."""
-    from pyspark.sql import functions as F
-
     df = spark.read.parquet(partition_location(root, table, reference_date, feed_code))
     return df.select(F.lit(reference_date).cast("date").alias("reference_date"),
                      F.lit(feed_code).alias("feed_code"), *df.columns)

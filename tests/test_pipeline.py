@@ -49,11 +49,8 @@ def test_satellite_counts_match_reference(spark, small_dir, loaded):
 
 def test_core_diagnostics_count_duplicates_and_zero_day_spans(spark, small_dir, loaded):
     wh, _, _ = loaded
-    got = {r.check_name: r.rows for r in PL.core_diagnostics(wh, small_dir).collect()}
-    kept = {r.check_name: r.rows for r in spark.read.parquet(
-        PL.core_report_location(wh, REF)).collect()}
-    assert got == kept
-    assert got == {
+    kept = {r.check_name: r.rows for r in spark.read.parquet(PL.core_report_location(wh, REF)).collect()}
+    assert kept == {
         "members_with_several_current_versions": jobs.duplicate_current_versions(spark, small_dir).count(),
         "zero_day_spans": jobs.zero_day_spans(spark, small_dir).count()}
 
@@ -76,7 +73,7 @@ def test_every_write_is_audited(spark, loaded):
     assert all(r.status_code == A.SUCCEEDED for r in runs)
     loads = {r.entity_name: r.rows_loaded_count for r in runs if r.entity_name.startswith("odm.")}
     assert loads == {f"odm.{k}": v for k, v in {**core, **sats}.items()}
-    assert len(runs) == len(core) + len(sats) + 6
+    assert len(runs) == len(core) + len(sats) + 2 * 4
     assert sorted(r.run_identifier for r in runs) == list(range(1, len(runs) + 1))
 
 
@@ -246,3 +243,155 @@ def test_core_reload_clears_dependents(spark, small_dir):
     assert "insert_batch_id" in wh.read("enrollment_address").columns
     assert PL.partition_counts(wh, REF).count() == 0
     assert wh.read(PL.PROFILE_TABLE).count() == 0
+
+
+def stored_tables(wh):
+    """Rows of every conformed and published table."""
+    return (spark_rows(PL.table_counts(wh, PL.CORE_TABLES + PL.SATELLITE_TABLES)),
+            spark_rows(PL.partition_counts(wh, REF).orderBy("table_name", "feed_code")))
+
+
+def test_failed_writes_leave_all_tables_as_they_were(spark, small_dir, loaded, monkeypatch):
+    wh, _, _ = loaded
+    before = stored_tables(wh)
+
+    def failing(table):
+        write = sinks.TableSwitch.write
+
+        def run(self, df, path):
+            if table in path:
+                raise OSError("made-up disk error for the test")
+            write(self, df, path)
+        return run
+
+    for table, load in (
+            ("enrollment_benefit_plan_span", lambda: PL.load_core_into(wh, small_dir)),
+            ("enrollment_provider", lambda: PL.load_satellites_into(wh, small_dir)),
+            ("member_other_insurance", lambda: PL.publish_into(wh, small_dir, "ALL"))):
+        with monkeypatch.context() as patch:
+            patch.setattr(sinks.TableSwitch, "write", failing(table))
+            with pytest.raises(OSError, match="made-up"):
+                load()
+        assert stored_tables(wh) == before
+    failed = wh.log().runs().filter(F.col("status_code") == A.FAILED).collect()
+    assert {r.entity_name for r in failed} == {
+        "odm.enrollment_benefit_plan_span", "odm.enrollment_provider", "pub.member_other_insurance"}
+
+
+def test_a_half_done_exchange_is_finished(spark, tmp_path):
+    root = str(tmp_path / "w")
+    for value in (1, 2):
+        switch = sinks.TableSwitch(spark, root)
+        switch.write(spark.range(value), f"{root}/odm/t")
+        switch.commit()
+    # As a driver leaves it that stops right after the first rename.
+    sinks._rename(spark, f"{root}/odm/t", f"{root}/spare/odm/t.leaving")
+    switch = sinks.TableSwitch(spark, root)
+    switch.write(spark.range(3), f"{root}/odm/t")
+    assert spark.read.parquet(f"{root}/odm/t").count() == 2
+    switch.commit()
+    assert spark.read.parquet(f"{root}/odm/t").count() == 3
+    assert switch.read(f"{root}/odm/t").count() == 2
+
+
+def test_one_failed_feed_leaves_the_others_alone(spark, small_dir, loaded, monkeypatch):
+    wh, _, _ = loaded
+    write = sinks.TableSwitch.write_partition
+
+    def failing(self, df, table, reference_date, feed_code):
+        if feed_code == "RECENT":
+            raise OSError("made-up disk error for the test")
+        write(self, df, table, reference_date, feed_code)
+
+    top = wh.log().runs().agg(F.max("run_identifier")).first()[0]
+    monkeypatch.setattr(sinks.TableSwitch, "write_partition", failing)
+    with pytest.raises(OSError, match="made-up"):
+        PL.publish_all_into(wh, small_dir)
+    runs = wh.log().runs().filter(F.col("run_identifier") > top).collect()
+    assert {r.feed_code for r in runs if r.status_code == A.FAILED} == {"RECENT"}
+    assert {r.feed_code for r in runs if r.status_code == A.SUCCEEDED} == {"ALL", "STRICT", "CAP", "DIRECT", "NULLS"}
+
+
+def test_two_batches_at_once_get_different_run_ids(spark):
+    wh = PL.fresh_warehouse(spark)
+    first, second = wh.log(), wh.log()
+    ids = [log.start("odm.enrollment_member", REF, None).run_identifier for log in (first, second, first, second)]
+    assert sorted(ids) == [1, 2, 3, 4]
+    second.fail_open("made-up failure for the test")
+    states = {r.run_identifier: r.status_code for r in first.runs().collect()}
+    assert [states[i] for i in ids] == [A.RUNNING, A.FAILED] * 2
+
+
+def test_the_log_shows_spans_lost_between_selection_and_publish(spark, small_dir):
+    wh = PL.fresh_warehouse(spark)
+    PL.load_core_into(wh, small_dir)
+    PL.load_satellites_into(wh, small_dir)
+    # One member is taken out of the details for the test.
+    switch, path = wh.switch(), wh.conformed(PL.PROFILE_TABLE)
+    lost = jobs.population_all_spans(spark, small_dir).select("member_identifier").first()[0]
+    switch.write(wh.read(PL.PROFILE_TABLE).filter(F.col("member_identifier") != lost), path)
+    switch.commit()
+    PL.publish_into(wh, small_dir, "ALL")
+    rows = {r.entity_name: r.rows_loaded_count for r in wh.log().runs().filter("feed_code = 'ALL'").collect()}
+    spans = jobs.population_all_spans(spark, small_dir)
+    assert rows["pub.feed_population"] == spans.count()
+    assert rows["pub.feed_population"] - rows["pub.member_benefit_plan_span"] == spans.filter(
+        F.col("member_identifier") == lost).count() > 0
+
+
+def test_carrier_counts_change_one_published_partition(spark, small_dir):
+    wh = PL.fresh_warehouse(spark)
+    PL.load_core_into(wh, small_dir)
+    PL.load_satellites_into(wh, small_dir)
+    PL.publish_into(wh, small_dir, "ALL")
+    PL.publish_into(wh, small_dir, "RECENT")
+
+    def published(feed):
+        return sinks.read_partition(spark, wh.root, "member_benefit_plan_span", REF, feed)
+
+    other = spark_rows(published("RECENT"))
+    before = spark_rows(published("ALL").drop("cob_carrier_count"))
+    # Every policy but the newest is withdrawn for the test.
+    switch, path = wh.switch(), wh.conformed("enrollment_other_insurance")
+    policies = wh.read("enrollment_other_insurance")
+    newest = policies.agg(F.max("cob_policy_identifier")).first()[0]
+    switch.write(policies.filter(F.col("cob_policy_identifier") == newest), path)
+    switch.commit()
+    holders = {r[0] for r in wh.read("enrollment_other_insurance").select("member_identifier").collect()}
+    PL.update_carrier_counts_into(wh, small_dir, "ALL")
+    assert diff(spark_rows(published("ALL").drop("cob_carrier_count")), before) is None
+    assert diff(spark_rows(published("RECENT")), other) is None
+    assert all(r.cob_carrier_count == int(r.member_identifier in holders) for r in published("ALL").collect())
+
+
+def test_carrier_counts_of_coverage(spark, small_dir):
+    top5 = {}
+    for r in jobs.member_other_insurance_top5(spark, small_dir).collect():
+        top5[r.member_identifier] = top5.get(r.member_identifier, 0) + 1
+    expected = {tuple(r)[1:4]: top5.get(r.member_identifier, 0)
+                for r in jobs.coverage_on_date(spark, small_dir).collect()}
+    assert {tuple(r)[:3]: r[3] for r in PL.covered_span_carrier_count(spark, small_dir).collect()} == expected
+
+
+def test_closing_reports_agree_with_each_other(spark, small_dir):
+    rows = {tuple(r)[:3]: r.amount for r in PL.cycle_reports(spark, small_dir).collect()}
+    feeds = {f for _, f, _ in rows}
+    assert len(feeds) == 9
+    for feed in feeds:
+        held = {int(i): n for (report, f, i), n in rows.items() if report == "spans_held" and f == feed}
+        assert sum(held.values()) == rows["summary", feed, "members"]
+        total = sum(spans * n for spans, n in held.items())
+        assert total == rows["summary", feed, "rows_published"] == rows["runs", feed, "spans"]
+        assert total == rows["runs", feed, "population"]
+
+
+def test_published_counts_match_reference(spark, small_dir):
+    got = PL.publish_feed_counts(spark, small_dir).select("feed_code", "span_rows")
+    assert diff(spark_rows(got), duck_rows(duck_connection(small_dir), O.FEED_SPAN_COUNTS)) is None
+
+
+def test_core_load_report_compares_two_months(spark, small_dir):
+    rows = {r.entity_name: r for r in PL.core_load_report(spark, small_dir).collect()}
+    assert set(rows) == set(PL.CORE_TABLES)
+    for r in rows.values():
+        assert r.rows_loaded_count == r.rows_found and r.seconds >= 0 and r.rows_previous_run_count > 0
