@@ -3,6 +3,7 @@ periods against their reference SQL, and the risk model against held-out members
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from compare import diff, duck_connection, duck_rows, spark_rows
@@ -108,6 +109,16 @@ def test_risk_model_beats_chance_on_held_out_members(spark, small_dir):
     assert scores.count() > 0
 
 
+def test_risk_scores_equal_the_fitted_model(spark, small_dir):
+    model = jobs.model_at(spark, small_dir)
+    examples = AN.past_examples(model, AN.DEFAULT_DATE)
+    # Plans that training never saw are scored too.
+    fitted = AN.risk_pipeline().fit(examples.filter("plan != 'MCAL002'"))
+    both = fitted.transform(examples).select(
+        vector_to_array("probability")[1].alias("model"), AN.risk_score(fitted).alias("score"))
+    assert both.filter("score is null or abs(model - score) > 1e-9").isEmpty()
+
+
 def brute_force_periods(spans):
     out = []
     by_member = {}

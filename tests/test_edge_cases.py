@@ -6,17 +6,20 @@ All rows are made up for the tests; the snapshot and reference date is 2026-09-0
 from __future__ import annotations
 
 import datetime as dt
+import types
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import diff, spark_rows
 from spanwright.functions import columns as C
 from spanwright.functions import predicates as P
 from spanwright.plans import eligibility as EL
 from spanwright.plans import entities as E
 from spanwright.plans import publish as PB
-from spanwright.sources.tables import source_schema
+from spanwright.plans import quality as Q
+from spanwright.sources.tables import read_source, source_schema
 
 REF = dt.date(2026, 9, 1)
 
@@ -290,3 +293,68 @@ def test_member_snapshot_refuses_an_empty_stage(spark, tmp_path):
     with pytest.raises(InputCheckError) as err:
         jobs.build_member(spark, str(tmp_path))
     assert err.value.code == 50003
+
+
+def test_language_codes_of_members_and_their_spans(spark):
+    xwalk = table(spark, "language_xwalk", [
+        {"lang_hrp_code": "1", "lang_description": "Spanish", "lang_x12_code": "SPA ", "end_date": ts(2030, 1, 1)},
+        {"lang_hrp_code": "2", "lang_description": "Spanish", "lang_x12_code": "ES", "end_date": ts(2030, 1, 1)},
+        {"lang_hrp_code": "3", "lang_description": "Hmong", "lang_x12_code": " ", "end_date": ts(2030, 1, 1)},
+        {"lang_hrp_code": "4", "lang_description": "Hmong", "lang_x12_code": "HMN", "end_date": ts(2026, 9, 1)},
+        {"lang_hrp_code": "5", "lang_description": "Farsi", "lang_x12_code": "FAS", "end_date": None},
+    ])
+    assert [tuple(r) for r in PB.language_x12_mapping(xwalk, REF).collect()] == [("Spanish", "ES")]
+    language = spark.createDataFrame([
+        ("M1", "SPOKEN", "Spanish", 2, 10), ("M1", "SPOKEN", "Hmong", 3, 10), ("M1", "WRITTEN", "Hmong", None, 10),
+        ("M1", "WRITTEN", "Spanish", 1, 10), ("M2", "SPOKEN", "Farsi", 1, 11), ("M2", "SPOKEN", "Spanish", 1, 11),
+    ], "member_identifier string, language_use string, language_code string, priority int, "
+       "source_member_version_key long")
+    codes = PB.member_language_codes(language, xwalk, REF)
+    assert sorted(tuple(r)[:3] for r in codes.collect()) == [("M1", "6", None), ("M1", "7", "ES"), ("M2", "7", None)]
+    # Spans repeat their member's rows; a member without languages has none.
+    model = types.SimpleNamespace(language=language, now=REF, sources=types.SimpleNamespace(language_xwalk=xwalk))
+    spans = spark.createDataFrame([(REF, "F", m, p, REF) for m, p in (("M1", "A"), ("M1", "B"), ("M2", "A"), ("M3", "A"))],
+                                  "reference_date date, feed_code string, member_identifier string, "
+                                  "benefit_plan_identifier string, member_benefit_plan_start_date date")
+    children = PB.publish_languages(spans, model).collect()
+    assert sorted((r.member_identifier, r.benefit_plan_identifier, r.language_use_indicator) for r in children) == [
+        ("M1", "A", "6"), ("M1", "A", "7"), ("M1", "B", "6"), ("M1", "B", "7"), ("M2", "A", "7")]
+
+
+def test_provider_location_is_matched_without_outer_spaces(spark):
+    rows = [{"member_provider_oid": 1, "member_hcc_id": "M1", "member_history_fact_key": 1,
+             "member_provider_relationship": "PCP", "supplier_location_hcc_id": " L1 ",
+             "member_provider_current_flag": "Y", "member_provider_effective_date": ts(2026, 1, 1)}]
+    members = spark.createDataFrame([("M1", 1)], "member_identifier string, source_member_version_key long")
+    practice = spark.createDataFrame(
+        [(7, "1 Main Street", None, "Town", "CA", "90001")],
+        "supplier_loc_hist_fact_key long, address_line_1_text string, address_line_2_text string, city_name string, "
+        "state_code string, zip_code string")
+    found = E.build_provider(table(spark, "member_provider", rows), members, table(spark, "provider_supplier", []),
+                             table(spark, "supplier_location", [{"supplier_loc_hist_fact_key": 7,
+                                                                 "supplier_location_hcc_id": "L1  "}]), practice, REF)
+    assert found.first().provider_address_line_1_text == "1 Main Street"
+
+
+def test_counted_pick_equals_the_windowed_pick(spark, odd_dir):
+    staged = E.stage_members(read_source(spark, odd_dir, "member_version"), REF)
+    counted = E.count_member_versions(staged)
+    assert diff(spark_rows(counted.drop("current_versions")), spark_rows(E.pick_member_versions(staged))) is None
+    assert counted.agg(F.sum("current_versions")).first()[0] == staged.count()
+
+
+def test_declared_rules_count_what_breaks_them(spark):
+    def broken(name, rows):
+        found = Q.broken_rules(table(spark, name, rows), name, Q.DECLARED_RULES[name]).collect()
+        return {(r.rule_name, r.column_name): r.violations for r in found if r.violations}
+
+    udt = {"udt_oid": 1, "member_hcc_id": "M1", "member_history_fact_key": 1, "udt_name": "a"}
+    assert broken("member_udt", [udt, udt]) == {}
+    assert broken("member_udt", [udt, {**udt, "udt_name": "b"}, {**udt, "udt_oid": None, "member_hcc_id": None}]) == {
+        ("same_key_same_row", "udt_oid"): 1, ("never_null", "udt_oid"): 1, ("never_null", "member_hcc_id"): 1}
+    county_row = {"county_name": "A County", "state_hcp_num": "501"}
+    assert broken("county_xwalk", [county_row, {**county_row, "program": "x"}]) == {}
+    assert broken("county_xwalk", [county_row, county_row]) == {("row_unique", None): 1}
+    feed = {"feed_code": "A", "active_flag": "Y", "eligibility_timeframe_count": 0}
+    assert broken("publication_feed", [feed, {**feed, "active_flag": "N"}]) == {("value_unique", "feed_code"): 1}
+    assert broken("publication_feed", []) == {}
