@@ -22,7 +22,7 @@ from spanwright.llm.words import Memo
 # Documents read together by one task; bounds its memory.
 CHUNK_DOCUMENTS = 2000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_WORD_HASHES = Memo(lambda word: xxhash.xxh3_64_digest(word), 1_000_000)
+_WORD_HASHES = Memo(lambda word: xxhash.xxh3_64_digest(word), 200_000)
 
 
 def in_chunks(documents: DataFrame, key: str, text: str) -> DataFrame:

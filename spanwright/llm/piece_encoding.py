@@ -25,7 +25,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import groupby
 from string import punctuation
 
 import ahocorasick
@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from spanwright.llm.words import Memo, int_lists, with_results
+from spanwright.llm.words import BATCH_TEXTS, Memo, int_lists, with_results
 
 SPACE = "▁"
 # Words with the spaces before them; line feeds stand alone.
@@ -81,7 +81,7 @@ class PieceEncoder:
         self.letters = {p for p in self.score if len(p) == 1}
         # Neighbouring characters inside a piece; no token spans the gap between any others.
         self.joined = {piece[i:i + 2] for piece in self.score for i in range(len(piece) - 1)}
-        self.compatible = Memo(self._compatible, 1_000_000)
+        self.compatible = Memo(self._compatible)
         self.words = Memo(self._encode_segment)
 
     def merged(self, text: str) -> list[str]:
@@ -177,22 +177,37 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = encoder(model).decode
-        for batch in batches:
-            lists = batch.column(ids)
-            at, values = lists.offsets.to_pylist(), lists.values.to_numpy(zero_copy_only=False).tolist()
-            texts = [make(values[a:b]) for a, b in pairwise(at)]
+        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+            texts = [make(i.values.to_pylist()) for i in batch.column(ids)]
             yield batch.append_column(text, pa.array(texts, pa.string()))
 
     schema = T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())])
     return encoded.mapInArrow(run, schema)
 
 
+def encode_and_decode(documents: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+    """``documents`` with the ids of every whole text, ``ids``, and the text they decode to, ``decoded``."""
+    with open(model_path, "rb") as f:
+        model = f.read()
+
+    def make():
+        known = encoder(model)
+
+        def results(texts: list[str]) -> list[pa.Array]:
+            ids = [known.encode(t) for t in texts]
+            back = [known.decode(memoryview(i).cast("i").tolist()) for i in ids]
+            return [int_lists(ids), pa.array(back, pa.string())]
+
+        return results
+
+    return with_results(documents, text, "ids array<int>, decoded string", make)
+
+
 def round_trip_report(spark: SparkSession, location: str, model_path: str | None = None) -> DataFrame:
     """Digests of each document's ids and of the text they decode to."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     documents = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-    ids = encode(documents, path).drop("text")
-    return decode(ids, path).select(
+    return encode_and_decode(documents, path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -12,9 +12,9 @@ in either are in both; ``Rule`` sets other figures.  The join is exact:
    prefix is extended so that a partner must still share one whole combination;
    classes by hash keep the combinations linear in the prefix.
 4. Sets that share an index entry are verified on their whole sets.  First each
-   is compared with one leader of an entry; only sets not yet known to be
-   connected are compared further, so a large group of near copies is never
-   paired up, and no link that joins two groups is missed.  Bitmaps of the sets
+   is compared with leaders of its entries; only sets not yet known to be
+   connected are compared further, and those once, so a large group of near copies
+   is never paired up, and no link that joins two groups is missed.  Bitmaps of the sets
    turn away most pairs first: a shingle that one set lacks flips one bit, so
    two sets differ by at least as many shingles as their bitmaps do by bits.
 
@@ -32,7 +32,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwright.llm import chunks as C
@@ -42,6 +42,10 @@ from spanwright.llm.words import int_lists
 # Shingles in at least 2^6 documents are indexed in combinations of two.
 FREQUENT = 6
 SINGLES_BELOW = 20
+# Leaders that a set is compared with in each later round.
+LEADERS = 8
+# First entries that a set carries, to meet each other set once.
+FIRSTS = 12
 # 64-bit words in a set's bitmap.
 BITMAP = 8
 FACTS = ["n", "alone", *[f"bits{i}" for i in range(BITMAP)]]
@@ -209,6 +213,24 @@ def _settled(labels: DataFrame, links: DataFrame) -> DataFrame:
         labels = merged
 
 
+def _unconnected_pairs(named: DataFrame, rule: Rule) -> DataFrame:
+    """``a`` and ``b``: sets that share an entry, may link and are not known to be connected.
+
+    Alike sets share hundreds of entries but should meet once.  Each carries its first few
+    entries; two sets that find a common one there do not meet under any later entry.
+    """
+    between = named.groupBy("entry").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter(
+        "least != most").select("entry")
+    left = stored(named.join(between, "entry"), "open-entries")
+    firsts = left.groupBy("key").agg(F.slice(F.sort_array(F.collect_list("entry")), 1, FIRSTS).alias("first"))
+    left = left.join(firsts, "key")
+    other = left.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("key", "label", "first", *FACTS)])
+    met = F.array_min(F.array_intersect("first", "first_b")) < F.col("entry")
+    return left.join(other, "entry").filter(
+        (F.col("key") < F.col("key_b")) & (F.col("label") != F.col("label_b")) & _can_link("_b", rule.percent)
+        & ~F.coalesce(met, F.lit(False))).select(F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+
+
 def near_equal_groups(documents: DataFrame, key: str = "doc_id",
                       text: str = "text", rule: Rule = Rule()) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest id reachable by links."""
@@ -224,28 +246,25 @@ def near_equal_groups(documents: DataFrame, key: str = "doc_id",
     entries = stored(entries.join(common, "entry"), "entries")
     labels = sets.select("key", F.col("key").alias("label"))
     links = sets.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
-    few = sets.count() // 50
+    few = sets.count() // 2000
     linked, turn = few + 1, 0
-    # Each set meets the leader with which it shares most entries, until that adds little.
+    # Each set meets the leaders with which it shares most entries, until that adds next to nothing.  At first
+    # all entries of a group of copies have one leader; later each entry has its own, so that a set meets many.
     while linked > few:
-        order = F.col("key") if turn == 0 else F.xxhash64("key", F.lit(turn))
+        order = F.col("key") if turn == 0 else F.xxhash64("key", "entry", F.lit(turn))
         named = entries.join(labels, "key")
         leaders = named.groupBy("entry").agg(F.min_by(F.struct(
             *[F.col(c).alias(f"{c}_b") for c in ("key", "label", *FACTS)]), order).alias("leader"))
         pairs = named.join(leaders.select("entry", "leader.*"), "entry").filter(
             (F.col("label") != F.col("label_b")) & _can_link("_b", rule.percent)).groupBy(
-            F.col("key").alias("a"), F.col("key_b").alias("b")).count().groupBy("a").agg(
-            F.max_by("b", F.struct("count", "b")).alias("b"))
+            F.col("key").alias("a"), F.col("key_b").alias("b")).count().withColumn("place", F.row_number().over(
+                Window.partitionBy("a").orderBy(F.desc("count"), "b"))).filter(
+            F.col("place") <= (LEADERS if turn else 1)).select("a", "b")
         found = stored(_verified(pairs, sets, rule.percent), "links")
         links = links.union(found)
         labels = _hook(labels, found)
         linked, turn = found.count(), turn + 1
-    # What is left to compare: sets that share an entry and are not known to be connected.
-    named = entries.join(labels, "key")
-    other = named.select("entry", *[F.col(c).alias(f"{c}_b") for c in ("key", "label", *FACTS)])
-    pairs = named.join(other, "entry").filter(
-        (F.col("key") < F.col("key_b")) & (F.col("label") != F.col("label_b")) & _can_link("_b", rule.percent)).select(
-        F.col("key").alias("a"), F.col("key_b").alias("b")).distinct()
+    pairs = _unconnected_pairs(entries.join(labels, "key"), rule)
     labels = _settled(labels, stored(links.union(_verified(pairs, sets, rule.percent)), "links"))
     of_digest = sets.join(labels, "key").select("digest", "label")
     smallest = possible.select("key", "digest").join(of_digest, "digest").select("key", "label").distinct()

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+# Texts worked on at a time, however large the batches are that Spark sends.
+BATCH_TEXTS = 1000
+
+
 class Memo(dict):
     """Remembers ``make(key)`` for repeated keys; starts afresh at ``limit`` entries.
 
@@ -17,7 +21,7 @@ class Memo(dict):
     the limit bounds the memory of a task however many words it meets.
     """
 
-    def __init__(self, make: Callable, limit: int = 500_000) -> None:
+    def __init__(self, make: Callable, limit: int = 200_000) -> None:
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -56,7 +60,7 @@ def with_results(documents: DataFrame, text: str, fields: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = make()
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
             found = results(texts_of(batch, text))
             kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n not in new.names]
             yield pa.RecordBatch.from_arrays(
