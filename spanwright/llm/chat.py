@@ -12,7 +12,8 @@ back exactly.  The loss mask lists, turn by turn, which code points of the outpu
 an assistant wrote.
 
 Null texts and roles count as empty.  Messages whose parent does not exist are
-roots.  Everything is built from DataFrame functions.
+roots.  Messages that reply to each other in a circle, and all replies below them,
+have no root and so belong to no path.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -71,14 +72,17 @@ def best_paths(messages: DataFrame, keep: int = 1) -> DataFrame:
     leaves = nodes.join(jumps.select("conv_id", F.col("up").alias("message")), ["conv_id", "message"], "left_anti")
     reached = stored(leaves.select("conv_id", F.col("message").alias("leaf"), F.lit(0).cast("long").alias("back"),
                                    F.col("message").alias("at")), "paths")
+    longest = nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
     step = 1
-    while not jumps.isEmpty():
+    while step <= longest and not jumps.isEmpty():
         further = reached.join(jumps, ["conv_id", "at"]).select(
             "conv_id", "leaf", (F.col("back") + step).alias("back"), F.col("up").alias("at"))
         reached = stored(reached.union(further), "paths")
         above = jumps.select("conv_id", F.col("at").alias("up"), F.col("up").alias("top"))
         jumps = stored(jumps.join(above, ["conv_id", "up"]).select("conv_id", "at", F.col("top").alias("up")), "jumps")
         step *= 2
+    # Only a circle has an ancestor more steps up than there are messages.
+    reached = reached.join(jumps.select("conv_id", F.col("at").alias("leaf")), ["conv_id", "leaf"], "left_anti")
     scores = nodes.select("conv_id", F.col("message").alias("at"), "score")
     ranked = reached.join(scores, ["conv_id", "at"]).groupBy("conv_id", "leaf").agg(
         F.avg("score").alias("score"), F.max("back").alias("depth")).withColumn(

@@ -68,7 +68,8 @@ class Classifier:
     def classify(self, text: str) -> tuple[str, float, bool]:
         """(language, score, rejected) of a text."""
         raw = letters(text)
-        if not self.compressors or not raw:
+        # Fractions and raised digits are no letters, though they pass for word characters.
+        if not self.compressors or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         pieces = [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
         sizes = sorted((sum(len(c.compress(p)) for p in pieces), label)

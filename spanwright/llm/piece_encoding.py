@@ -35,9 +35,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from spanwright.llm.words import BATCH_TEXTS, Memo, int_lists, with_results
+from spanwright.llm.words import Memo, cut, int_lists, with_results
 
 SPACE = "▁"
+# Texts encoded or decoded together, and words and pairs remembered: both bound a task's memory.
+TEXTS_AT_ONCE = 1000
+REMEMBERED = 200_000
 # Words with the spaces before them; line feeds stand alone.
 SEGMENTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -81,8 +84,8 @@ class PieceEncoder:
         self.letters = {p for p in self.score if len(p) == 1}
         # Neighbouring characters inside a piece; no token spans the gap between any others.
         self.joined = {piece[i:i + 2] for piece in self.score for i in range(len(piece) - 1)}
-        self.compatible = Memo(self._compatible)
-        self.words = Memo(self._encode_segment)
+        self.compatible = Memo(self._compatible, REMEMBERED)
+        self.words = Memo(self._encode_segment, REMEMBERED)
 
     def merged(self, text: str) -> list[str]:
         """The merge encoding by definition: join the best-scored pair, leftmost first."""
@@ -166,7 +169,7 @@ def encode(documents: DataFrame, model_path: str, text: str = "text") -> DataFra
         known = encoder(model).encode
         return lambda texts: [int_lists(map(known, texts))]
 
-    return with_results(documents, text, "ids array<int>", make)
+    return with_results(documents, text, "ids array<int>", make, TEXTS_AT_ONCE)
 
 
 def decode(encoded: DataFrame, model_path: str, ids: str = "ids",
@@ -177,7 +180,7 @@ def decode(encoded: DataFrame, model_path: str, ids: str = "ids",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         make = encoder(model).decode
-        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+        for batch in cut(batches, TEXTS_AT_ONCE):
             texts = [make(i.values.to_pylist()) for i in batch.column(ids)]
             yield batch.append_column(text, pa.array(texts, pa.string()))
 
@@ -200,7 +203,7 @@ def encode_and_decode(documents: DataFrame, model_path: str, text: str = "text")
 
         return results
 
-    return with_results(documents, text, "ids array<int>, decoded string", make)
+    return with_results(documents, text, "ids array<int>, decoded string", make, TEXTS_AT_ONCE)
 
 
 def round_trip_report(spark: SparkSession, location: str, model_path: str | None = None) -> DataFrame:

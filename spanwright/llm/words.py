@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-# Texts worked on at a time, however large the batches are that Spark sends.
-BATCH_TEXTS = 1000
-
-
 class Memo(dict):
     """Remembers ``make(key)`` for repeated keys; starts afresh at ``limit`` entries.
 
@@ -21,7 +17,7 @@ class Memo(dict):
     the limit bounds the memory of a task however many words it meets.
     """
 
-    def __init__(self, make: Callable, limit: int = 200_000) -> None:
+    def __init__(self, make: Callable, limit: int = 500_000) -> None:
         super().__init__()
         self.make, self.limit = make, limit
 
@@ -37,6 +33,13 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return ["" if t is None else t for t in batch.column(column).to_pylist()]
 
 
+def cut(batches: Iterable[pa.RecordBatch], at_once: int | None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``at_once``."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, at_once or batch.num_rows):
+            yield batch.slice(start, at_once)
+
+
 def int_lists(parts: Iterable[bytes], kind: str = "<i4") -> pa.ListArray:
     """A list column from little-endian packed integers, one value per row."""
     parts = list(parts)
@@ -48,19 +51,21 @@ def int_lists(parts: Iterable[bytes], kind: str = "<i4") -> pa.ListArray:
 
 
 def with_results(documents: DataFrame, text: str, fields: str,
-                 make: Callable[[], Callable[[list[str]], list[pa.Array]]]) -> DataFrame:
+                 make: Callable[[], Callable[[list[str]], list[pa.Array]]],
+                 at_once: int | None = None) -> DataFrame:
     """``documents`` with columns computed from a text column, batch by batch.
 
     ``fields`` declares the new columns; existing columns of those names are
     replaced.  ``make`` runs once in each task and returns the function that
-    turns a batch of texts into one array for each new column.
+    turns a batch of texts into one array for each new column.  ``at_once`` cuts
+    batches to so many texts, for results much larger than their texts.
     """
     new = T.StructType.fromDDL(fields)
     rows = documents.select(*[c for c in documents.columns if c not in new.names or c == text])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = make()
-        for batch in (b.slice(at, BATCH_TEXTS) for b in batches for at in range(0, b.num_rows, BATCH_TEXTS)):
+        for batch in cut(batches, at_once):
             found = results(texts_of(batch, text))
             kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n not in new.names]
             yield pa.RecordBatch.from_arrays(

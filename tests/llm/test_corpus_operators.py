@@ -328,3 +328,48 @@ def test_plain_conversations_are_read_back(spark):
     assert (got[1].n_turns, got[1].loss_chars) == (3, 2)
     assert got[1].turns_sha256 == hashlib.sha256(b"user\na\nassistant\nb\nassistant\nb\n").hexdigest()
     assert got[2].turns_sha256 == hashlib.sha256(b"\n\n").hexdigest()
+
+
+def test_replies_in_a_circle_belong_to_no_path(spark):
+    # Message 1 replies to itself, 2 and 3 to each other with 4 below them; 5 and 6 are a plain path.
+    rows = [(1, 1, 1), (1, 2, 3), (1, 3, 2), (1, 4, 3), (1, 5, None), (1, 6, 5), (2, 1, 1)]
+    messages = spark.createDataFrame([(*r, 1.0) for r in rows], "conv_id long, message long, parent long, score double")
+    paths = chat.best_paths(messages, keep=9).orderBy("place").collect()
+    assert [(r.conv_id, r.leaf, r.message) for r in paths] == [(1, 6, 5), (1, 6, 6)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    known = language.Classifier((("de", b"der die das und ist nicht"), ("en", b"the and is not that this")))
+    for text in ("", "\u00bd \u00b2", "123 \u2167 _ !?"):
+        assert known.classify(text) == ("und", 0.0, True)
+    assert known.classify("the \u00bd and that")[0] in ("de", "en")
+
+
+def test_many_texts_about_as_alike_as_allowed_are_grouped_like_brute_force(spark):
+    # Made up: copies of one text with a tenth to a fifth of the words changed, so that only some pairs link.
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for at in rng.sample(range(300), rng.randrange(2, 22)):
+            words[at] = f"v{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    rule = set_join.Rule(words=5, percent=80)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((top(a), top(b)))
+                group[high] = low
+    found = set_join.near_equal_groups(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), rule=rule)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: top(i) for i in range(len(texts))}
+    assert 1 < len({top(i) for i in range(len(texts))}) < len(texts)
