@@ -153,14 +153,9 @@ class _Shard:
 
 
 def _compiled(items: list) -> list[tuple[str | None, np.ndarray]]:
-    """(item id, its windows as rows of word hashes) of the items that have words."""
-    out = []
-    for item, text in items:
-        hashes = word_hashes(words(text))
-        if len(hashes):
-            out.append((item, np.lib.stride_tricks.sliding_window_view(
-                hashes, min(WINDOW, len(hashes))).copy()))
-    return out
+    """(item id, its word hashes) of the items that have words; tasks cut the windows."""
+    hashed = ((item, word_hashes(words(text))) for item, text in items)
+    return [(item, hashes) for item, hashes in hashed if len(hashes)]
 
 
 def _search_pass(index: DataFrame, items: list) -> DataFrame:
@@ -178,15 +173,15 @@ def _search_pass(index: DataFrame, items: list) -> DataFrame:
                 change = np.zeros(int((sizes + GAP).sum()) + 1, np.int32)
                 exact: list[set] = [set() for _ in range(len(sizes))]
                 close: list[set] = [set() for _ in range(len(sizes))]
-                for item, windows in compiled:
+                for item, hashes in compiled:
                     beside: set[int] = set()
-                    at, counts = shard.find(windows.ravel())
-                    at, counts = at.reshape(windows.shape), counts.reshape(windows.shape)
+                    size = min(WINDOW, len(hashes))
+                    at, counts = (np.lib.stride_tricks.sliding_window_view(a, size) for a in shard.find(hashes))
                     for w in np.flatnonzero(counts.min(axis=1) > 0):
                         rare_first = np.argsort(counts[w], kind="stable")
                         found = shard.phrase(at[w], rare_first)
                         np.add.at(change, found, 1)
-                        np.add.at(change, found + windows.shape[1], -1)
+                        np.add.at(change, found + size, -1)
                         holders = set(shard.documents(found).tolist())
                         for d in holders:
                             exact[d].add(item)

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanwright.llm.samples import near_lowest
 from spanwright.llm.words import Memo, with_results
 
 ASSIGN = re.compile(
@@ -265,9 +266,11 @@ def _field(packed: bytes) -> Field:
 
 def learn(documents: DataFrame, text: str = "text", key: str = "doc_id") -> Field:
     """Fit the field on at most ``SAMPLE`` texts with findings, chosen by a hash of the key."""
-    found = F.col(text).rlike(r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA|[0-9a-f]{24}")
-    rows = documents.filter(found).select(F.xxhash64(F.col(key)).alias("h"), F.col(text).alias("text")).orderBy(
-        "h", "text").limit(SAMPLE).collect()
+    rows = documents.select(F.lit(1).alias("all"), F.col(key).alias("key"), F.col(text).alias("text"))
+    found = F.col("text").rlike(
+        r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA|[0-9a-f]{24}")
+    few = near_lowest(rows.filter(found), "all", "key", SAMPLE)
+    rows = rows.filter(few).filter(found).orderBy(F.xxhash64("key"), "text").limit(SAMPLE).collect()
     return fit([r.text for r in rows])
 
 

@@ -242,7 +242,7 @@ def test_language_is_told_on_held_out_text(spark):
     assert sum(r.lang_pred == r.lang for r in rows) > 0.95 * len(rows)
 
 
-def test_texts_without_letters_have_no_language(documents, empty):
+def test_empty_texts_and_tables_have_no_language(documents, empty):
     got = {r.doc_id: r for r in language.identify(documents, {"a": b"word one", "b": b"xyz"}).collect()}
     assert all((got[i].lang_pred, got[i].score, got[i].rejected) == ("und", 0.0, True) for i in (0, 7, 14))
     assert language.identify(empty, {}).count() == 0
