@@ -49,9 +49,14 @@ def build_hcp(county_xwalk: DataFrame) -> DataFrame:
 
 def stage_members(member_version: DataFrame, as_of: dt.date) -> DataFrame:
     """Live member versions valid at ``as_of`` with an id and a status, cleaned."""
+    return clean_versions(member_version.filter(
+        P.valid_at("version_eff_date", "version_exp_date", as_of))).drop("version_eff_date")
+
+
+def clean_versions(member_version: DataFrame) -> DataFrame:
+    """Live member versions of any time with an id and a status, cleaned, with their start."""
     live = member_version.filter(
         P.not_deleted()
-        & P.valid_at("version_eff_date", "version_exp_date", as_of)
         & F.col("member_hcc_id").isNotNull()
         & F.col("member_status").isNotNull())
     return live.select(
@@ -72,6 +77,7 @@ def stage_members(member_version: DataFrame, as_of: dt.date) -> DataFrame:
         C.as_date("member_effective_date").alias("enrollment_start_date"),
         C.null_listed_dates("member_termination_date").alias("enrollment_end_date"),
         C.clean("employment_status_code").alias("employment_status_code"),
+        "version_eff_date",
     )
 
 
@@ -373,13 +379,10 @@ def live_locations(location: DataFrame, as_of: dt.date) -> DataFrame:
 PROVIDER_KEY = ["member_identifier", "provider_relationship", "effective_date"]
 
 
-def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
-                   location: DataFrame, practice: DataFrame, as_of: dt.date) -> DataFrame:
-    """Current provider assignments with supplier details and the practice address.
+def pick_assignments(provider: DataFrame, members: DataFrame) -> DataFrame:
+    """Current provider assignments, one per member, relationship and effective date.
 
-    Many assignments share one placeholder supplier or location.  Both lookups
-    spread the assignments of a key over several tasks and repeat the small side
-    in each, so no such key ends up in one task.
+    ``__supplier`` and ``__location`` are the keys that details are looked up by.
     """
     rows = _scoped(provider, members).filter(
         (F.upper("member_provider_current_flag") == "Y")
@@ -400,8 +403,18 @@ def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
         F.col("member_provider_oid"),
     )
     picked = R.keep_first(staged, PROVIDER_KEY, [F.col("member_provider_oid").desc()])
-    picked = picked.drop("member_provider_oid")
+    return picked.drop("member_provider_oid")
 
+
+def build_provider(provider: DataFrame, members: DataFrame, supplier: DataFrame,
+                   location: DataFrame, practice: DataFrame, as_of: dt.date) -> DataFrame:
+    """Current provider assignments with supplier details and the practice address.
+
+    Many assignments share one placeholder supplier or location.  Both lookups
+    spread the assignments of a key over several tasks and repeat the small side
+    in each, so no such key ends up in one task.
+    """
+    picked = pick_assignments(provider, members)
     suppliers = live_suppliers(supplier, as_of).withColumnRenamed("supplier_hcc_id", "__supplier")
     out = R.spread_lookup(picked, suppliers, "__supplier", "member_identifier")
 

@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanwright import settings
+from spanwright.operators import relational as R
+from spanwright.operators.versions import with_previous
 from spanwright.plans import analytics, jobs
 from spanwright.plans import eligibility as EL
+from spanwright.plans import entities as E
 from spanwright.plans.model import EnrollmentModel
 from spanwright.settings import FeedConfig
 
@@ -22,6 +25,10 @@ TREND_MONTHS = 13
 PREVIOUS_DATE = dt.date(2026, 8, 1)
 YEAR_START, YEAR_END = dt.date(2025, 9, 1), dt.date(2026, 8, 31)
 
+# Details whose changes from one member version to the next are kept for disputes.
+TRACKED_DETAILS = ("last_name", "first_name", "birth_date", "death_date", "gender_code",
+                   "member_status_code", "hcp_number")
+
 
 def _day(date: dt.date) -> Column:
     return F.lit(date).cast("date")
@@ -111,3 +118,83 @@ def other_insurance_overlap(spark: SparkSession, location: str) -> DataFrame:
         "member_identifier", "cob_policy_identifier", "carrier_name").agg(
         F.sum(F.datediff("last_day", "first_day") + 1).cast("int").alias("overlap_days"),
         F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+
+
+def _paid_first() -> list[Column]:
+    """Of several assignments in force on a day, the first in this order is paid for it."""
+    return [F.col("effective_date").desc(), F.col("source_member_version_key").desc(),
+            F.col("supplier_identifier").asc_nulls_first(),
+            F.col("supplier_network_identifier").asc_nulls_first()]
+
+
+def assigned_stretches(periods: DataFrame, assignments: DataFrame, first: dt.date, end: dt.date) -> DataFrame:
+    """The covered days from ``first`` up to ``end`` as stretches within one month and under one assignment.
+
+    Continuous periods are cut at month starts and wherever an assignment begins or
+    ends, so each assignment holds for all of a stretch or none of it.  Assignments in
+    force over the same days of the time asked for are reduced to one beforehand: a
+    member has no more of them than there are pairs of days, whatever its history.
+    Stretches without an assignment have NULLs in its columns.
+    """
+    force, lapse = F.col("force_day"), F.col("lapse_day")
+    held = assignments.select(
+        "member_identifier", "effective_date", "source_member_version_key", "supplier_identifier",
+        "supplier_network_identifier", F.greatest("effective_date", _day(first)).alias("force_day"),
+        F.least("expiration_date", _day(end)).alias("lapse_day")).filter(force < lapse)
+    held = R.keep_first(held, ["member_identifier", "force_day", "lapse_day"], _paid_first())
+    cuts = held.select("member_identifier", F.explode(F.array(force, lapse)).alias("cut")).groupBy(
+        "member_identifier").agg(F.collect_set("cut").alias("cuts"))
+
+    start, stop = F.col("start_day"), F.col("end_day")
+    covered = periods.select(
+        "member_identifier", F.greatest("period_start", _day(first)).alias("start_day"),
+        F.least("period_end", _day(end)).alias("end_day")).filter(start < stop)
+    months = F.sequence(_day(first), _day(end), F.expr("interval 1 month"))
+    inner = F.filter(F.concat(F.coalesce("cuts", F.array().cast("array<date>")), months),
+                     lambda day: (day > start) & (day < stop))
+    bounds = F.col("bounds")
+    stretches = covered.join(cuts, "member_identifier", "left").select(
+        "member_identifier", F.array_sort(F.array_distinct(F.concat(F.array(start, stop), inner))).alias("bounds")
+    ).select("member_identifier", F.inline(F.transform(
+        F.slice(bounds, F.lit(1), F.size(bounds) - 1),
+        lambda day, i: F.struct(day.alias("start_day"), F.get(bounds, i + 1).alias("end_day")))))
+
+    of = held.withColumnRenamed("member_identifier", "assigned")
+    found = stretches.join(of, (F.col("member_identifier") == F.col("assigned"))
+                           & (force <= start) & (lapse >= stop), "left")
+    return R.keep_first(found, ["member_identifier", "start_day"], _paid_first()).drop(
+        "assigned", "force_day", "lapse_day")
+
+
+def capitation_member_days(spark: SparkSession, location: str) -> DataFrame:
+    """Covered members and days per month, network and primary care supplier: what capitation pays for.
+
+    Days without a supplier in force count under NULLs, so a month adds up to its covered days.
+    """
+    model = jobs.model_at(spark, location)
+    pcp = EL.pcp_rows(E.pick_assignments(model.sources.member_provider, model.member))
+    periods = analytics.continuous_enrollment_periods(spark, location)
+    stretches = assigned_stretches(periods, pcp, YEAR_START, YEAR_END + dt.timedelta(days=1))
+    return stretches.groupBy(
+        F.trunc("start_day", "month").alias("month_start"), "supplier_network_identifier",
+        "supplier_identifier").agg(
+        F.count_distinct("member_identifier").alias("members"),
+        F.sum(F.datediff("end_day", "start_day")).alias("member_days"))
+
+
+def member_detail_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every detail that differs between one version of a member and the next, with both values.
+
+    Copies of a version stand next to each other and differ in nothing.
+    """
+    versions = E.clean_versions(jobs.model_at(spark, location).sources.member_version)
+    rows = with_previous(versions.select(
+        "member_identifier", "version_eff_date", "source_member_version_key", *TRACKED_DETAILS),
+        "member_identifier", ["version_eff_date", "source_member_version_key"], TRACKED_DETAILS)
+    details = F.array(*[F.struct(
+        F.lit(name).alias("field_name"), F.col(f"previous.{name}").cast("string").alias("old_value"),
+        F.col(name).cast("string").alias("new_value")) for name in TRACKED_DETAILS])
+    changed = F.filter(details, lambda d: ~d["old_value"].eqNullSafe(d["new_value"]))
+    return rows.filter(F.col("previous").isNotNull()).select(
+        "member_identifier", "source_member_version_key",
+        F.to_date("version_eff_date").alias("changed_on"), F.inline(changed))

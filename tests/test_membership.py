@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from spanwright.operators.versions import with_previous
 from spanwright.plans import analytics, jobs, membership
 from spanwright.plans import eligibility as EL
+from spanwright.plans import entities as E
 
 DAY = dt.timedelta(days=1)
 
@@ -94,3 +96,54 @@ def test_double_coverage_counts_days_once(spark, location, spans):
     assert rows(membership.other_insurance_overlap(spark, location).select(
         "member_identifier", "cob_policy_identifier", "carrier_name", "overlap_days",
         "first_day", "last_day")) == expected
+
+
+def test_capitation_days_equal_a_count_day_by_day(spark, location, spans):
+    first, last = membership.YEAR_START, membership.YEAR_END
+    year = [first + DAY * i for i in range((last - first).days + 1)]
+    covered = defaultdict(set)
+    for member, _, start, end in spans:
+        covered[member] |= {d for d in year if start <= d and (end is None or d < end)}
+    assigned = defaultdict(list)
+    for p in jobs.build_provider(spark, location).collect():
+        if (p.provider_relationship or "").upper() == "PCP":
+            assigned[p.member_identifier].append(p)
+    days, members = Counter(), defaultdict(set)
+    for member, held in covered.items():
+        for d in held:
+            found = [p for p in assigned[member]
+                     if p.effective_date <= d and (p.expiration_date is None or d < p.expiration_date)]
+            best = min(found, default=None, key=lambda p: (
+                -p.effective_date.toordinal(), -p.source_member_version_key, p.supplier_identifier or "",
+                p.supplier_network_identifier or ""))
+            key = (d.replace(day=1), best and best.supplier_network_identifier, best and best.supplier_identifier)
+            days[key] += 1
+            members[key].add(member)
+    assert rows(membership.capitation_member_days(spark, location)) == {
+        (*key, len(members[key]), n) for key, n in days.items()}
+
+
+def test_detail_history_lists_each_change_once(spark, location):
+    versions = defaultdict(dict)
+    for r in E.clean_versions(jobs.model_at(spark, location).sources.member_version).collect():
+        versions[r.member_identifier][r.source_member_version_key] = r
+    expected = set()
+    for member, held in versions.items():
+        ordered = sorted(held.values(), key=lambda r: (
+            r.version_eff_date is not None, r.version_eff_date or 0, r.source_member_version_key))
+        for old, new in zip(ordered, ordered[1:]):
+            expected |= {(member, new.source_member_version_key, new.version_eff_date and new.version_eff_date.date(),
+                          name, old[name] and str(old[name]), new[name] and str(new[name]))
+                         for name in membership.TRACKED_DETAILS if old[name] != new[name]}
+    assert expected and rows(membership.member_detail_history(spark, location)) == expected
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_previous_row_is_found_across_parts(spark, parts):
+    """One entity holds most rows, so its rows lie in several parts."""
+    data = [("big", i, i * i) for i in range(200)] + [("a", None, 1), ("a", 1, 2), ("z", 5, None)]
+    got = with_previous(spark.createDataFrame(data, "e string, n int, v int"), "e", ["n"], ["v"], parts).collect()
+    before = {(r.e, r.n): r.previous and (r.previous.v,) for r in got}
+    assert len(got) == len(data)
+    assert before == {("big", i): ((i - 1) ** 2,) if i else None for i in range(200)} | {
+        ("a", None): None, ("a", 1): (1,), ("z", 5): None}
