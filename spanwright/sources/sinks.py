@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,8 +27,11 @@ CONFORMED = "odm"
 PUBLISHED = "pub"
 CONTROL = "ctl"
 CONFIG = "cfg"
+OUTBOUND = "out"
 SPARE = "spare"
 
+_CLAIMS = threading.Lock()
+
 
 def table_location(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
@@ -58,9 +62,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file; False if it was there already, so only one driver gets it."""
+    """Create an empty file; False if it was there already, so only one driver and thread gets it."""
     fs, hpath = _fs(spark, path)
-    return fs.createNewFile(hpath)
+    try:
+        # Local file systems check and create in two steps, between which threads could meet.
+        with _CLAIMS:
+            return fs.createNewFile(hpath)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileAlreadyExistsException":
+            raise
+        return False
 
 
 def _rename(spark: SparkSession, source: str, target: str) -> None:
@@ -89,9 +100,9 @@ class TableSwitch:
         """Where the next version of the table at ``path`` is written."""
         return f"{self.root}/{SPARE}/{path.removeprefix(self.root).lstrip('/')}"
 
-    def write(self, df: DataFrame, path: str) -> None:
+    def write(self, df: DataFrame, path: str, form: str = "parquet") -> None:
         self._settle(path)
-        df.write.mode("overwrite").parquet(self.spare(path))
+        df.write.mode("overwrite").format(form).save(self.spare(path))
         with self._lock:
             self._written.append(path)
 
