@@ -22,7 +22,7 @@ def _date(text: str) -> dt.date:
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="spanwright", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["load-core", "load-satellites", "publish", "publish-all",
+    p.add_argument("command", choices=["load-core", "load-satellites", "load-all", "publish", "publish-all",
                                        "cycle", "runs"])
     p.add_argument("--extracts", required=True, help="folder holding the source extracts")
     p.add_argument("--warehouse", required=True, help="warehouse root folder")
@@ -35,6 +35,7 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, stop: bool = True) -> int:
     from spanwright.plans import audit as A
+    from spanwright.plans import intake as I
     from spanwright.plans import pipeline as PL
 
     args = parser().parse_args(argv)
@@ -45,6 +46,9 @@ def main(argv: list[str] | None = None, stop: bool = True) -> int:
         print(PL.load_core_into(wh, args.extracts, reference_date, args.feed, as_of))
     elif args.command == "load-satellites":
         print(PL.load_satellites_into(wh, args.extracts, reference_date, args.feed, as_of))
+    elif args.command == "load-all":
+        for source, outcomes in I.load_all_into(wh, args.extracts, reference_date, as_of).items():
+            print(source, outcomes)
     elif args.command == "publish":
         print(PL.publish_into(wh, args.extracts, args.feed or "ALL", reference_date, as_of))
     elif args.command == "publish-all":

@@ -242,8 +242,19 @@ def build_language(language: DataFrame, members: DataFrame, language_xwalk: Data
     Use is SPOKEN when a spoken name is present, else WRITTEN.  The name is the
     active crosswalk description of the domain code, else the raw name.
     """
+    return pick_languages(language, members, language_xwalk, now).drop("source_row")
+
+
+def pick_languages(language: DataFrame, members: DataFrame, language_xwalk: DataFrame,
+                   now: dt.date) -> DataFrame:
+    """``build_language`` with the ``source_row`` each language came from.
+
+    A row whose code has several crosswalk descriptions may give several languages.
+    Exact copies of a row share one ``source_row``.
+    """
     spoken, written = C.clean("spoken_lang"), C.clean("written_lang")
-    rows = _scoped(language, members).filter(spoken.isNotNull() | written.isNotNull())
+    rows = _scoped(language, members).filter(spoken.isNotNull() | written.isNotNull()).withColumn(
+        "source_row", F.struct("language_oid", F.xxhash64(*language.columns).alias("content")))
     xwalk = active_language_xwalk(language_xwalk, now).select(
         F.col("lang_hrp_code").alias("__code"), F.col("lang_description").alias("__desc"))
     rows = rows.join(xwalk, F.trim(rows["language_domain_code"]) == xwalk["__code"], "left")
@@ -254,11 +265,10 @@ def build_language(language: DataFrame, members: DataFrame, language_xwalk: Data
         F.col("priority"),
         C.clip("lang_source", 15).alias("language_source"),
         F.col("member_history_fact_key").alias("source_member_version_key"),
-        F.col("language_oid"),
+        "source_row",
     )
-    picked = R.keep_first(staged, ["member_identifier", "language_use", "language_code"], [
-        F.col("priority").asc_nulls_first(), F.col("language_oid").desc()])
-    return picked.drop("language_oid")
+    return R.keep_first(staged, ["member_identifier", "language_use", "language_code"], [
+        F.col("priority").asc_nulls_first(), F.col("source_row").desc()])
 
 
 def build_ethnicity(ethnicity: DataFrame, members: DataFrame) -> DataFrame:

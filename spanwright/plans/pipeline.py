@@ -20,6 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanwright import session as S
 from spanwright import settings
@@ -155,6 +156,13 @@ def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: d
                for table, df in model.satellites().items()}
     if wh.has(PROFILE_TABLE):
         targets[wh.conformed(PROFILE_TABLE)] = wh.read(PROFILE_TABLE).schema
+    _clear(targets, switch)
+    clear_published(wh, reference_date, switch)
+
+
+def clear_published(wh: Warehouse, reference_date: dt.date, switch: sinks.TableSwitch) -> None:
+    """Empty the reference date's published partitions of every feed."""
+    targets = {}
     for table in (POPULATION_TABLE, *PUBLISHED_TABLES):
         base = (f"{sinks.table_location(wh.root, sinks.PUBLISHED, table)}"
                 f"/reference_date={reference_date.isoformat()}")
@@ -163,6 +171,10 @@ def clear_dependents_of(wh: Warehouse, model: EnrollmentModel, reference_date: d
                 feed_code = folder[len("feed_code="):]
                 path = sinks.partition_location(wh.root, table, reference_date, feed_code)
                 targets[path] = wh.spark.read.parquet(path).schema
+    _clear(targets, switch)
+
+
+def _clear(targets: dict[str, StructType], switch: sinks.TableSwitch) -> None:
     run_concurrently({path: (lambda p=path, s=schema: switch.clear(s, p))
                       for path, schema in targets.items()})
 
@@ -183,7 +195,17 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
     model = EnrollmentModel(Sources(wh.spark, location), as_of, as_of, row_limit)
     log, switch = wh.log(clock), wh.switch()
     log.expire_stale(stale_hours)
+    with log.batch():
+        counts = write_core(wh, model, log, switch, reference_date)
+        clear_dependents_of(wh, model, reference_date, switch)
+        switch.commit()
+    wh.seed_feeds()
+    return counts
 
+
+def write_core(wh: Warehouse, model: EnrollmentModel, log: A.RunLog, switch: sinks.TableSwitch,
+               reference_date: dt.date) -> dict[str, int]:
+    """Write the next HCP, member and span tables; ``model`` reads them from then on."""
     def write(table: str, df: DataFrame, *unwritten: str, **metrics: Column) -> dict[str, int]:
         return A.audited_write(log, f"odm.{table}", reference_date, None, df,
                                lambda d: switch.write(d.drop(*unwritten), wh.conformed(table)), **metrics)
@@ -191,24 +213,20 @@ def load_core_into(wh: Warehouse, location: str, reference_date: dt.date = DEFAU
     def written(table: str) -> DataFrame:
         return switch.read(wh.conformed(table)).drop("insert_batch_id")
 
-    with log.batch():
-        hcp = write("enrollment_hcp", model.hcp)
-        model.__dict__["hcp"] = written("enrollment_hcp")
-        # The versions behind each pick are counted in the aggregate that picks.
-        picked = E.count_member_versions(E.limit_staged(model.staged_members, row_limit))
-        member = write("enrollment_member", E.snapshot(picked, model.hcp), "current_versions",
-                       several=F.count_if(F.col("current_versions") > 1))
-        Q.require(not member["rows"], 50003)
-        model.__dict__["member"] = written("enrollment_member")
-        span = write("enrollment_benefit_plan_span", model.plan_span, zero_day=F.count_if(
-            F.col("member_benefit_plan_end_date") == F.col("member_benefit_plan_start_date")))
-        report = [("members_with_several_current_versions", member["several"]),
-                  ("zero_day_spans", span["zero_day"])]
-        switch.write(literal_frame(wh.spark, report, "check_name string, rows bigint").coalesce(1),
-                     core_report_location(wh, reference_date))
-        clear_dependents_of(wh, model, reference_date, switch)
-        switch.commit()
-    wh.seed_feeds()
+    hcp = write("enrollment_hcp", model.hcp)
+    model.__dict__["hcp"] = written("enrollment_hcp")
+    # The versions behind each pick are counted in the aggregate that picks.
+    picked = E.count_member_versions(E.limit_staged(model.staged_members, model.row_limit))
+    member = write("enrollment_member", E.snapshot(picked, model.hcp), "current_versions",
+                   several=F.count_if(F.col("current_versions") > 1))
+    Q.require(not member["rows"], 50003)
+    model.__dict__["member"] = written("enrollment_member")
+    span = write("enrollment_benefit_plan_span", model.plan_span, zero_day=F.count_if(
+        F.col("member_benefit_plan_end_date") == F.col("member_benefit_plan_start_date")))
+    report = [("members_with_several_current_versions", member["several"]),
+              ("zero_day_spans", span["zero_day"])]
+    switch.write(literal_frame(wh.spark, report, "check_name string, rows bigint").coalesce(1),
+                 core_report_location(wh, reference_date))
     return {"enrollment_hcp": hcp["rows"], "enrollment_member": member["rows"],
             "enrollment_benefit_plan_span": span["rows"]}
 
@@ -234,17 +252,25 @@ def load_satellites_into(wh: Warehouse, location: str, reference_date: dt.date =
     model = warehouse_model(wh, location, as_of, now or as_of,
                             ("enrollment_hcp", "enrollment_member"))
 
+    with log.batch():
+        counts = write_satellites(wh, location, model, log, switch, reference_date)
+        switch.commit()
+    return counts
+
+
+def write_satellites(wh: Warehouse, location: str, model: EnrollmentModel, log: A.RunLog,
+                     switch: sinks.TableSwitch, reference_date: dt.date,
+                     switched: tuple[str, ...] = ()) -> dict[str, int]:
+    """Write the next satellites and member profile; ``switched`` core tables are read from ``switch``."""
     def write(table: str, df: DataFrame) -> int:
         return A.audited_write(log, f"odm.{table}", reference_date, None, df,
                                lambda d: switch.write(d, wh.conformed(table)))["rows"]
 
-    with log.batch():
-        counts = run_concurrently({t: (lambda t=t, df=df: write(t, df)) for t, df in model.satellites().items()})
-        # The feed-independent publish details, built once from the written satellites.
-        written = warehouse_model(wh, location, as_of, now or as_of,
-                                  CORE_TABLES + SATELLITE_TABLES, switch, SATELLITE_TABLES)
-        counts[PROFILE_TABLE] = write(PROFILE_TABLE, PB.member_profile(written))
-        switch.commit()
+    counts = run_concurrently({t: (lambda t=t, df=df: write(t, df)) for t, df in model.satellites().items()})
+    # The feed-independent publish details, built once from the written satellites.
+    written = warehouse_model(wh, location, model.as_of, model.now,
+                              CORE_TABLES + SATELLITE_TABLES, switch, SATELLITE_TABLES + switched)
+    counts[PROFILE_TABLE] = write(PROFILE_TABLE, PB.member_profile(written))
     return counts
 
 
