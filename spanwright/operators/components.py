@@ -1,25 +1,25 @@
 """Connected components of a bipartite entity-to-value relation.
 
 Entities (members) are linked when they share a value (an identification
-number).  Components are found by min-label propagation over the relation,
-alternating two grouped minimums: each value takes the smallest label of its
-entities, then each entity takes the smallest label of its values.  Both
-steps are aggregations with map-side partial minimums, so a value shared by a
-third of all rows shrinks to one row per map task before its shuffle; no
-pairs within a value are ever emitted.  Each round also replaces a label by
-that label's own label (pointer jumping), so long chains settle in about
-log2 of their length rounds.  Every round's labels are checkpointed to cut the
-lineage; the loop stops when no label changes.
+number).  A value's entities are paired with the smallest of them, so a value
+emits no more pairs than it has entities, and one held by a single entity none.
+
+The pairs are then contracted in rounds: every entity is replaced by the first
+of itself and its neighbours, and pairs whose ends became equal are dropped.
+The first round goes by the entities' own order, in which all entities of a
+value fall together at once; later ones each by a new random order, which is
+expected to leave at most three quarters of the entities whatever their links
+look like.  All rounds together thus move a small multiple of the linked rows.
+The representatives are looked up backwards at the end.  Every round is
+checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-# Parts into which the entities of one value are split.
-PARTS = 64
+from spanwright.operators import relational as R
 
 
 def connected_components(edges: DataFrame, entity: str, value: str) -> DataFrame:
@@ -27,31 +27,47 @@ def connected_components(edges: DataFrame, entity: str, value: str) -> DataFrame
 
     ``edges`` holds one row per (entity, value) link; repeated links are harmless.
     """
-    links = edges.select(F.col(entity).alias("e"), F.col(value).alias("v")).distinct()
-    # A value that many entities share is split into parts by entity, which are linked
-    # to each other through one entity each: no value keeps more than a part's rows.
-    part = F.pmod(F.xxhash64("e"), F.lit(PARTS))
-    parts = links.withColumn("part", part)
-    bridges = parts.groupBy("v", "part").agg(F.min("e").alias("e")).select(
-        "e", F.struct(F.lit(PARTS).alias("part"), F.col("v").alias("v")).alias("v"))
-    links = parts.select("e", F.struct(F.col("part").cast("int").alias("part"), "v").alias("v")).unionByName(
-        bridges).checkpoint()
-    labels = links.select("e").distinct().withColumn("label", F.col("e"))
-    while True:
-        by_value = links.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
-        proposed = links.join(by_value, "v").groupBy("e").agg(F.min("vlabel").alias("new"))
-        updated = labels.join(proposed, "e", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"))
-        # Pointer jumping: a label is itself an entity of the component, so taking
-        # its own label shortcuts chains and halves the rounds a long path needs.
-        jumped = updated.select(F.col("e").alias("label"), F.col("label").alias("__jump"))
-        updated = updated.join(jumped, "label", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("__jump"), F.col("label"))).alias("label"))
-        # A reliable checkpoint per round keeps the plan short and survives lost executors.
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "e").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+    links = edges.select(F.col(entity).alias("e"), F.col(value).alias("v"))
+    entities = links.select("e").distinct()
+    pairs, rounds = shared_value_pairs(links).checkpoint(), []
+    while not pairs.isEmpty():
+        rounds.append(representatives(pairs, len(rounds)).checkpoint())
+        pairs = contracted(pairs, rounds[-1]).checkpoint()
+    if not rounds:
+        return entities.select(F.col("e").alias(entity), F.col("e").alias("component"))
+    linked = rounds.pop()
+    while rounds:
+        later = linked.select(F.col("e").alias("r"), F.col("r").alias("last"))
+        linked = rounds.pop().join(later, "r", "left").select("e", F.coalesce("last", "r").alias("r"))
+    linked = linked.checkpoint()
+    smallest = linked.groupBy("r").agg(F.min("e").alias("component"))
+    # A very large component is looked up in parts.
+    labels = R.spread_lookup(linked, smallest, "r", "e").select("e", "component")
+    return entities.join(labels, "e", "left").select(
+        F.col("e").alias(entity), F.coalesce("component", "e").alias("component"))
+
+
+def shared_value_pairs(links: DataFrame) -> DataFrame:
+    """Each entity ``a`` of a value that others hold too, with the value's smallest entity ``b``."""
+    shared = links.groupBy("v").agg(F.min("e").alias("b"), F.max("e").alias("last")).filter("b < last").drop("last")
+    # A value that many entities share is looked up in parts.
+    return R.spread_lookup(links, shared, "v", "e").filter("e > b").select(F.col("e").alias("a"), "b").distinct()
+
+
+def representatives(pairs: DataFrame, number: int) -> DataFrame:
+    """For every entity ``e`` in ``pairs``, the first (``r``) of itself and its neighbours in a round's order."""
+    def place(entity: str) -> Column:
+        order = F.xxhash64(F.lit(number), entity) if number else F.lit(0)
+        return F.struct(order.alias("order"), F.col(entity).alias("e"))
+
+    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = both.groupBy("a").agg(F.min(place("b")).alias("neighbour"))
+    return first.select(F.col("a").alias("e"), F.least("neighbour", place("a"))["e"].alias("r"))
+
+
+def contracted(pairs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The pairs between different representatives."""
+    ends = pairs.join(chosen.select(F.col("e").alias("a"), F.col("r").alias("ra")), "a").join(
+        chosen.select(F.col("e").alias("b"), F.col("r").alias("rb")), "b")
+    return ends.filter("ra != rb").select(
+        F.greatest("ra", "rb").alias("a"), F.least("ra", "rb").alias("b")).distinct()

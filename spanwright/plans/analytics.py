@@ -4,7 +4,7 @@
   mergeable sketches (HyperLogLog++, Greenwald-Khanna) so the work is one
   partial aggregation per task plus a small merge, whatever the skew.
 * ``duplicate_member_groups`` links members sharing an identification number
-  with distributed min-label propagation (``operators.components``).
+  by distributed contraction of their links (``operators.components``).
 * ``continuous_enrollment_periods`` merges a member's spans across plans
   (``operators.periods``).
 * ``disenrollment_risk_model`` trains a logistic regression on spans active a
@@ -70,9 +70,9 @@ def duplicate_member_groups(spark: SparkSession, location: str) -> DataFrame:
     """Members linked through shared identification numbers, grouped transitively."""
     links = identification_links(Sources(spark, location).member_other_id)
     labels = connected_components(links, "member_identifier", "number")
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size")).filter(F.col("group_size") >= 2)
     # A very large group is looked up in parts.
-    out = R.spread_lookup(labels, sizes, "component", "member_identifier").filter(F.col("group_size") >= 2)
+    out = R.spread_lookup(labels, sizes, "component", "member_identifier").filter(F.col("group_size").isNotNull())
     return out.select("member_identifier", F.col("component").alias("group_id"), "group_size")
 
 

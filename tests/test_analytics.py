@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from compare import diff, duck_connection, duck_rows, spark_rows
-from spanwright.operators.components import connected_components
+from spanwright.operators.components import connected_components, contracted, representatives, shared_value_pairs
 from spanwright.operators.periods import merge_periods
 from spanwright.plans import analytics as AN
 from spanwright.plans import jobs
@@ -84,6 +84,34 @@ def test_components_of_a_chain(spark):
     assert {got[n] for n in nodes} == {"m01"} and got["x1"] == "x1"
 
 
+def test_components_with_a_large_value_copies_and_nulls(spark):
+    # One number held by many members, a long chain in no order, repeated links and missing ones.
+    order = [f"c{i * 37 % 101:03d}" for i in range(101)]
+    rows = ([(f"h{i:04d}", "many") for i in range(2000)] + [("h0007", "more"), ("z1", "more")] * 3
+            + [(order[i + d], f"n{i}") for i in range(100) for d in (0, 1)]
+            + [("x1", None), ("x2", None), ("x3", "solo"), (None, "many")])
+    edges = spark.createDataFrame(rows, "e string, v string")
+    got = {r.e: r.component for r in connected_components(edges, "e", "v").collect()}
+    expected = {e: "h0000" if e[0] in "hz" else "c000" if e[0] == "c" else e for e, _ in rows if e}
+    assert got == expected | {None: None}
+
+
+def test_numbers_that_one_member_holds_are_not_carried_on(spark):
+    # 3,000 members with numbers of their own, two of whom share one.
+    links = spark.range(3000).selectExpr("concat('m', id) e", "concat('n', id) v").unionByName(
+        spark.createDataFrame([("m1", "n2")], "e string, v string"))
+    assert [tuple(r) for r in shared_value_pairs(links).collect()] == [("m2", "m1")]
+
+
+def test_contraction_soon_shrinks_a_long_chain(spark):
+    # A chain of 2,000 members in ascending order, the worst one for the first round.
+    pairs, left = spark.range(1, 2000).selectExpr("id a", "id - 1 b"), []
+    for number in range(4):
+        pairs = contracted(pairs, representatives(pairs, number)).localCheckpoint()
+        left.append(pairs.count())
+    assert left[3] < 1000
+
+
 def test_periods_match_reference_sql(spark, odd_dir):
     con = duck_connection(odd_dir)
     got = AN.continuous_enrollment_periods(spark, odd_dir)
