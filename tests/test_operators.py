@@ -51,6 +51,16 @@ def test_roles_latest_child_and_counts(spark):
     assert {r.m: r.n for r in counts.collect()} == {"m1": 2, "m2": 2, "m3": 0}
 
 
+def test_gather_equals_left_joins(spark):
+    members = spark.createDataFrame([("m1", 1), ("m2", None), ("m3", 3)], "m string, n int")
+    phones = spark.createDataFrame([("m1", "p1", None), ("m9", "p9", "x")], "m string, phone string, kind string")
+    days = spark.createDataFrame([("m2", dt.date(2026, 1, 1)), ("m1", None)], "m string, d date")
+    got = R.gather(members, "m", phones, days)
+    expected = members.join(phones, "m", "left").join(days, "m", "left")
+    assert got.columns == expected.columns and got.dtypes == expected.dtypes
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_rows_per_entity_and_histogram(spark):
     df = spark.createDataFrame([("a",), ("a",), ("b",)], "m string")
     row = R.rows_per_entity(df, "m").first()

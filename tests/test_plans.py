@@ -51,3 +51,14 @@ def test_provider_dated_population_joins_reduced_sides(spark, small_dir):
 
     text = formatted(jobs.population_capitation(spark, small_dir))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_member_details_are_gathered_without_a_chain_of_joins(spark, small_dir):
+    from spanwright.plans import jobs
+    from spanwright.plans import publish as PB
+
+    model = jobs.model_at(spark, small_dir, materialize=(
+        "hcp", "member", "address", "identifier", "ethnicity", "contact", "provider", "compliance", "other_insurance"))
+    plan = PB.member_profile(model)._jdf.queryExecution().optimizedPlan().toString()
+    # Only the wellness scope looks up the county and the enrolment.
+    assert plan.count("Join LeftOuter") == 2
