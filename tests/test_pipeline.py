@@ -312,6 +312,19 @@ def test_one_failed_feed_leaves_the_others_alone(spark, small_dir, loaded, monke
     assert {r.feed_code for r in runs if r.status_code == A.SUCCEEDED} == {"ALL", "STRICT", "CAP", "DIRECT", "NULLS"}
 
 
+def test_languages_and_policies_are_picked_once_for_all_feeds(spark, small_dir, loaded, monkeypatch):
+    wh, _, _ = loaded
+    picked = []
+    for name in ("member_language_codes", "member_other_insurance_top5"):
+        def pick(*args, name=name, build=getattr(PB, name)):
+            picked.append(name)
+            return build(*args)
+        monkeypatch.setattr(PB, name, pick)
+    feeds = [feed for feed in PL.active_feeds(wh.feeds()) if feed.feed_code in ("ALL", "DIRECT")]
+    assert len(PL.publish_feeds_into(wh, small_dir, feeds)) == 2
+    assert sorted(picked) == ["member_language_codes", "member_other_insurance_top5"]
+
+
 def test_two_batches_at_once_get_different_run_ids(spark):
     wh = PL.fresh_warehouse(spark)
     first, second = wh.log(), wh.log()
