@@ -6,64 +6,144 @@ indexes and Bloom filters on the document id let a lookup skip stripes and row
 groups.  Files follow each other in ascending document id, so the ids of all
 files in order are the token stream a trainer reads.
 
-Texts are encoded with the ``tokenizers`` library.  Repeated words are looked
-up: the encoding is cut only where the tokenizer itself never joins, at the
-white space before a word.  A null text counts as empty and holds the end id
+Texts are encoded with the ``tokenizers`` library, each distinct word of a batch
+once: texts are cut only where the tokenizer itself never joins, as before the
+white space between two words.  A null text counts as empty and holds the end id
 alone.  Documents without an id come first.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spanwright.llm.words import Memo, int_lists, texts_of
+from spanwright.llm.words import of_size
 from spanwright.session import checkpoint_dir, scratch_path
 
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id", "orc.create.index": "true",
     "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20), "compression": "zstd",
 }
-# Two white-space characters in a row, or one other than space and line feed:
-# only then does a cut depend on what stands around it.
-_UNUSUAL = re.compile(r"\s\s|[^\S \n]")
+# Text bytes encoded together: more find more repeated words, fewer need less memory.
+BATCH_BYTES = 16 << 20
+# Bytes of distinct words in one call of the tokenizer, which needs more time and memory on longer texts.
+_JOINED = 400
+
+_WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_SIGN = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
+_PLAIN = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+# Bytes that never begin a white-space character.
+_NO_WHITE = ~_WHITE
+_NO_WHITE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+# The last two bytes of white-space characters beyond ASCII.
+_WIDE_WHITE = np.zeros((256, 256), bool)
+for _c in range(128, 1 << 16):
+    if chr(_c).isspace():
+        _WIDE_WHITE[tuple(chr(_c).encode()[-2:])] = True
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of UTF-8 text at which a byte-level tokenizer always starts a new piece.
+
+    These are the first white space after other characters, and a sign after an
+    ASCII letter or digit.
+    """
+    starts = np.zeros(len(data), bool)
+    white = _WHITE[data]
+    starts[1:] = white[1:] & ~white[:-1] | _SIGN[data[1:]] & _PLAIN[data[:-1]]
+    wide = np.flatnonzero(starts[1:] & (data[:-1] >= 128))
+    starts[wide + 1] = ~_WIDE_WHITE[data[wide - 1], data[wide]]
+    return starts
 
 
 class ByteEncoder:
-    """Encodes texts with a byte-level ``tokenizers`` file, remembering words."""
+    """Encodes texts with a byte-level ``tokenizers`` file, each distinct word of a batch once."""
 
     def __init__(self, file: str) -> None:
         self.library = Tokenizer.from_str(file)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.pieces = Memo(self._piece)
-        self.words = Memo(self._word)
+        vocabulary = self.library.get_vocab()
+        self.opening = np.zeros(max(vocabulary.values()) + 1, bool)
+        # The byte-level alphabet writes a space and a line feed as these letters.
+        self.opening[[i for token, i in vocabulary.items() if token.startswith(("\u0120", "\u010a"))]] = True
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self.library.model.tokenize(piece)]).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word from its pieces, which words with other signs around them share."""
-        return b"".join([self.pieces[p] for p, _ in self.library.pre_tokenizer.pre_tokenize_str(word)])
-
     def encode(self, text: str) -> bytes:
         """Ids of a text as packed 32-bit little-endian integers."""
-        if "\0" in text or _UNUSUAL.search(text) or any(s in text for s in self.special):
-            return self._whole(text)
-        parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return b"".join(map(self.words.__getitem__, parts))
+        return self.encode_all(pa.array([text], pa.string())).values.to_numpy().astype("<u4").tobytes()
+
+    def encode_all(self, texts: pa.StringArray, end: tuple[int, ...] = ()) -> pa.ListArray:
+        """Ids of every text, followed by those in ``end``; a null text counts as empty."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        _, offsets, content = texts.buffers()
+        at = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(content or b"", np.uint8)[at[0]:at[-1]]
+        at = at - at[0]
+        starts = word_starts(data)
+        for special in self.special:
+            # Such a token is found before words are, so its text stays whole.
+            for i in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
+                starts[at[i]:at[i + 1]] = False
+        starts[at[:-1][np.diff(at) > 0]] = True
+        begins = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(
+            pa.binary(), len(begins) - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)]).dictionary_encode()
+        ids, lengths = self._distinct(words.dictionary)
+        # The end of a text is one more word.
+        bounds = np.searchsorted(begins, at)
+        codes = np.insert(words.indices.to_numpy(), bounds[1:], len(lengths))
+        found = pa.ListArray.from_arrays(
+            np.cumsum([0, *lengths, len(end)], dtype=np.int32), np.append(ids, np.array(end, np.int32))
+        ).take(pa.array(codes))
+        return pa.ListArray.from_arrays(
+            found.offsets.take(pa.array(bounds + np.arange(len(bounds)))), found.values)
+
+    def _distinct(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, one after the other, and how many each has.
+
+        Words that begin with a single space or line feed are encoded in one text
+        with the words before them: their first token shows where they begin.
+        """
+        if not len(words):
+            return np.empty(0, np.int32), np.empty(0, np.int64)
+        at = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1]
+        data = np.frombuffer(words.buffers()[2], np.uint8)
+        second = np.where(np.diff(at) > 1, data[np.minimum(at[:-1] + 1, len(data) - 1)], 32)
+        follows = np.isin(data[at[:-1]], [10, 32]) & _NO_WHITE[second]
+        follows[np.diff(at[:-1] // _JOINED, prepend=-1) > 0] = False
+        for special in self.special:
+            alone = pc.match_substring(words, special).to_numpy(zero_copy_only=False)
+            follows[alone] = False
+            follows[1:][alone[:-1]] = False
+        group = np.append(np.flatnonzero(~follows), len(words))
+        # One by one: the tokenizer's results are many times larger than the ids.
+        parts = [np.array(self.library.encode_batch_fast(
+            [str(data[i:j], "utf-8")], add_special_tokens=False)[0].ids, np.int32)
+            for i, j in zip(at[group], at[group[1:]])]
+        ids, held = np.concatenate(parts), np.array([len(p) for p in parts])
+        start = np.cumsum(held) - held
+        first = self.opening[ids]
+        first[start[held > 0]] = True
+        seen = np.append(0, np.cumsum(first))
+        clear = seen[start + held] - seen[start] == np.diff(group)
+        begins = np.empty(len(words), np.int64)
+        begins[np.repeat(clear, np.diff(group))] = np.flatnonzero(first & np.repeat(clear, held))
+        for g in np.flatnonzero(~clear):
+            # White space inside a word looks like the beginning of another one.
+            before = [len(self._whole(w.decode())) // 4 for w in words[group[g]:group[g + 1] - 1].to_pylist()]
+            begins[group[g]:group[g + 1]] = start[g] + np.cumsum([0, *before])
+        return ids, np.diff(begins, append=len(ids))
 
 
 @lru_cache(maxsize=2)
@@ -78,10 +158,13 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
         file = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make, end = encoder(file).encode, np.array([end_id], "<i4").tobytes()
+        # Spark runs a task on every core; threads of the tokenizer's own would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        make = encoder(file).encode_all
         for batch in batches:
-            ids = int_lists(make(t) + end for t in texts_of(batch, "text"))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            for part in of_size(batch, "text", BATCH_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), make(part.column("text"), (end_id,))], ["doc_id", "ids"])
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     kind = documents.schema["doc_id"].dataType.simpleString()

@@ -8,6 +8,8 @@ import random
 import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -235,6 +237,43 @@ def test_word_lookups_do_not_change_tokens():
         assert own.encode(text) == own._whole(text)
 
 
+def test_batches_of_texts_get_the_tokens_of_the_library():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        own = token_files.ByteEncoder(f.read())
+    rng = random.Random(10)
+    parts = [*" \n\t\r\x0b\x0c'\"ab1.,(\xa0\x85\x1c\u2003\u2028\u3000\u200b中é”²",
+             "  ", "\n\n", "'s", " the", "\nof", "<|endoftext|>", "\0"]
+    for _ in range(100):
+        texts = [rng.choice([None, "".join(rng.choices(parts, k=rng.randint(0, 12)))]) for _ in range(60)]
+        got = own.encode_all(pa.array([None, "x", *texts, "y"]).slice(2, len(texts)), (0,))
+        assert got.to_pylist() == [own.library.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
+
+
+def test_repeated_words_are_encoded_once():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
+        own = token_files.ByteEncoder(f.read())
+    sent, library = [], own.library
+
+    class Counted:
+        """Notes the texts that the tokenizer is given."""
+
+        def __getattr__(self, name):
+            return getattr(library, name)
+
+        def encode(self, text, **options):
+            sent.append(text)
+            return library.encode(text, **options)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    own.library = Counted()
+    text = "A paragraph,\tthen\xa0another one.\n\n" * 500
+    assert own.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum(map(len, sent)) < 200
+
+
 def test_language_is_told_on_held_out_text(spark):
     documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     rows = language.identify(documents, language.fit(
